@@ -83,19 +83,33 @@ class TrainResult:
 def prepare_examples(pairs: DataFrame, partitions: int | None = None) -> DataFrame:
     """Lay out (doc_id, label, pos) examples for the iterations and cut their lineage.
 
-    Partitioning and sorting by ``doc_id`` once here lets every iteration's
-    per-document window run without a shuffle or a sort. The result is written
-    to the checkpoint folder and also kept in memory (spilling to disk).
+    The examples are first checkpointed to the shared checkpoint folder, so a lost
+    executor re-reads them instead of recomputing the corpus. They are then
+    hash-partitioned and sorted by ``doc_id`` once and cached (spilling to disk).
+    The cache is built with adaptive re-planning of cached plans switched off, so
+    its layout stays known to the planner and every iteration's per-document
+    window runs without a shuffle or a sort.
     """
     spark = pairs.sparkSession
     from caselens.session import checkpoint_root
     checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    laid_out = (pairs.select("doc_id", F.col("label").cast("int").alias("label"),
-                             F.col("pos").cast("int").alias("pos"))
-                .repartition(n, "doc_id")
-                .sortWithinPartitions("doc_id"))
-    return laid_out.checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
+    durable = (pairs.select("doc_id", F.col("label").cast("int").alias("label"),
+                            F.col("pos").cast("int").alias("pos"))
+               .checkpoint(eager=True))
+    key = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, "false")
+    try:
+        laid_out = (durable.repartition(n, "doc_id").sortWithinPartitions("doc_id")
+                    .persist(StorageLevel.MEMORY_AND_DISK))
+        laid_out.count()
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
+    return laid_out
 
 
 def _weights_frame(spark: SparkSession, weights: np.ndarray) -> DataFrame:

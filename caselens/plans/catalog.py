@@ -26,6 +26,7 @@ from caselens.session import run_folder
 from caselens.sources import corpus as co
 from caselens.sources import reports as rp
 from caselens.sources import sinks as sk
+from caselens.streaming import feed as fd
 
 K = vo.DICTIONARY_SIZE
 
@@ -356,3 +357,45 @@ def approx_top_words(spark: SparkSession, d: str) -> DataFrame:
 
 def approx_length_quantiles(spark: SparkSession, d: str) -> DataFrame:
     return pr.approx_length_quantiles(_parsed(spark, d))
+
+
+# ---------------------------------------------------------------- streaming over the feed
+
+def _feed(d: str) -> str:
+    return co.table_path(d, "feed_lines")
+
+
+def _stream_model(spark: SparkSession, d: str, model: str = "m_presence_20k") -> DataFrame:
+    return co.read_table(spark, d, "model_weights").where(F.col("model") == model)
+
+
+def stream_dedup_feed(spark: SparkSession, d: str) -> DataFrame:
+    return fd.dedup_feed(spark, _feed(d), run_folder(spark, "stream-dedup"))
+
+
+def stream_parse_feed(spark: SparkSession, d: str) -> DataFrame:
+    return fd.parse_feed(spark, _feed(d), run_folder(spark, "stream-parse"))
+
+
+def stream_late_lines(spark: SparkSession, d: str) -> DataFrame:
+    return fd.late_lines(spark, _feed(d), run_folder(spark, "stream-late"))
+
+
+def stream_word_counts(spark: SparkSession, d: str) -> DataFrame:
+    return fd.word_counts(spark, _feed(d), run_folder(spark, "stream-word-counts"))
+
+
+def stream_vocabulary(spark: SparkSession, d: str) -> DataFrame:
+    return fd.vocabulary(spark, _feed(d), run_folder(spark, "stream-vocabulary"))
+
+
+def stream_score_feed(spark: SparkSession, d: str) -> DataFrame:
+    return fd.score_feed(spark, _feed(d), _stream_model(spark, d), run_folder(spark, "stream-score"))
+
+
+def stream_quality_counts(spark: SparkSession, d: str) -> DataFrame:
+    return fd.quality_counts(spark, _feed(d), _stream_model(spark, d), run_folder(spark, "stream-quality"))
+
+
+def stream_hourly_counts(spark: SparkSession, d: str) -> DataFrame:
+    return fd.hourly_counts(spark, _feed(d), run_folder(spark, "stream-hourly"))
