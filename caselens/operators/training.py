@@ -21,7 +21,10 @@ folder, so a lost executor re-reads them rather than recomputing the corpus.
 
 from __future__ import annotations
 
+import io
 import math
+import re
+import uuid
 from dataclasses import asdict, dataclass, field
 
 import numpy as np
@@ -191,66 +194,79 @@ def train(examples: DataFrame, k: int, settings: TrainSettings = TrainSettings()
 
 
 class StateStore:
-    """Per-iteration training state in a folder (normally under the checkpoint dir).
-
-    ``weights/iteration=N`` holds the weights after iteration N and
-    ``progress/iteration=N`` its history row plus the next rate. Both are written
-    with dynamic partition overwrite, weights first, so a repeated iteration
-    replaces its own files and a crash between the two writes simply resumes
-    from iteration N-1.
+    """Per-iteration training state as small files in a folder on the shared file system.
+
+    After iteration N the driver writes ``iteration-N.npz`` holding the weights,
+    the next rate, the last cost and the history so far (all K-sized or smaller),
+    through the Hadoop file-system API so the folder may live on any storage the
+    cluster uses. A file is written under a temporary name and renamed into place,
+    so a crash never leaves a half-written state; the previous iteration's file is
+    removed once the new one exists, if this store wrote it.
     """
 
+    PATTERN = re.compile(r"^iteration-(\d+)\.npz$")
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self._written: list[str] = []
 
-    def _write(self, df: DataFrame, name: str) -> None:
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("iteration").parquet(f"{self.folder}/{name}"))
+    def _fs(self, path: str):
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
     def save(self, state: TrainState) -> None:
-        rec = state.history[-1]
-        w = _weights_frame(self.spark, state.weights).withColumn("iteration", F.lit(state.iteration))
-        self._write(w, "weights")
-        progress = self.spark.createDataFrame(
-            [(rec["cost"], rec["learning_rate"], rec["step_norm"], rec["converged"],
-              state.next_rate, state.finished, state.iteration)],
-            "cost double, learning_rate double, step_norm double, converged boolean, "
-            "next_rate double, finished boolean, iteration int")
-        self._write(progress, "progress")
-
-    def _exists(self, name: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{name}")
-        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(path)
+        history = np.array([[h["iteration"], h["cost"], h["learning_rate"], h["step_norm"],
+                             float(h["converged"])] for h in state.history], dtype=np.float64)
+        meta = np.array([state.iteration, state.next_rate, state.last_cost, float(state.finished)])
+        buf = io.BytesIO()
+        np.savez(buf, weights=state.weights, history=history.reshape(-1, 5), meta=meta)
+        final = f"{self.folder}/iteration-{state.iteration:06d}.npz"
+        tmp_path, fs = self._fs(f"{self.folder}/_writing-{uuid.uuid4().hex}")
+        stream = fs.create(tmp_path, False)
+        try:
+            stream.write(bytearray(buf.getvalue()))
+        finally:
+            stream.close()
+        final_path, _ = self._fs(final)
+        if fs.exists(final_path):
+            fs.delete(final_path, False)
+        if not fs.rename(tmp_path, final_path):
+            raise OSError(f"could not save training state to {final}")
+        for old in self._written:
+            old_path, _ = self._fs(old)
+            fs.delete(old_path, False)
+        self._written = [final]
 
     def load(self, k: int, settings: TrainSettings) -> TrainState | None:
         """The state after the last completed iteration, or None for a fresh run."""
-        if not self._exists("progress"):
-            return None
-        progress = (self.spark.read.parquet(f"{self.folder}/progress")
-                    .orderBy("iteration").toPandas())
-        if progress.empty:
+        folder, fs = self._fs(self.folder)
+        if not fs.exists(folder):
             return None
-        saved = set(self.spark.read.parquet(f"{self.folder}/weights")
-                    .select("iteration").distinct().toPandas()["iteration"].tolist())
-        progress = progress[progress["iteration"].isin(saved)]
-        if progress.empty:
+        saved = []
+        for status in fs.listStatus(folder):
+            m = self.PATTERN.match(status.getPath().getName())
+            if m:
+                saved.append((int(m.group(1)), status.getPath().toString()))
+        if not saved:
             return None
-        last = progress.iloc[-1]
-        m = int(last["iteration"])
-        wpdf = (self.spark.read.parquet(f"{self.folder}/weights")
-                .where(F.col("iteration") == m).select("pos", "weight").toPandas())
-        weights = np.zeros(k, dtype=np.float64)
-        weights[wpdf["pos"].to_numpy(dtype=np.int64)] = wpdf["weight"].to_numpy(dtype=np.float64)
-        history = [{"iteration": int(r.iteration), "cost": float(r.cost),
-                    "learning_rate": float(r.learning_rate), "step_norm": float(r.step_norm),
-                    "converged": bool(r.converged)}
-                   for r in progress.itertuples() if r.iteration <= m]
-        return TrainState(weights=weights, iteration=m, next_rate=float(last["next_rate"]),
-                          last_cost=float(last["cost"]), finished=bool(last["finished"]),
-                          history=history)
+        _, path = max(saved)
+        p, _ = self._fs(path)
+        stream = fs.open(p)
+        try:
+            data = bytes(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toByteArray(stream))
+        finally:
+            stream.close()
+        arrays = np.load(io.BytesIO(data))
+        weights, meta, hist = arrays["weights"], arrays["meta"], arrays["history"]
+        if weights.shape[0] != k:
+            raise ValueError(f"saved state has {weights.shape[0]} weights, expected {k}")
+        history = [{"iteration": int(r[0]), "cost": float(r[1]), "learning_rate": float(r[2]),
+                    "step_norm": float(r[3]), "converged": bool(r[4])} for r in hist]
+        return TrainState(weights=weights.astype(np.float64), iteration=int(meta[0]),
+                          next_rate=float(meta[1]), last_cost=float(meta[2]),
+                          finished=bool(meta[3]), history=history)
 
 
 def history_frame(spark: SparkSession, history: list[dict]) -> DataFrame:

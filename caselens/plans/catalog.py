@@ -76,7 +76,7 @@ def valid_lines(spark: SparkSession, d: str) -> DataFrame:
 
 
 def parse_documents(spark: SparkSession, d: str) -> DataFrame:
-    return _parsed(spark, d)
+    return jobs.parse_with_quarantine(_lines(spark, d), run_folder(spark, "quarantine"))
 
 
 def malformed_lines(spark: SparkSession, d: str) -> DataFrame:
@@ -174,7 +174,7 @@ def report_top_terms(spark: SparkSession, d: str) -> DataFrame:
 def report_weights_with_words(spark: SparkSession, d: str) -> DataFrame:
     lines = _report_lines(spark, d)
     k = max(jobs.max_report_weights(lines), 1)
-    return jobs.report_weight_table(lines, _vocab(spark, d, k))
+    return jobs.report_weight_table(lines, _vocab(spark, d, k), k)
 
 
 def loss_curve(spark: SparkSession, d: str) -> DataFrame:

@@ -33,12 +33,27 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def parse_with_quarantine(lines: DataFrame, folder: str) -> DataFrame:
+    """Parsed lines; the lines that pass the filter but do not parse are written to ``folder``."""
+    write_quarantine(lines, folder)
+    return pa.parse_documents(lines)
+
+
 def write_quarantine(lines: DataFrame, folder: str) -> None:
     """Keep lines that pass the filter but do not parse, for inspection."""
     if not path_exists(lines.sparkSession, folder):
         pa.malformed_lines(lines).write.mode("errorifexists").parquet(folder)
 
 
+def validate_corpus(lines: DataFrame, folder: str) -> DataFrame:
+    """Count lines by how far they get through filtering and parsing; stored before training."""
+    from caselens.operators.profiling import corpus_quality_report
+    spark = lines.sparkSession
+    if not path_exists(spark, folder):
+        corpus_quality_report(lines).write.mode("errorifexists").parquet(folder)
+    return spark.read.schema("line_class string, lines bigint").parquet(folder)
+
+
 def saved_vocabulary(parsed: DataFrame, folder: str, k: int) -> DataFrame:
     """Build the dictionary once and store it; later reads (and resumed runs) reuse it."""
     spark = parsed.sparkSession
@@ -105,6 +120,7 @@ def train_classifier(spark: SparkSession, corpus_path: str, output: str,
     the job again with the same output folder resumes from the last saved iteration.
     """
     lines = co.corpus_scan(spark, corpus_path)
+    validate_corpus(lines, f"{output}/corpus_quality")
     write_quarantine(lines, f"{output}/quarantine")
     fitted = fit(pa.parse_documents(lines), output, settings, k, stop_after)
     if not fitted.result.finished:
@@ -129,10 +145,13 @@ def evaluate_weight_table(spark: SparkSession, weights_path: str, test_corpus_pa
     return sk.report_export(report, f"{output}/report", ["model"])
 
 
-def report_weight_table(report_lines: DataFrame, vocab: DataFrame) -> DataFrame:
-    """Weights imported from text reports, with the dictionary word at each pos (null beyond it)."""
+def report_weight_table(report_lines: DataFrame, vocab: DataFrame, k: int) -> DataFrame:
+    """Weights imported from text reports, with the dictionary word at each pos (null beyond it).
+
+    ``vocab`` holds at most ``k`` rows (the largest report's weight count).
+    """
     imported = rp.model_import(report_lines)
-    return (imported.join(F.broadcast(vocab.select("pos", "word")), "pos", "left")
+    return (imported.join(vo.bounded_broadcast(vocab.select("pos", "word"), k), "pos", "left")
             .select("run", "pos", "weight", "word"))
 
 
@@ -149,7 +168,7 @@ def evaluate_report_model(spark: SparkSession, reports_path: str, train_corpus_p
     train_parsed = pa.parse_documents(co.corpus_scan(spark, train_corpus_path))
     k = max(max_report_weights(report_lines), 1)
     vocab = saved_vocabulary(train_parsed, f"{output}/dictionary", k)
-    table = (report_weight_table(report_lines, vocab).where(F.col("word").isNotNull())
+    table = (report_weight_table(report_lines, vocab, k).where(F.col("word").isNotNull())
              .select(F.col("run").alias("model"), "pos", "word", "weight"))
     test_lines = co.corpus_scan(spark, test_corpus_path)
     write_quarantine(test_lines, f"{output}/quarantine")
@@ -164,6 +183,7 @@ def train_and_evaluate(spark: SparkSession, train_corpus_path: str, test_corpus_
                        k: int = vo.DICTIONARY_SIZE, same_corpus: bool = False) -> DataFrame:
     """Train, then score the test corpus with the training dictionary; one-row quality report."""
     train_lines = co.corpus_scan(spark, train_corpus_path)
+    validate_corpus(train_lines, f"{output}/corpus_quality")
     write_quarantine(train_lines, f"{output}/quarantine")
     fitted = fit(pa.parse_documents(train_lines), output, settings, k)
     model = save_fitted(fitted, settings, output)

@@ -364,6 +364,35 @@ SELECT CAST(count(*) FILTER (WHERE label = 1 AND prediction = 1) AS BIGINT) AS t
        CAST(count(*) FILTER (WHERE label = 0 AND prediction = 0) AS BIGINT) AS tn
 FROM fpreds"""
 
+EVALUATE_REPORT_MODEL = f"""WITH {_parsed('train_lines')},
+{_tokens('parsed', 'postings')},
+counts AS (SELECT word, count(*) AS n FROM postings GROUP BY word),
+ranked AS (SELECT word, CAST(row_number() OVER (ORDER BY n DESC, word) - 1 AS INTEGER) AS pos FROM counts),
+imported AS ({MODEL_IMPORT}),
+rweights AS (SELECT i.run AS model, i.pos, r.word, i.weight FROM imported i JOIN ranked r ON i.pos = r.pos),
+{_parsed('test_lines', 'tparsed')},
+{_tokens('tparsed', 'tpostings')},
+docwords AS (SELECT DISTINCT doc_id, word FROM tpostings),
+scores AS (SELECT w.model, d.doc_id, sum(w.weight) AS margin
+           FROM docwords d JOIN rweights w ON d.word = w.word GROUP BY w.model, d.doc_id),
+preds AS (SELECT model, doc_id, CAST(starts_with(doc_id, 'AU') AS INTEGER) AS label,
+                 CAST(1.0 / (1.0 + exp(-margin)) >= 0.3 AS INTEGER) AS prediction FROM scores),
+conf AS (
+  SELECT m.run AS model,
+         CAST(count(*) FILTER (WHERE label = 1 AND prediction = 1) AS BIGINT) AS tp,
+         CAST(count(*) FILTER (WHERE label = 0 AND prediction = 1) AS BIGINT) AS fp,
+         CAST(count(*) FILTER (WHERE label = 1 AND prediction = 0) AS BIGINT) AS fn,
+         CAST(count(*) FILTER (WHERE label = 0 AND prediction = 0) AS BIGINT) AS tn
+  FROM (SELECT DISTINCT run FROM model_reports) m LEFT JOIN preds p ON m.run = p.model
+  GROUP BY m.run
+)
+SELECT model AS run, tp, fp, fn, tn,
+       CASE WHEN tp + fp > 0 THEN tp / (tp + fp) END AS precision,
+       CASE WHEN tp + fn > 0 THEN tp / (tp + fn) END AS recall,
+       CASE WHEN tp + fp > 0 THEN 2.0 * tp / (2 * tp + fp + fn) END AS f1,
+       round(CAST(CASE WHEN tp + fp > 0 THEN 200.0 * tp / (2 * tp + fp + fn) END AS DECIMAL(18, 6)), 2)::DOUBLE AS f1_percent
+FROM conf"""
+
 REFERENCE_SQL = {
     "corpus_scan": CORPUS_SCAN,
     "valid_lines": VALID_LINES,
@@ -397,6 +426,7 @@ REFERENCE_SQL = {
     "precision_recall": PRECISION_RECALL,
     "f1_score": F1_SCORE,
     "evaluate_weight_table": EVALUATE_WEIGHT_TABLE,
+    "evaluate_report_model": EVALUATE_REPORT_MODEL,
     "threshold_sweep": THRESHOLD_SWEEP,
     "misclassified_documents": MISCLASSIFIED_DOCUMENTS,
     "top_terms": TOP_TERMS,
