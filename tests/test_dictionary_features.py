@@ -77,3 +77,24 @@ def test_results_survive_repartitioning(spark, parsed):
     vocab = vo.corpus_vocabulary(parsed, 5).collect()
     again = vo.corpus_vocabulary(parsed.repartition(7), 5).collect()
     assert sorted(vocab) == sorted(again)
+
+
+def test_hot_document_id(spark):
+    import re
+    # Made-up corpus where one id is stamped on a third of all lines.
+    bodies = [f"alpha{i % 7} common beta{i % 11} gamma{i}" for i in range(300)]
+    ids = ["0" if i % 3 == 0 else str(i) for i in range(300)]
+    lines = [f'<doc id="{d}" url="u" title="t">{b}</doc>' for d, b in zip(ids, bodies)]
+    parsed = pa.parse_documents(lines_df(spark, lines).repartition(6))
+    vocab = vo.corpus_vocabulary(parsed, 20_000)
+    encoded = fe.encode_corpus(parsed, vocab)
+    words = {r.pos: r.word for r in vocab.collect()}
+    # Brute force: the hot document's tokens, computed in plain Python.
+    hot_tokens = [t for d, b in zip(ids, bodies) if d == "0"
+                  for t in re.sub("[^a-zA-Z]", " ", b).lower().split()]
+    hot = fe.binary_features(encoded).where("doc_id = '0'").first()
+    assert sorted(words[p] for p in hot.idx) == sorted(set(hot_tokens))
+    assert hot.idx == sorted(set(hot.idx))
+    positions = fe.doc_positions(encoded).where("doc_id = '0'").first().positions
+    assert sorted(words[p] for p in positions) == sorted(hot_tokens)
+    assert positions == sorted(positions)
