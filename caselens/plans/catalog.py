@@ -68,7 +68,7 @@ def _predictions(spark: SparkSession, d: str) -> tuple[DataFrame, DataFrame]:
 # ---------------------------------------------------------------- scans and parsing
 
 def corpus_scan(spark: SparkSession, d: str) -> DataFrame:
-    return co.corpus_scan(spark, co.table_path(d, "train_lines"))
+    return co.corpus_scan(spark, co.table_path(d, "train_lines"), spread=False)
 
 
 def valid_lines(spark: SparkSession, d: str) -> DataFrame:

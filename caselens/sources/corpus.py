@@ -62,14 +62,39 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
             .parquet(path))
 
 
+CORPUS_TABLES = ("train_lines", "test_lines")
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster can run at once.
+
+    A small corpus stored as one Parquet row group is read by a single task, which
+    then tokenises everything alone; a round-robin repartition lets every core work.
+    A large input already arrives in many splits and is returned unchanged, so its
+    raw text is never shuffled.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one of the known input tables from ``folder/name.parquet``."""
-    return read_parquet(spark, table_path(folder, name), TABLE_SCHEMAS[name])
+    """Read one of the known input tables from ``folder/name.parquet``.
+
+    Corpus tables are spread over the cluster when their scan is too narrow.
+    """
+    df = read_parquet(spark, table_path(folder, name), TABLE_SCHEMAS[name])
+    return spread_small_input(df) if name in CORPUS_TABLES else df
 
 
-def corpus_scan(spark: SparkSession, path: str) -> DataFrame:
-    """Read a corpus table (line_id, file, value): one row per stored line, byte for byte."""
-    return read_parquet(spark, path, CORPUS_SCHEMA).select("line_id", "file", "value")
+def corpus_scan(spark: SparkSession, path: str, spread: bool = True) -> DataFrame:
+    """Read a corpus table (line_id, file, value): one row per stored line, byte for byte.
+
+    ``spread`` spreads a narrow scan for the parsing and tokenising that follow.
+    """
+    df = read_parquet(spark, path, CORPUS_SCHEMA).select("line_id", "file", "value")
+    return spread_small_input(df) if spread else df
 
 
 def read_text_corpus(spark: SparkSession, path: str) -> DataFrame:

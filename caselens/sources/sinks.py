@@ -41,10 +41,9 @@ class RoundTripError(RuntimeError):
 
 
 def assert_same_rows(expected: DataFrame, actual: DataFrame, what: str) -> None:
-    """Fail unless both tables hold the same multiset of rows."""
-    missing = expected.exceptAll(actual).limit(1).count()
-    extra = actual.exceptAll(expected).limit(1).count()
-    if missing or extra:
+    """Fail unless both tables hold the same multiset of rows (one Spark job)."""
+    differences = expected.exceptAll(actual).unionByName(actual.exceptAll(expected))
+    if differences.limit(1).count():
         raise RoundTripError(f"{what}: rows read back differ from rows written")
 
 

@@ -26,7 +26,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caselens.functions import text as tx
@@ -227,11 +227,8 @@ def vocabulary(spark: SparkSession, feed_path: str, output: str, k: int = vo.DIC
     return vo.vocabulary(word_counts(spark, feed_path, output, max_files_per_trigger), k)
 
 
-def _scoring_processor(spark: SparkSession, output: str, weights: DataFrame,
+def _scoring_processor(spark: SparkSession, output: str, model: DataFrame, rows: int,
                        extra: dict[str, Output] | None = None) -> FeedProcessor:
-    # The model is read and counted once per run, then reused by every micro-batch.
-    model = weights.select("model", "pos", "word", "weight").distinct().persist()
-    rows = model.count()
 
     def scored(kept: DataFrame) -> DataFrame:
         return score_messages(kept, model, rows)
@@ -242,20 +239,31 @@ def _scoring_processor(spark: SparkSession, output: str, weights: DataFrame,
     return FeedProcessor(spark, output, outputs)
 
 
+def _run_with_model(spark: SparkSession, feed_path: str, weights: DataFrame, output: str,
+                    max_files_per_trigger: int | None,
+                    extra: dict[str, Output] | None = None) -> FeedProcessor:
+    # The model is read and counted once per run, then reused by every micro-batch.
+    model = weights.select("model", "pos", "word", "weight").distinct().persist()
+    try:
+        proc = _scoring_processor(spark, output, model, model.count(), extra)
+        proc.run(read_feed(spark, feed_path, max_files_per_trigger))
+    finally:
+        model.unpersist()
+    return proc
+
+
 def score_feed(spark: SparkSession, feed_path: str, weights: DataFrame, output: str,
                max_files_per_trigger: int | None = None) -> DataFrame:
     """Predictions for every first delivery that has a model word."""
-    proc = _scoring_processor(spark, output, weights)
-    proc.run(read_feed(spark, feed_path, max_files_per_trigger))
+    proc = _run_with_model(spark, feed_path, weights, output, max_files_per_trigger)
     return proc.read("scored", SCORED_SCHEMA)
 
 
 def quality_counts(spark: SparkSession, feed_path: str, weights: DataFrame, output: str,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Running confusion counts: per-batch counts, summed on read. One row (tp, fp, fn, tn)."""
-    proc = _scoring_processor(spark, output, weights,
-                              {"counts": lambda preds: me.confusion_counts(preds)})
-    proc.run(read_feed(spark, feed_path, max_files_per_trigger))
+    proc = _run_with_model(spark, feed_path, weights, output, max_files_per_trigger,
+                           {"counts": lambda preds: me.confusion_counts(preds)})
     return proc.read("counts", COUNTS_SCHEMA).agg(
         *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in me.COUNT_COLUMNS])
 
@@ -277,10 +285,10 @@ def hourly_counts(spark: SparkSession, feed_path: str, output: str,
     if not _exists(spark, kept_path):
         return spark.createDataFrame([], "window_start timestamp, messages bigint, court_cases bigint")
     v = F.col("value")
-    kept = spark.readStream.schema(f"{KEPT_SCHEMA}, batch_id bigint").parquet(kept_path)
+    reader = spark.readStream.schema(f"{KEPT_SCHEMA}, batch_id bigint")
     if max_files_per_trigger:
-        kept = spark.readStream.schema(f"{KEPT_SCHEMA}, batch_id bigint") \
-            .option("maxFilesPerTrigger", max_files_per_trigger).parquet(kept_path)
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    kept = reader.parquet(kept_path)
     stream = (kept.where(F.col("sent_at").isNotNull())
               .withWatermark("sent_at", lateness)
               .dropDuplicatesWithinWatermark(["msg_id"])
@@ -306,7 +314,8 @@ def hourly_counts(spark: SparkSession, feed_path: str, output: str,
     updates = spark.read.schema(
         "window_start timestamp, messages bigint, court_cases bigint, batch_id bigint"
     ).parquet(f"{out}/hourly")
-    latest = Window.partitionBy("window_start").orderBy(F.col("batch_id").desc())
-    return (updates.select("*", F.row_number().over(latest).alias("rn"))
-            .where(F.col("rn") == 1)
-            .select("window_start", "messages", F.col("court_cases").cast("bigint").alias("court_cases")))
+    # Each batch re-emits the full running count of the windows it touched: keep the latest.
+    latest = updates.groupBy("window_start").agg(
+        F.max_by(F.struct("messages", "court_cases"), F.col("batch_id")).alias("c"))
+    return latest.select("window_start", F.col("c.messages").alias("messages"),
+                         F.col("c.court_cases").cast("bigint").alias("court_cases"))
