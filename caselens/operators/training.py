@@ -25,7 +25,7 @@ import io
 import math
 import re
 import uuid
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
@@ -282,7 +282,3 @@ def weights_with_words(spark: SparkSession, weights: np.ndarray, vocab: DataFram
     w_df = _weights_frame(spark, weights)
     return (bounded_broadcast(vocab.select("pos", "word"), k)
             .join(w_df, "pos", "inner").select("pos", "word", "weight"))
-
-
-def settings_row(settings: TrainSettings) -> dict:
-    return asdict(settings)

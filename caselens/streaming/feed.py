@@ -150,7 +150,9 @@ class FeedProcessor:
                 return
             earlier = self._earlier_ids(batch_id, bounds[0], bounds[1])
             kept = first if earlier is None else first.join(earlier, "msg_id", "left_anti")
-            self._write(kept, self.KEPT, batch_id)
+            # Sorted by msg_id so each file's statistics cover a narrow id range,
+            # which is what lets later batches skip it.
+            self._write(kept.sortWithinPartitions("msg_id"), self.KEPT, batch_id)
             kept_back = self.spark.read.schema(
                 "msg_id bigint, sent_at timestamp, received_at timestamp, value string, batch_id bigint"
             ).parquet(f"{self.output}/{self.KEPT}").where(F.col("batch_id") == batch_id).drop("batch_id")

@@ -99,3 +99,31 @@ def test_replayed_batch_is_idempotent(spark):
                   .groupBy("word").agg(F.sum("n")).collect())
     assert counts["beta"] == 2
     assert os.path.basename(proc.output).startswith("replay-test")
+
+
+@pytest.mark.parametrize("name", ["stream_dedup_feed", "stream_word_counts", "stream_hourly_counts",
+                                  "stream_late_lines", "stream_quality_counts"])
+def test_real_feed_with_a_restart_midway(spark, sf001, name):
+    from caselens.plans.reference_sql import REFERENCE_SQL
+    from caselens.sources.corpus import read_table
+    feed = read_table(spark, sf001, "feed_lines")
+    weights = read_table(spark, sf001, "model_weights").where("model = 'm_presence_20k'")
+    rows = feed.orderBy("received_at", "msg_id").collect()
+    folder = run_folder(spark, "feed-split")
+    out = run_folder(spark, f"restart-{name}")
+    runners = {
+        "stream_dedup_feed": lambda p: fd.dedup_feed(spark, p, out, 1),
+        "stream_word_counts": lambda p: fd.word_counts(spark, p, out, 1),
+        "stream_hourly_counts": lambda p: fd.hourly_counts(spark, p, out, max_files_per_trigger=1),
+        "stream_late_lines": lambda p: fd.late_lines(spark, p, out, 1),
+        "stream_quality_counts": lambda p: fd.quality_counts(spark, p, weights, out, 1),
+    }
+    chunk = len(rows) // 4 + 1
+    for part in range(4):
+        spark.createDataFrame(rows[part * chunk:(part + 1) * chunk], FEED_SCHEMA).coalesce(1) \
+            .write.parquet(f"{folder}/part{part}")
+        if part == 1:
+            runners[name](_stream_input(folder)).collect()
+    got = runners[name](_stream_input(folder))
+    con = compare.duckdb_connection(sf001)
+    assert compare.diff(compare.spark_rows(got), compare.duck_rows(con, REFERENCE_SQL[name])) is None
