@@ -25,6 +25,7 @@ import io
 import math
 import re
 import uuid
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -169,6 +170,26 @@ def initial_state(k: int, settings: TrainSettings) -> TrainState:
     return TrainState(weights=np.zeros(k, dtype=np.float64), next_rate=settings.learning_rate)
 
 
+@contextmanager
+def _fixed_plans(spark: SparkSession):
+    """Switch adaptive re-planning off while the iterations run, then restore it.
+
+    Every iteration runs the same small plan, whose layout ``prepare_examples``
+    already fixed and whose broadcast is chosen by size; re-planning it after each
+    stage only adds latency to each of up to hundreds of jobs.
+    """
+    key = "spark.sql.adaptive.enabled"
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, "false")
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
+
+
 def train(examples: DataFrame, k: int, settings: TrainSettings = TrainSettings(),
           state_store: "StateStore | None" = None, stop_after: int | None = None) -> TrainResult:
     """Fit from zero weights (or from the last state saved in ``state_store``).
@@ -178,12 +199,13 @@ def train(examples: DataFrame, k: int, settings: TrainSettings = TrainSettings()
     """
     state = state_store.load(k, settings) if state_store else None
     state = state or initial_state(k, settings)
-    while not state.finished:
-        if stop_after is not None and state.iteration >= stop_after:
-            break
-        state = step(state, examples, settings)
-        if state_store:
-            state_store.save(state)
+    with _fixed_plans(examples.sparkSession):
+        while not state.finished:
+            if stop_after is not None and state.iteration >= stop_after:
+                break
+            state = step(state, examples, settings)
+            if state_store:
+                state_store.save(state)
     last = state.history[-1] if state.history else None
     return TrainResult(
         weights=state.weights, history=state.history,

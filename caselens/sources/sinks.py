@@ -40,6 +40,20 @@ class RoundTripError(RuntimeError):
     """Raised when rows read back differ from the rows written."""
 
 
+class _Held:
+    """Keep a result cached while it is written and then compared with what was read back,
+    so its upstream plan runs once."""
+
+    def __init__(self, df: DataFrame):
+        self.df = df.persist()
+
+    def __enter__(self) -> DataFrame:
+        return self.df
+
+    def __exit__(self, *exc) -> None:
+        self.df.unpersist()
+
+
 def assert_same_rows(expected: DataFrame, actual: DataFrame, what: str) -> None:
     """Fail unless both tables hold the same multiset of rows (one Spark job)."""
     differences = expected.exceptAll(actual).unionByName(actual.exceptAll(expected))
@@ -74,22 +88,24 @@ def read_settings(spark: SparkSession, folder: str) -> DataFrame:
 def model_export(weights: DataFrame, folder: str, **settings) -> DataFrame:
     """Save models with a settings row each, read the weights back and verify them."""
     spark = weights.sparkSession
-    write_model(weights, model_settings(weights, **settings), folder)
-    back = read_model(spark, folder)
-    assert_same_rows(weights.select("model", "pos", "word", "weight"), back, "model export")
-    if read_settings(spark, folder).select("model").distinct().count() != \
-            weights.select("model").distinct().count():
-        raise RoundTripError("model export: one settings row per model expected")
+    with _Held(weights.select("model", "pos", "word", "weight")) as rows:
+        write_model(rows, model_settings(rows, **settings), folder)
+        back = read_model(spark, folder)
+        assert_same_rows(rows, back, "model export")
+        if read_settings(spark, folder).select("model").distinct().count() != \
+                rows.select("model").distinct().count():
+            raise RoundTripError("model export: one settings row per model expected")
     return back
 
 
 def history_export(history: DataFrame, folder: str) -> DataFrame:
     """Save (run, iteration, cost) rows, read them back and verify them."""
     spark = history.sparkSession
-    rows = history.select(*[F.col(f.name).cast(f.dataType) for f in HISTORY_EXPORT_SCHEMA.fields])
-    rows.write.mode("errorifexists").parquet(folder)
-    back = read_parquet(spark, folder, HISTORY_EXPORT_SCHEMA)
-    assert_same_rows(rows, back, "history export")
+    cast = history.select(*[F.col(f.name).cast(f.dataType) for f in HISTORY_EXPORT_SCHEMA.fields])
+    with _Held(cast) as rows:
+        rows.write.mode("errorifexists").parquet(folder)
+        back = read_parquet(spark, folder, HISTORY_EXPORT_SCHEMA)
+        assert_same_rows(rows, back, "history export")
     return back
 
 
@@ -121,9 +137,10 @@ def read_csv(spark: SparkSession, folder: str, schema: T.StructType) -> DataFram
 def report_export(rows: DataFrame, folder: str, order_by: list[str]) -> DataFrame:
     """Write one CSV report, check it is one file, read it back and verify it."""
     spark = rows.sparkSession
-    write_single_csv(rows, folder, order_by)
-    back = read_csv(spark, folder, rows.schema)
-    if len(back.inputFiles()) != 1:
-        raise RoundTripError("report export: expected exactly one CSV file")
-    assert_same_rows(rows, back, "report export")
+    with _Held(rows) as held:
+        write_single_csv(held, folder, order_by)
+        back = read_csv(spark, folder, held.schema)
+        if len(back.inputFiles()) != 1:
+            raise RoundTripError("report export: expected exactly one CSV file")
+        assert_same_rows(held, back, "report export")
     return back

@@ -10,6 +10,7 @@ from caselens.operators import parsing as pa
 from caselens.operators import profiling as pr
 from caselens.operators import vocabulary as vo
 
+# A made-up five-document corpus for the test.
 CORPUS = [
     '<doc id="AU1" url="u" title="t">The court orders costs. The COURT!</doc>',
     '<doc id="AU2" url="u" title="t">Court costs and the appeal</doc>',

@@ -10,6 +10,7 @@ from caselens.functions import text as tx
 from caselens.operators import parsing as pa
 from caselens.operators import profiling as pr
 
+# Made-up corpus lines for the test, several deliberately malformed.
 PARSE_CASES = [
     '<doc id="AU1" url="u" title="t">The court, the costs.</doc>',
     '<doc id="7" url="u" title="t">a "> b</doc>',

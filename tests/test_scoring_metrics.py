@@ -12,6 +12,7 @@ from caselens.operators import scoring as sc
 # The five-word dictionary the, court, and, car, costs with weights [0, 1, 0, -1, 1].
 WEIGHTS = [("m", 0, "the", 0.0), ("m", 1, "court", 1.0), ("m", 2, "and", 0.0),
            ("m", 3, "car", -1.0), ("m", 4, "costs", 1.0)]
+# Made-up test documents for the test.
 TEST_LINES = [
     '<doc id="AU3" url="u" title="t">court costs</doc>',
     '<doc id="AU4" url="u" title="t">the car</doc>',
