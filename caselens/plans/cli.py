@@ -7,9 +7,12 @@
     python -m caselens.plans.cli train-evaluate --train-corpus C --test-corpus D --output O
 
 Corpora, word lists, reports and weight tables are Parquet tables with the
-schemas in ``caselens.sources.corpus``. Run under ``spark-submit`` on a cluster;
-the master and resources come from the submit command. Running ``train`` again
-with the same output folder resumes from the last saved iteration.
+schemas in ``caselens.sources.corpus``; with ``--format text`` corpora and word
+lists are plain text files (one line per document or word), and with
+``--reports-format text`` saved reports are the text files earlier runs wrote.
+Run under ``spark-submit`` on a cluster; the master and resources come from the
+submit command. Running ``train`` again with the same output folder resumes from
+the last saved iteration.
 """
 
 from __future__ import annotations
@@ -35,6 +38,11 @@ def _add_training(p: argparse.ArgumentParser) -> None:
     p.add_argument("--dictionary-size", type=int, default=20_000)
 
 
+def _add_format(p: argparse.ArgumentParser) -> None:
+    p.add_argument("--format", choices=["parquet", "text"], default="parquet",
+                   help="storage of corpora and word lists")
+
+
 def parser() -> argparse.ArgumentParser:
     top = argparse.ArgumentParser(prog="caselens", description=__doc__,
                                   formatter_class=argparse.RawDescriptionHelpFormatter)
@@ -45,28 +53,34 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--words", required=True)
     p.add_argument("--output", required=True)
     p.add_argument("--dictionary-size", type=int, default=20_000)
+    _add_format(p)
 
     p = sub.add_parser("train", help="train a model; writes model, settings, history, top words")
     p.add_argument("--corpus", required=True)
     p.add_argument("--output", required=True)
     _add_training(p)
+    _add_format(p)
 
     p = sub.add_parser("evaluate", help="score a test corpus with saved weight tables")
     p.add_argument("--weights", required=True)
     p.add_argument("--test-corpus", required=True)
     p.add_argument("--output", required=True)
+    _add_format(p)
 
     p = sub.add_parser("evaluate-reports", help="score a test corpus with weights from text reports")
     p.add_argument("--reports", required=True)
     p.add_argument("--train-corpus", required=True)
     p.add_argument("--test-corpus", required=True)
     p.add_argument("--output", required=True)
+    p.add_argument("--reports-format", choices=["parquet", "text"], default="parquet")
+    _add_format(p)
 
     p = sub.add_parser("train-evaluate", help="train, then evaluate on a test corpus")
     p.add_argument("--train-corpus", required=True)
     p.add_argument("--test-corpus", required=True)
     p.add_argument("--output", required=True)
     _add_training(p)
+    _add_format(p)
     return top
 
 
@@ -74,18 +88,22 @@ def main(argv: list[str] | None = None) -> None:
     args = parser().parse_args(argv)
     spark = build_session(f"caselens-{args.command}")
     if args.command == "word-ranks":
-        result = jobs.word_rank_report(spark, args.corpus, args.words, args.output, args.dictionary_size)
+        result = jobs.word_rank_report(spark, args.corpus, args.words, args.output, args.dictionary_size,
+                                       corpus_format=args.format, words_format=args.format)
     elif args.command == "train":
         result = jobs.train_classifier(spark, args.corpus, args.output, _settings(args),
-                                       args.dictionary_size)
+                                       args.dictionary_size, corpus_format=args.format)
     elif args.command == "evaluate":
-        result = jobs.evaluate_weight_table(spark, args.weights, args.test_corpus, args.output)
+        result = jobs.evaluate_weight_table(spark, args.weights, args.test_corpus, args.output,
+                                            corpus_format=args.format)
     elif args.command == "evaluate-reports":
         result = jobs.evaluate_report_model(spark, args.reports, args.train_corpus,
-                                            args.test_corpus, args.output)
+                                            args.test_corpus, args.output, corpus_format=args.format,
+                                            reports_format=args.reports_format)
     else:
         result = jobs.train_and_evaluate(spark, args.train_corpus, args.test_corpus, args.output,
-                                         _settings(args), args.dictionary_size)
+                                         _settings(args), args.dictionary_size,
+                                         corpus_format=args.format)
     result.show(20, truncate=False)
     spark.stop()
 

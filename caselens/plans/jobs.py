@@ -112,13 +112,14 @@ def save_fitted(fitted: FittedModel, settings: tr.TrainSettings, folder: str) ->
 
 def train_classifier(spark: SparkSession, corpus_path: str, output: str,
                      settings: tr.TrainSettings = tr.TrainSettings(),
-                     k: int = vo.DICTIONARY_SIZE, stop_after: int | None = None) -> DataFrame:
+                     k: int = vo.DICTIONARY_SIZE, stop_after: int | None = None,
+                     corpus_format: str = "parquet") -> DataFrame:
     """Raw training corpus -> saved model, history and strongest words; returns (pos, word, weight).
 
     Training state is saved after every iteration under ``output/state``; running
     the job again with the same output folder resumes from the last saved iteration.
     """
-    lines = co.corpus_scan(spark, corpus_path)
+    lines = co.read_corpus(spark, corpus_path, corpus_format)
     validate_corpus(lines, f"{output}/corpus_quality")
     write_quarantine(lines, f"{output}/quarantine")
     fitted = fit(pa.parse_documents(lines), output, settings, k, stop_after)
@@ -134,10 +135,10 @@ def evaluation_report(predictions: DataFrame, models: DataFrame, key: str = "mod
 
 
 def evaluate_weight_table(spark: SparkSession, weights_path: str, test_corpus_path: str,
-                          output: str) -> DataFrame:
+                          output: str, corpus_format: str = "parquet") -> DataFrame:
     """Score the test corpus with each saved weight table; write one CSV report."""
     weights = sc.weight_table(co.read_parquet(spark, weights_path, co.WEIGHTS_SCHEMA))
-    lines = co.corpus_scan(spark, test_corpus_path)
+    lines = co.read_corpus(spark, test_corpus_path, corpus_format)
     write_quarantine(lines, f"{output}/quarantine")
     predictions = sc.score_corpus(pa.parse_documents(lines), weights, weights.count())
     report = evaluation_report(predictions, weights)
@@ -161,15 +162,16 @@ def max_report_weights(report_lines: DataFrame) -> int:
 
 
 def evaluate_report_model(spark: SparkSession, reports_path: str, train_corpus_path: str,
-                          test_corpus_path: str, output: str) -> DataFrame:
+                          test_corpus_path: str, output: str, corpus_format: str = "parquet",
+                          reports_format: str = "parquet") -> DataFrame:
     """Score the test corpus with weights from text reports, dictionary rebuilt from training."""
-    report_lines = co.read_parquet(spark, reports_path, co.SAVED_LINES_SCHEMA)
-    train_parsed = pa.parse_documents(co.corpus_scan(spark, train_corpus_path))
+    report_lines = co.read_saved_lines(spark, reports_path, reports_format)
+    train_parsed = pa.parse_documents(co.read_corpus(spark, train_corpus_path, corpus_format))
     k = max(max_report_weights(report_lines), 1)
     vocab = saved_vocabulary(train_parsed, f"{output}/dictionary", k)
     table = (report_weight_table(report_lines, vocab, k).where(F.col("word").isNotNull())
              .select(F.col("run").alias("model"), "pos", "word", "weight"))
-    test_lines = co.corpus_scan(spark, test_corpus_path)
+    test_lines = co.read_corpus(spark, test_corpus_path, corpus_format)
     write_quarantine(test_lines, f"{output}/quarantine")
     predictions = sc.score_corpus(pa.parse_documents(test_lines), table)
     runs = report_lines.select(F.col("run").alias("model")).distinct()
@@ -179,15 +181,16 @@ def evaluate_report_model(spark: SparkSession, reports_path: str, train_corpus_p
 
 def train_and_evaluate(spark: SparkSession, train_corpus_path: str, test_corpus_path: str,
                        output: str, settings: tr.TrainSettings = tr.TrainSettings(),
-                       k: int = vo.DICTIONARY_SIZE, same_corpus: bool = False) -> DataFrame:
+                       k: int = vo.DICTIONARY_SIZE, same_corpus: bool = False,
+                       corpus_format: str = "parquet") -> DataFrame:
     """Train, then score the test corpus with the training dictionary; one-row quality report."""
-    train_lines = co.corpus_scan(spark, train_corpus_path)
+    train_lines = co.read_corpus(spark, train_corpus_path, corpus_format)
     validate_corpus(train_lines, f"{output}/corpus_quality")
     write_quarantine(train_lines, f"{output}/quarantine")
     fitted = fit(pa.parse_documents(train_lines), output, settings, k)
     model = save_fitted(fitted, settings, output)
     test_parsed = pa.parse_documents(
-        train_lines if same_corpus else co.corpus_scan(spark, test_corpus_path))
+        train_lines if same_corpus else co.read_corpus(spark, test_corpus_path, corpus_format))
     predictions = sc.score_corpus(test_parsed, model, fitted.result.weights.shape[0])
     counts = me.confusion_counts(predictions)
     report = me.with_quality(counts).select(*me.QUALITY_COLUMNS)
@@ -195,12 +198,13 @@ def train_and_evaluate(spark: SparkSession, train_corpus_path: str, test_corpus_
 
 
 def word_rank_report(spark: SparkSession, corpus_path: str, words_path: str, output: str,
-                     k: int = vo.DICTIONARY_SIZE) -> DataFrame:
+                     k: int = vo.DICTIONARY_SIZE, corpus_format: str = "parquet",
+                     words_format: str = "parquet") -> DataFrame:
     """Raw corpus + requested words -> one CSV of (word, pos) ordered by word; pos -1 if absent."""
-    lines = co.corpus_scan(spark, corpus_path)
+    lines = co.read_corpus(spark, corpus_path, corpus_format)
     write_quarantine(lines, f"{output}/quarantine")
     vocab = vo.corpus_vocabulary(pa.parse_documents(lines), k)
-    positions = vo.word_positions(vocab, co.read_words(spark, words_path), k)
+    positions = vo.word_positions(vocab, co.read_words(spark, words_path, words_format), k)
     return sk.report_export(positions, f"{output}/report", ["word"])
 
 

@@ -100,15 +100,49 @@ def corpus_scan(spark: SparkSession, path: str, spread: bool = True) -> DataFram
 def read_text_corpus(spark: SparkSession, path: str) -> DataFrame:
     """Read plain-text corpus files into the corpus schema.
 
+    Lines end at ``\n``, ``\r\n`` or ``\r``, as Hadoop text input splits them.
     ``file`` is the source path; ``line_id`` is unique and increases with the
     line's position within its file (it is not a dense line number).
     """
-    return (spark.read.option("lineSep", "\n").text(path)
+    return (spark.read.text(path)
             .select(F.monotonically_increasing_id().alias("line_id"),
                     F.col("_metadata.file_path").alias("file"),
                     F.col("value")))
 
 
-def read_words(spark: SparkSession, path: str) -> DataFrame:
-    """Read requested words (a ``word`` column) from Parquet."""
+def read_corpus(spark: SparkSession, path: str, fmt: str = "parquet", spread: bool = True) -> DataFrame:
+    """Read a corpus stored as a Parquet table (``fmt='parquet'``) or as text files (``'text'``)."""
+    if fmt == "parquet":
+        return corpus_scan(spark, path, spread)
+    if fmt == "text":
+        df = read_text_corpus(spark, path)
+        return spread_small_input(df) if spread else df
+    raise ValueError("fmt must be 'parquet' or 'text'")
+
+
+def read_saved_text(spark: SparkSession, path: str) -> DataFrame:
+    """Read small saved text files (model reports, cost logs) as (run, line_no, value).
+
+    Each file is read whole, so its lines can be numbered from 1 in file order;
+    ``run`` is the file's path. A final newline yields a last, empty line.
+    """
+    files = spark.read.text(path, wholetext=True).select(
+        F.col("_metadata.file_path").alias("run"), "value")
+    return files.select("run", F.posexplode(F.split("value", "\n")).alias("i", "value")).select(
+        "run", (F.col("i") + 1).cast("int").alias("line_no"), "value")
+
+
+def read_saved_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Saved reports or cost logs as (run, line_no, value), from a table or from text files."""
+    if fmt == "parquet":
+        return read_parquet(spark, path, SAVED_LINES_SCHEMA)
+    if fmt == "text":
+        return read_saved_text(spark, path)
+    raise ValueError("fmt must be 'parquet' or 'text'")
+
+
+def read_words(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Read requested words: a Parquet table with a ``word`` column, or text with one word per line."""
+    if fmt == "text":
+        return spark.read.text(path).select(F.col("value").alias("word"))
     return read_parquet(spark, path, WORDS_SCHEMA)
