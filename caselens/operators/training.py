@@ -97,10 +97,13 @@ def prepare_examples(pairs: DataFrame, partitions: int | None = None) -> DataFra
     spark = pairs.sparkSession
     from caselens.session import checkpoint_root
     checkpoint_root(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     durable = (pairs.select("doc_id", F.col("label").cast("int").alias("label"),
                             F.col("pos").cast("int").alias("pos"))
                .checkpoint(eager=True))
+    # The checkpointed data keeps the partitions of the shuffle that produced it,
+    # which adaptive execution sized by bytes; never lay it out in fewer.
+    n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                          durable.rdd.getNumPartitions())
     key = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
     previous = spark.conf.get(key, None)
     spark.conf.set(key, "false")
