@@ -15,8 +15,9 @@ Two patterns are used:
   partition overwrite, so a replayed batch replaces its own files. The anti-join
   reads only the msg_id column of earlier batches, restricted to the batch's id
   range, which Parquet statistics turn into skipped row groups.
-* ``hourly_counts`` is a native stateful aggregation: a watermark on sent_at
-  bounds both the de-duplication state and the window state by the allowed
+* ``hourly_counts`` chains a second stream onto the kept table: a native
+  stateful window aggregation whose watermark on sent_at bounds both its
+  (replay-safe) de-duplication state and its window state by the allowed
   lateness; updated windows are appended per batch and the latest value of
   each window is its count.
 """
