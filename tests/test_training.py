@@ -104,3 +104,30 @@ def test_overflow_is_finite(spark):
     assert row.loss == pytest.approx(800.0)
     assert row.residual == pytest.approx(1.0)
     assert row.low == pytest.approx(0.0) and row.low >= 0.0
+
+
+def test_converged_fit_reaches_mllib_optimum(spark):
+    # The same objective, scaled by 1/N, is MLlib's with regParam = 2*l2/N and no intercept.
+    # MLlib sets the weight of a feature present in every document to 0, so the made-up
+    # extra document below keeps every dictionary word out of at least one document.
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.linalg import Vectors
+    from pyspark.sql import functions as F
+    parsed = pa.parse_documents(lines_df(spark, CORPUS + ['<doc id="AU9" url="u" title="t">court appeal</doc>']))
+    vocab = vo.corpus_vocabulary(parsed, 5)
+    examples = tr.prepare_examples(fe.labeled_pairs(fe.encode_corpus(parsed, vocab, 5)))
+    try:
+        rows = (examples.groupBy("doc_id", "label")
+                .agg(F.sort_array(F.collect_list("pos")).alias("idx")).collect())
+        assert all(any(p not in r.idx for r in rows) for p in range(5))
+        data = spark.createDataFrame(
+            [(float(r.label), Vectors.sparse(5, r.idx, [1.0] * len(r.idx))) for r in rows],
+            ["label", "features"])
+        mllib = LogisticRegression(regParam=2 * 10.0 / len(rows), elasticNetParam=0.0,
+                                   fitIntercept=False, standardization=False,
+                                   maxIter=1000, tol=1e-12).fit(data)
+        ours = tr.train(examples, 5, tr.TrainSettings(learning_rate=0.02, tolerance=1e-9, max_iter=400))
+    finally:
+        examples.unpersist()
+    assert ours.converged
+    assert ours.weights == pytest.approx(mllib.coefficients.toArray(), abs=1e-6)
