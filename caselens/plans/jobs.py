@@ -16,23 +16,19 @@ from pyspark.sql import functions as F
 from caselens.operators import features as fe
 from caselens.operators import metrics as me
 from caselens.operators import parsing as pa
+from caselens.operators.profiling import corpus_quality_report
 from caselens.operators import scoring as sc
 from caselens.operators import training as tr
 from caselens.operators import vocabulary as vo
 from caselens.sources import corpus as co
 from caselens.sources import reports as rp
 from caselens.sources import sinks as sk
+from caselens.sources.storage import path_exists
 
 TRAINED_MODEL = "trained"
 TOP_TERMS = 5
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def parse_with_quarantine(lines: DataFrame, folder: str) -> DataFrame:
     """Parsed lines; the lines that pass the filter but do not parse are written to ``folder``."""
     write_quarantine(lines, folder)
@@ -47,7 +43,6 @@ def write_quarantine(lines: DataFrame, folder: str) -> None:
 
 def validate_corpus(lines: DataFrame, folder: str) -> DataFrame:
     """Count lines by how far they get through filtering and parsing; stored before training."""
-    from caselens.operators.profiling import corpus_quality_report
     spark = lines.sparkSession
     if not path_exists(spark, folder):
         corpus_quality_report(lines).write.mode("errorifexists").parquet(folder)

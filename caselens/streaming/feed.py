@@ -35,24 +35,12 @@ from caselens.operators import metrics as me
 from caselens.operators import scoring as sc
 from caselens.operators import vocabulary as vo
 from caselens.sources.corpus import FEED_SCHEMA
+from caselens.sources.storage import is_file, path_exists
 
 LATE_AFTER_SECONDS = 3600
 HOURLY_LATENESS = "3 days"
 
 
-def _is_file(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p) and fs.getFileStatus(p).isFile()
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def read_feed(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the feed from a folder of Parquet files, or from a single Parquet file.
 
@@ -61,7 +49,7 @@ def read_feed(spark: SparkSession, path: str, max_files_per_trigger: int | None
     reader = spark.readStream.schema(FEED_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if _is_file(spark, path):
+    if is_file(spark, path):
         folder, name = os.path.split(path.rstrip("/"))
         reader = reader.option("pathGlobFilter", name)
         path = folder
@@ -135,7 +123,7 @@ class FeedProcessor:
 
     def _earlier_ids(self, batch_id: int, lo, hi) -> DataFrame | None:
         path = f"{self.output}/{self.KEPT}"
-        if not _exists(self.spark, path):
+        if not path_exists(self.spark, path):
             return None
         kept = self.spark.read.schema(
             "msg_id bigint, sent_at timestamp, received_at timestamp, value string, batch_id bigint"
@@ -174,7 +162,7 @@ class FeedProcessor:
     def read(self, name: str, schema: str) -> DataFrame:
         """All batches of one output (without the batch_id column)."""
         path = f"{self.output}/{name}"
-        if not _exists(self.spark, path):
+        if not path_exists(self.spark, path):
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(f"{schema}, batch_id bigint").parquet(path).drop("batch_id")
 
@@ -285,7 +273,7 @@ def hourly_counts(spark: SparkSession, feed_path: str, output: str,
     out = output.rstrip("/")
     FeedProcessor(spark, out).run(read_feed(spark, feed_path, max_files_per_trigger))
     kept_path = f"{out}/{FeedProcessor.KEPT}"
-    if not _exists(spark, kept_path):
+    if not path_exists(spark, kept_path):
         return spark.createDataFrame([], "window_start timestamp, messages bigint, court_cases bigint")
     v = F.col("value")
     reader = spark.readStream.schema(f"{KEPT_SCHEMA}, batch_id bigint")
@@ -312,7 +300,7 @@ def hourly_counts(spark: SparkSession, feed_path: str, output: str,
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
-    if not _exists(spark, f"{out}/hourly"):
+    if not path_exists(spark, f"{out}/hourly"):
         return spark.createDataFrame([], "window_start timestamp, messages bigint, court_cases bigint")
     updates = spark.read.schema(
         "window_start timestamp, messages bigint, court_cases bigint, batch_id bigint"
