@@ -49,3 +49,12 @@ def test_training_pass_needs_no_shuffle_before_the_window(spark, sf001):
         assert not added, plan
     finally:
         examples.unpersist()
+
+
+def test_narrow_scans_are_spread_and_wide_ones_left_alone(spark):
+    from caselens.sources.corpus import spread_small_input
+    target = spark.sparkContext.defaultParallelism
+    narrow = spark.range(100).coalesce(1)
+    assert spread_small_input(narrow).rdd.getNumPartitions() == target
+    wide = spark.range(100).repartition(target + 3)
+    assert spread_small_input(wide) is wide
