@@ -34,3 +34,34 @@ def saved(df: DataFrame, label: str) -> DataFrame:
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, also when ``body`` uses it inside a lambda."""
     return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def connected_components(links: DataFrame, label: str = "components") -> DataFrame:
+    """The smallest node that each linked node can reach: (node, root), roots included.
+
+    ``links`` has two columns of comparable nodes. Alternates star contractions (every
+    larger neighbour of a node is linked to the node's smallest neighbour, then every
+    smaller one), which needs few rounds also for long chains. Each round aggregates before
+    it joins, so that a node with very many links is spread over tasks, and is saved.
+    """
+    a, b = links.columns
+    edges = saved(links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
+                  .where("u <> v").distinct(), label)
+
+    def contract(stars: DataFrame, larger: bool) -> DataFrame:
+        least = stars.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("u", "m"))
+        near = stars.join(least, "u")
+        moved = near.where("v > u" if larger else "v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        return moved if larger else moved.union(least.select("u", "m"))
+
+    state = None
+    while True:
+        both = edges.union(edges.select("v", "u"))
+        large = contract(both, larger=True).where("u <> v").distinct()
+        edges = saved(contract(large, larger=False).where("u <> v").distinct(), label)
+        now = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first()
+        if now == state:
+            break
+        state = now
+    return edges.select(F.col("u").alias("node"), F.col("v").alias("root")).union(
+        edges.select("v", "v").distinct())
