@@ -111,7 +111,7 @@ def _pairs(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.Record
         yield flush()
 
 
-def _store(folder: str, name: str, **arrays: np.ndarray) -> None:
+def store_arrays(folder: str, name: str, **arrays: np.ndarray) -> None:
     """Write arrays under final names only when complete, so that a repeated task does no harm."""
     os.makedirs(folder, exist_ok=True)
     for key, values in arrays.items():
@@ -216,9 +216,9 @@ def train(texts: DataFrame, folder: str | None = None) -> BigramModel:
         context, word, n = np.repeat(columns[0], columns[1].astype(np.int64)), columns[2], columns[3].astype(np.int64)
         keys, first, (n,) = summed(pair_hash(context, word), n)
         context, word = context[first], word[first]
-        _store(path, f"pairs-{shard}", keys=keys, n=n.astype(np.uint32))
+        store_arrays(path, f"pairs-{shard}", keys=keys, n=n.astype(np.uint32))
         heads, _, (total, once, twice, more) = summed(context, n, *((c).astype(np.int64) for c in (n == 1, n == 2, n > 2)))
-        _store(path, f"contexts-{shard}", keys=heads, n=total, **{
+        store_arrays(path, f"contexts-{shard}", keys=heads, n=total, **{
             k: v.astype(np.uint32) for k, v in (("once", once), ("twice", twice), ("more", more))})
         words, _, (uses, follows) = summed(word, n, np.ones(len(n), np.int64))
         target = (words % np.uint64(shards)).astype(np.int64)
@@ -236,7 +236,7 @@ def train(texts: DataFrame, folder: str | None = None) -> BigramModel:
         shard = table.column("shard")[0].as_py()
         words, n, contexts = (np.concatenate([unpack(x) for x in table.column(c).to_pylist()]) for c in ("words", "n", "contexts"))
         keys, _, (n, contexts) = summed(words, n.astype(np.int64), contexts.astype(np.int64))
-        _store(path, f"words-{shard}", keys=keys, n=n, contexts=contexts)
+        store_arrays(path, f"words-{shard}", keys=keys, n=n, contexts=contexts)
         return pa.table({"tokens": [int(n.sum())], "words": [len(keys)], "pairs": [int(contexts.sum())],
                          "seen": pa.array([frequency_counts(contexts)], pa.list_(pa.int64()))})
 
