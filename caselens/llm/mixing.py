@@ -128,19 +128,17 @@ def plan_documents(docs: DataFrame, weights: DataFrame | None = None,
 
 
 def copies(key: Column) -> Column:
-    """How often a document is taken, given the plan's columns beside it."""
-    return F.col("whole") + (key <= F.col("cut")).cast("int")
+    """How often a document is taken, given the plan beside it under the alias p."""
+    return F.col("p.whole") + (key <= F.col("p.cut")).cast("int")
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame | None = None,
                 max_epochs: float = MAX_EPOCHS, seed: int = SEED) -> DataFrame:
     """The mixed corpus: the columns of ``docs``, each row as often as the mix takes it."""
     _, plan = plan_documents(docs, weights, max_epochs, seed)
-    mixed = (docs.alias("d").join(plan.alias("p"), F.col("d.source").eqNullSafe(F.col("p.source")))
-             .withColumn("_copies", copies(sampling_key(F.col("d.doc_id"), seed)))
-             .where("_copies > 0")
-             .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))))
-    return mixed.select("d.*")
+    times = F.array_repeat(F.lit(True), copies(sampling_key(F.col("d.doc_id"), seed)))
+    return (docs.alias("d").join(plan.alias("p"), F.col("d.source").eqNullSafe(F.col("p.source")))
+            .select("d.*", F.explode(times).alias("_taken")).drop("_taken"))
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -181,9 +181,12 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIU
 
 
 def keep_one_of_each(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIUS) -> DataFrame:
-    """The rows of ``docs`` that have the smallest doc_id of their near-duplicate group."""
+    """One row of ``docs`` for each near-duplicate group: that of its smallest doc_id.
+
+    Rows that share a doc_id are one document.
+    """
     first = near_duplicates(docs, shingle, radius).select(F.col("component_id").alias("_id")).distinct()
-    return docs.join(first, docs["doc_id"] == F.col("_id"), "left_semi")
+    return docs.join(first, docs["doc_id"] == F.col("_id"), "left_semi").dropDuplicates(["doc_id"])
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -51,6 +51,10 @@ class SeverityModel:
         above = 1 / (1 + np.exp(np.clip(self.thresholds - self.weights[features].sum(), -500, 500)))
         return float(above.sum()), float(above[0])
 
+    def is_toxic(self, text: str | None) -> bool:
+        chance = self.severity(marked(text, self.words))[1]
+        return chance > 0 and chance >= self.cut
+
 
 def marked(text: str | None, words: dict[str, int]) -> list[int]:
     """Numbers of the marked words that occur in a text, ascending."""
@@ -153,9 +157,14 @@ def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
 
 
 def remove_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that aren't toxic."""
-    toxic = score_severity(docs, fit_severity(docs, labels)).where("toxic").select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(toxic, docs["doc_id"] == F.col("_id"), "left_anti")
+    """The rows of ``docs`` that aren't toxic, with all their columns."""
+    model, text = fit_severity(docs, labels), docs.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([not model.is_toxic(t) for t in batch.column(text).to_pylist()], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
 
 
 def document_severity(spark: SparkSession, tables_dir: str) -> DataFrame:
