@@ -18,6 +18,8 @@ stored as often as they occur, in any order among themselves; no documents give
 from __future__ import annotations
 
 import os
+import re
+import string
 import struct
 import zlib
 from collections.abc import Iterator
@@ -41,6 +43,8 @@ LANES, SEGMENT_ROUNDS = 1024, 256
 BLOCK_TOKENS, FILE_TOKENS = 1 << 20, 1 << 24
 #: Text tokenized at once, and pieces of text whose ids a worker remembers.
 SLICE_BYTES, KNOWN_PIECES = 8 << 20, 600_000
+#: Letters that a tokenizer's lower-casing and normalisation leave alone.
+PLAIN_LETTERS = string.ascii_lowercase + "ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
 LOW, FULL = np.uint64(1 << 31), np.uint64(32)
 
 
@@ -56,22 +60,32 @@ class PieceEncoder:
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[str, bytes] = {}
+        split = self.tokenizer.pre_tokenizer.pre_tokenize_str
+        self.plain = re.compile(f"[{PLAIN_LETTERS}]+").fullmatch
+        self.as_bytes = {ord(c): split(c)[0][0] for c in PLAIN_LETTERS}
 
     def _ids(self, pieces: list[str]) -> list[bytes]:
         new = [p for p in pieces if p not in self.known]
         if len(self.known) + len(new) > KNOWN_PIECES:
             self.known.clear()
             new = pieces
-        for start in range(0, len(new), 10_000):
-            part = new[start:start + 10_000]
+        other = []
+        for piece in new:  # a word of plain letters is one piece for the model, too
+            if self.plain(piece):
+                ids = [t.id for t in self.tokenizer.model.tokenize(piece.translate(self.as_bytes))]
+                self.known[piece] = struct.pack(f"<{len(ids)}I", *ids)
+            else:
+                other.append(piece)
+        for start in range(0, len(other), 10_000):
+            part = other[start:start + 10_000]
             for piece, coded in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
                 self.known[piece] = np.array(coded.ids, "<u4").tobytes()
         return [self.known[p] for p in pieces]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts``, and how many each text has."""
-        # A full stop or comma after a letter starts a new token, so it can be a piece of its own.
-        apart = pc.replace_substring_regex(pc.ascii_lower(texts), r"(\pL)([.,])", r"\1 \2")
+        # A full stop or comma after a plain letter starts a new token, so it can be a piece of its own.
+        apart = pc.replace_substring_regex(pc.ascii_lower(texts), f"([{PLAIN_LETTERS}])([.,])", r"\1 \2")
         lists = pc.ascii_split_whitespace(apart)
         pieces = pc.dictionary_encode(lists.flatten())
         coded = self._ids(pieces.dictionary.to_pylist())
