@@ -30,13 +30,13 @@ from pyspark.sql import functions as F
 
 from caselens.llm.common import read_table, saved
 from caselens.llm.language_model import mounted_folder
-from caselens.llm.repeats import HashSet, anchored_runs, covered, recurring, run_hashes
+from caselens.llm.repeats import HashSet, Runs, anchored_runs, covered, recurring, run_hashes
 from caselens.llm.token_files import slices
 from caselens.session import run_folder
 
 WINDOW, PHRASE = 35, 6
 #: Phrases in one automaton (some 100 MB).
-AUTOMATON_PHRASES = 150_000
+AUTOMATON_PHRASES = 120_000
 
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -54,21 +54,30 @@ def letters(hashes: np.ndarray) -> np.ndarray:
     return (np.stack([hashes >> np.uint64(20), hashes >> np.uint64(40)], 1) & np.uint64(63)).astype(np.uint8) + 48
 
 
-def compile_automata(docs: DataFrame, anchors: HashSet, folder: str, window: int) -> int:
-    """Store automata of the anchor phrases that recur; returns their number."""
-    count = max(1, -(-anchors.size // AUTOMATON_PHRASES))
+def suspects(runs: Runs, anchors: HashSet) -> np.ndarray:
+    """True for each run whose anchor recurs."""
+    places, of_run = np.unique(runs.anchor, return_inverse=True)
+    return anchors.has(runs.grams[places])[of_run] if len(places) else np.zeros(0, bool)
 
+
+def compile_automata(docs: DataFrame, anchors: HashSet, confirmed: HashSet, folder: str, window: int) -> int:
+    """Store automata of the anchor phrases of all confirmed windows; returns their number."""
     def phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, n in slices(batch.column(0)):
                 hashes, ends = word_hashes(batch.column(0).slice(start, n))
                 runs = anchored_runs(hashes, ends, window, PHRASE)
-                places = np.unique(runs.anchor)
-                places = places[anchors.has(runs.grams[places])]
-                coded = letters(hashes)
-                found = np.unique(np.hstack([coded[places + i] for i in range(PHRASE)]), axis=0) if len(places) else []
+                likely = suspects(runs, anchors)
+                if not likely.any():
+                    continue
+                places = runs.anchor[likely][confirmed.has(run_hashes(hashes, window)[runs.place[likely]])]
+                places, coded = np.unique(places), letters(hashes)
+                found = np.unique(np.hstack([coded[places + i] for i in range(PHRASE)]), axis=0)
                 yield pa.RecordBatch.from_arrays([pa.array([p.tobytes().decode("ascii") for p in found], pa.string())], ["phrase"])
 
+    distinct = saved(docs.select("text").mapInArrow(phrases, "phrase string").distinct(), "phrases")
+    count = -(-distinct.count() // AUTOMATON_PHRASES)
+
     def compiled(table: pa.Table) -> pa.Table:
         automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         for phrase in table.column("phrase").to_pylist():
@@ -81,10 +90,10 @@ def compile_automata(docs: DataFrame, anchors: HashSet, folder: str, window: int
         os.replace(part, f"{folder}/{number}.automaton")
         return pa.table({"number": [number]})
 
-    numbers = saved(docs.select("text").mapInArrow(phrases, "phrase string").distinct()
-                    .withColumn("number", F.pmod(F.xxhash64("phrase"), F.lit(count)))
-                    .groupBy("number").applyInArrow(compiled, "number bigint"), "phrase-automata")
-    return count if numbers.count() else 0
+    if count:
+        saved(distinct.withColumn("number", F.pmod(F.xxhash64("phrase"), F.lit(count)))
+              .groupBy("number").applyInArrow(compiled, "number bigint"), "phrase-automata")
+    return count
 
 
 def remove_repeated_phrases(docs: DataFrame, window: int = WINDOW, folder: str | None = None) -> DataFrame:
@@ -105,10 +114,12 @@ def remove_repeated_phrases(docs: DataFrame, window: int = WINDOW, folder: str |
         for start, n in slices(batch.column(0)):
             hashes, ends = word_hashes(batch.column(0).slice(start, n))
             runs = anchored_runs(hashes, ends, window, PHRASE)
-            yield run_hashes(hashes, window)[runs.place[anchors.has(runs.grams[runs.anchor])]] if len(runs.place) else runs.grams
+            likely = suspects(runs, anchors)
+            if likely.any():
+                yield run_hashes(hashes, window)[runs.place[likely]]
 
     confirmed = recurring(docs.select("text"), window_hashes, folder, "windows")
-    automata = compile_automata(docs, anchors, folder, window)
+    automata = compile_automata(docs, anchors, confirmed, folder, window)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

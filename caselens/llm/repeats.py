@@ -128,7 +128,7 @@ def recurring(docs: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator[np.nd
                 if sum(map(len, held)) >= 2_000_000:
                     yield dealt(np.concatenate(held), shards)
                     held.clear()
-        if held:
+        if any(map(len, held)):
             yield dealt(np.concatenate(held), shards)
 
     def merge(table: pa.Table) -> pa.Table:
