@@ -52,8 +52,11 @@ def f1(tp: Column, fp: Column, fn: Column) -> Column:
     return F.when(tp + fp > 0, (2 * tp) / (2 * tp + fp + fn))
 
 
-def f1_percent(f1_value: Column) -> Column:
-    return F.round(f1_value * 100.0, 2)
+def f1_percent(tp: Column, fp: Column, fn: Column) -> Column:
+    """F1 in percent, rounded half up to two places from the counts, so that ties are exact."""
+    whole = 2 * tp + fp + fn
+    doubled = 40_000 * tp + whole  # twice the hundredths of a percent, plus one half
+    return F.when(tp + fp > 0, (doubled - doubled % (2 * whole)) / (2 * whole) / 100.0)
 
 
 def with_quality(counts: DataFrame) -> DataFrame:
@@ -63,7 +66,7 @@ def with_quality(counts: DataFrame) -> DataFrame:
             .withColumn("precision", precision(tp, fp).cast("double"))
             .withColumn("recall", recall(tp, fn).cast("double"))
             .withColumn("f1", f1(tp, fp, fn).cast("double"))
-            .withColumn("f1_percent", f1_percent(F.col("f1"))))
+            .withColumn("f1_percent", f1_percent(tp, fp, fn).cast("double")))
 
 
 def threshold_sweep(scored: DataFrame, models: DataFrame,

@@ -29,9 +29,18 @@ def with_model(weights: DataFrame, model: str) -> DataFrame:
     return weights.select(F.lit(model).alias("model"), "pos", "word", "weight")
 
 
-def document_words(parsed: DataFrame) -> DataFrame:
-    """Distinct (doc_id, word) pairs; lines sharing an id merge into one document."""
-    return token_postings(parsed).distinct()
+def document_words(parsed: DataFrame, weights: DataFrame | None = None,
+                   weight_rows: int | None = None) -> DataFrame:
+    """Distinct (doc_id, word) pairs; lines sharing an id merge into one document.
+
+    With ``weights``, words that no model has are dropped before pairs are shuffled.
+    """
+    tokens = token_postings(parsed)
+    if weights is not None:
+        known = weights.select("word").distinct()
+        known = known if weight_rows is None else bounded_broadcast(known, weight_rows, BROADCAST_ROW_LIMIT)
+        tokens = tokens.join(known, "word", "left_semi")
+    return tokens.select("doc_id", "word").distinct()
 
 
 def model_features(doc_words: DataFrame, weights: DataFrame,
@@ -70,7 +79,7 @@ def classify(scores: DataFrame, threshold: float = DEFAULT_THRESHOLD,
 def score_corpus(parsed: DataFrame, weights: DataFrame, weight_rows: int | None = None,
                  threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Parsed corpus + weight table -> (model, doc_id, margin, probability, label, prediction)."""
-    feats = model_features(document_words(parsed), weights, weight_rows)
+    feats = model_features(document_words(parsed, weights, weight_rows), weights, weight_rows)
     return classify(score_documents(feats), threshold)
 
 

@@ -56,7 +56,8 @@ def _weights(spark: SparkSession, d: str) -> tuple[DataFrame, int]:
 
 def _features(spark: SparkSession, d: str, corpus: str) -> tuple[DataFrame, DataFrame]:
     weights, rows = _weights(spark, d)
-    feats = sc.model_features(sc.document_words(_parsed(spark, d, corpus)), weights, rows)
+    words = sc.document_words(_parsed(spark, d, corpus), weights, rows)
+    feats = sc.model_features(words, weights, rows)
     return feats, weights
 
 
@@ -68,7 +69,7 @@ def _predictions(spark: SparkSession, d: str) -> tuple[DataFrame, DataFrame]:
 # ---------------------------------------------------------------- scans and parsing
 
 def corpus_scan(spark: SparkSession, d: str) -> DataFrame:
-    return co.corpus_scan(spark, co.table_path(d, "train_lines"), spread=False)
+    return co.corpus_scan(spark, co.table_path(d, "train_lines"))
 
 
 def valid_lines(spark: SparkSession, d: str) -> DataFrame:
@@ -190,8 +191,7 @@ def history_export(spark: SparkSession, d: str) -> DataFrame:
 
 
 def model_export(spark: SparkSession, d: str) -> DataFrame:
-    weights, _ = _weights(spark, d)
-    return sk.model_export(weights, run_folder(spark, "model-export"))
+    return sk.model_export(co.read_table(spark, d, "model_weights"), run_folder(spark, "model-export"))
 
 
 # ---------------------------------------------------------------- scoring saved models
@@ -298,6 +298,17 @@ def resume_training(spark: SparkSession, d: str, stop_after: int = 1) -> DataFra
                                 run_folder(spark, "resume-training"), stop_after)
 
 
+def train_at_rate(spark: SparkSession, d: str, rate: float = 1e-3) -> DataFrame:
+    fitted = jobs.fit(_parsed(spark, d), run_folder(spark, "train-at-rate"), tr.TrainSettings(learning_rate=rate))
+    return tr.history_frame(spark, fitted.result.history)
+
+
+def resume_training_midway(spark: SparkSession, d: str, stop_after: int = 10, rate: float = 0.01) -> DataFrame:
+    history = jobs.resume_training(spark, co.table_path(d, "train_lines"), run_folder(spark, "resume-midway"),
+                                   stop_after, tr.TrainSettings(learning_rate=rate))
+    return history.withColumn("resumed", F.col("iteration") > stop_after)
+
+
 def train_and_evaluate(spark: SparkSession, d: str) -> DataFrame:
     return jobs.train_and_evaluate(spark, co.table_path(d, "train_lines"),
                                    co.table_path(d, "test_lines"),

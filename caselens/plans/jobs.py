@@ -2,8 +2,8 @@
 
 Each job takes input paths and an output folder, reads its inputs with declared
 schemas, quarantines lines that pass the line filter but cannot be parsed, and
-writes its results. Outputs a job finds already present in its folder (from an
-earlier, interrupted run of the same job) are reused, never deleted.
+writes its results. Complete outputs that a job finds in its folder, from an earlier run
+of the same job, are reused; incomplete ones are neither used nor deleted.
 """
 
 from __future__ import annotations
@@ -23,12 +23,21 @@ from caselens.operators import vocabulary as vo
 from caselens.sources import corpus as co
 from caselens.sources import reports as rp
 from caselens.sources import sinks as sk
-from caselens.sources.storage import path_exists
+from caselens.sources.storage import written_once
 
 TRAINED_MODEL = "trained"
 TOP_TERMS = 5
 
 
+def same_run(spark: SparkSession, folder: str, **settings) -> None:
+    """Record what a run works with; fail if the folder belongs to a run with other settings."""
+    now = {k: repr(v) for k, v in settings.items()}
+    rows = spark.createDataFrame(list(now.items()), "name string, value string").coalesce(1)
+    before = {r.name: r.value for r in spark.read.parquet(written_once(rows, f"{folder}/run_settings")).collect()}
+    if changed := sorted(k for k in now.keys() | before.keys() if now.get(k) != before.get(k)):
+        raise ValueError(f"{folder} holds a run with other settings ({', '.join(changed)}); name another output folder")
+
+
 def parse_with_quarantine(lines: DataFrame, folder: str) -> DataFrame:
     """Parsed lines; the lines that pass the filter but do not parse are written to ``folder``."""
     write_quarantine(lines, folder)
@@ -37,24 +46,19 @@ def parse_with_quarantine(lines: DataFrame, folder: str) -> DataFrame:
 
 def write_quarantine(lines: DataFrame, folder: str) -> None:
     """Keep lines that pass the filter but do not parse, for inspection."""
-    if not path_exists(lines.sparkSession, folder):
-        pa.malformed_lines(lines).write.mode("errorifexists").parquet(folder)
+    written_once(pa.malformed_lines(lines), folder)
 
 
 def validate_corpus(lines: DataFrame, folder: str) -> DataFrame:
     """Count lines by how far they get through filtering and parsing; stored before training."""
     spark = lines.sparkSession
-    if not path_exists(spark, folder):
-        corpus_quality_report(lines).write.mode("errorifexists").parquet(folder)
-    return spark.read.schema("line_class string, lines bigint").parquet(folder)
+    return spark.read.schema("line_class string, lines bigint").parquet(written_once(corpus_quality_report(lines), folder))
 
 
 def saved_vocabulary(parsed: DataFrame, folder: str, k: int) -> DataFrame:
     """Build the dictionary once and store it; later reads (and resumed runs) reuse it."""
     spark = parsed.sparkSession
-    if not path_exists(spark, folder):
-        vo.corpus_vocabulary(parsed, k).write.mode("errorifexists").parquet(folder)
-    return spark.read.schema("word string, pos int, n bigint").parquet(folder)
+    return spark.read.schema("word string, pos int, n bigint").parquet(written_once(vo.corpus_vocabulary(parsed, k), folder))
 
 
 def top_terms(model: DataFrame, k: int = TOP_TERMS, ascending: bool = False) -> DataFrame:
@@ -100,8 +104,8 @@ def save_fitted(fitted: FittedModel, settings: tr.TrainSettings, folder: str) ->
                            tolerance=settings.tolerance, max_iter=settings.max_iter,
                            iterations=r.iterations, converged=r.converged,
                            final_cost=r.final_cost)
-    tr.history_frame(spark, r.history).write.mode("errorifexists").parquet(f"{folder}/history")
-    top_terms(back).write.mode("errorifexists").parquet(f"{folder}/top_terms")
+    written_once(tr.history_frame(spark, r.history), f"{folder}/history")
+    written_once(top_terms(back), f"{folder}/top_terms")
     return back
 
 
@@ -114,6 +118,7 @@ def train_classifier(spark: SparkSession, corpus_path: str, output: str,
     Training state is saved after every iteration under ``output/state``; running
     the job again with the same output folder resumes from the last saved iteration.
     """
+    same_run(spark, output, corpus=corpus_path, format=corpus_format, k=k, settings=settings)
     lines = co.read_corpus(spark, corpus_path, corpus_format)
     validate_corpus(lines, f"{output}/corpus_quality")
     write_quarantine(lines, f"{output}/quarantine")
@@ -168,7 +173,7 @@ def evaluate_report_model(spark: SparkSession, reports_path: str, train_corpus_p
              .select(F.col("run").alias("model"), "pos", "word", "weight"))
     test_lines = co.read_corpus(spark, test_corpus_path, corpus_format)
     write_quarantine(test_lines, f"{output}/quarantine")
-    predictions = sc.score_corpus(pa.parse_documents(test_lines), table)
+    predictions = sc.score_corpus(pa.parse_documents(test_lines), table, table.count())
     runs = report_lines.select(F.col("run").alias("model")).distinct()
     report = evaluation_report(predictions, runs, key="run")
     return sk.report_export(report, f"{output}/report", ["run"])
@@ -179,6 +184,7 @@ def train_and_evaluate(spark: SparkSession, train_corpus_path: str, test_corpus_
                        k: int = vo.DICTIONARY_SIZE, same_corpus: bool = False,
                        corpus_format: str = "parquet") -> DataFrame:
     """Train, then score the test corpus with the training dictionary; one-row quality report."""
+    same_run(spark, output, corpus=train_corpus_path, test_corpus=test_corpus_path, format=corpus_format, k=k, settings=settings)
     train_lines = co.read_corpus(spark, train_corpus_path, corpus_format)
     validate_corpus(train_lines, f"{output}/corpus_quality")
     write_quarantine(train_lines, f"{output}/quarantine")
@@ -210,6 +216,7 @@ def resume_training(spark: SparkSession, corpus_path: str, work: str, stop_after
 
     Returns the history of the restarted run, which equals an uninterrupted run's.
     """
+    same_run(spark, work, corpus=corpus_path, k=k, settings=settings)
     parsed = pa.parse_documents(co.corpus_scan(spark, corpus_path))
     fit(parsed, work, settings, k, stop_after=stop_after)
     resumed = fit(parsed, work, settings, k)

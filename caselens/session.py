@@ -35,14 +35,15 @@ def build_session(app_name: str = "caselens", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting names storage every executor can reach. Only when
-    it is unset (a local session, as in tests) is a fresh local folder created
-    and registered, so that ``DataFrame.checkpoint`` works too.
+    On a cluster this setting names storage every executor can reach, and a session
+    without it is an error. A local session without it gets a fresh local folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.split("[")[0] == "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="caselens-checkpoints-")
         spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:

@@ -62,11 +62,8 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
             .parquet(path))
 
 
-CORPUS_TABLES = ("train_lines", "test_lines")
-
-
 def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster can run at once.
+    """Spread a scan that yields fewer partitions than the cluster can run at once; on request only.
 
     A small corpus stored as one Parquet row group is read by a single task, which
     then tokenises everything alone; a round-robin repartition lets every core work.
@@ -80,15 +77,11 @@ def spread_small_input(df: DataFrame) -> DataFrame:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one of the known input tables from ``folder/name.parquet``.
-
-    Corpus tables are spread over the cluster when their scan is too narrow.
-    """
-    df = read_parquet(spark, table_path(folder, name), TABLE_SCHEMAS[name])
-    return spread_small_input(df) if name in CORPUS_TABLES else df
+    """Read one of the known input tables from ``folder/name.parquet``."""
+    return read_parquet(spark, table_path(folder, name), TABLE_SCHEMAS[name])
 
 
-def corpus_scan(spark: SparkSession, path: str, spread: bool = True) -> DataFrame:
+def corpus_scan(spark: SparkSession, path: str, spread: bool = False) -> DataFrame:
     """Read a corpus table (line_id, file, value): one row per stored line, byte for byte.
 
     ``spread`` spreads a narrow scan for the parsing and tokenising that follow.
@@ -110,7 +103,7 @@ def read_text_corpus(spark: SparkSession, path: str) -> DataFrame:
                     F.col("value")))
 
 
-def read_corpus(spark: SparkSession, path: str, fmt: str = "parquet", spread: bool = True) -> DataFrame:
+def read_corpus(spark: SparkSession, path: str, fmt: str = "parquet", spread: bool = False) -> DataFrame:
     """Read a corpus stored as a Parquet table (``fmt='parquet'``) or as text files (``'text'``)."""
     if fmt == "parquet":
         return corpus_scan(spark, path, spread)

@@ -7,11 +7,14 @@ model. Reports that a person reads are written as exactly one CSV file.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from caselens.sources.corpus import WEIGHTS_SCHEMA, read_parquet
+from caselens.sources.storage import written_once
 
 SETTINGS_SCHEMA = T.StructType([
     T.StructField("model", T.StringType()),
@@ -32,10 +35,28 @@ HISTORY_EXPORT_SCHEMA = T.StructType([
     T.StructField("cost", T.DoubleType()),
 ])
 
-# Marker written for a null field in CSV reports, so that an empty string stays empty.
+# Marker written for a null field in CSV reports, so that an empty string stays empty. In text
+# a backslash is doubled and line breaks are written as \\n and \\r, so no text looks like the marker.
 CSV_NULL = "\\N"
 
 
+def _text_columns(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
+    return df.select(*(change(F.col(c)).alias(c) if kind == "string" else c for c, kind in df.dtypes))
+
+
+def escaped(text: Column) -> Column:
+    for plain, code in (("\\", "\\\\"), ("\n", "\\n"), ("\r", "\\r")):
+        text = F.replace(text, F.lit(plain), F.lit(code))
+    return text
+
+
+def unescaped(text: Column) -> Column:
+    def breaks(part: Column) -> Column:
+        return F.replace(F.replace(part, F.lit("\\n"), F.lit("\n")), F.lit("\\r"), F.lit("\r"))
+
+    return F.array_join(F.transform(F.split(text, r"\\\\"), breaks), "\\")
+
+
 class RoundTripError(RuntimeError):
     """Raised when rows read back differ from the rows written."""
 
@@ -55,7 +76,14 @@ class _Held:
 
 
 def assert_same_rows(expected: DataFrame, actual: DataFrame, what: str) -> None:
-    """Fail unless both tables hold the same multiset of rows (one Spark job)."""
+    """Fail unless both tables hold the same multiset of rows (one Spark job).
+
+    Numbers are compared as printed in full, which tells -0.0 from 0.0.
+    """
+    def printed(df: DataFrame) -> DataFrame:
+        return df.select(*(F.col(c).cast("string") if kind == "double" else c for c, kind in df.dtypes))
+
+    expected, actual = printed(expected), printed(actual)
     differences = expected.exceptAll(actual).unionByName(actual.exceptAll(expected))
     if differences.limit(1).count():
         raise RoundTripError(f"{what}: rows read back differ from rows written")
@@ -70,10 +98,10 @@ def model_settings(weights: DataFrame, **values) -> DataFrame:
             .select(*cols))
 
 
-def write_model(weights: DataFrame, settings: DataFrame, folder: str) -> None:
-    """Write ``folder/weights`` and ``folder/settings`` as Parquet."""
-    weights.select("model", "pos", "word", "weight").write.mode("errorifexists").parquet(f"{folder}/weights")
-    settings.select(*SETTINGS_SCHEMA.fieldNames()).write.mode("errorifexists").parquet(f"{folder}/settings")
+def write_model(weights: DataFrame, settings: DataFrame, folder: str) -> tuple[str, str]:
+    """Write ``folder/weights`` and ``folder/settings`` as Parquet, unless they are there already."""
+    return (written_once(weights.select("model", "pos", "word", "weight"), f"{folder}/weights"),
+            written_once(settings.select(*SETTINGS_SCHEMA.fieldNames()), f"{folder}/settings"))
 
 
 def read_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,10 +117,10 @@ def model_export(weights: DataFrame, folder: str, **settings) -> DataFrame:
     """Save models with a settings row each, read the weights back and verify them."""
     spark = weights.sparkSession
     with _Held(weights.select("model", "pos", "word", "weight")) as rows:
-        write_model(rows, model_settings(rows, **settings), folder)
-        back = read_model(spark, folder)
+        weights_at, settings_at = write_model(rows, model_settings(rows, **settings), folder)
+        back = read_parquet(spark, weights_at, WEIGHTS_SCHEMA)
         assert_same_rows(rows, back, "model export")
-        if read_settings(spark, folder).select("model").distinct().count() != \
+        if read_parquet(spark, settings_at, SETTINGS_SCHEMA).select("model").distinct().count() != \
                 rows.select("model").distinct().count():
             raise RoundTripError("model export: one settings row per model expected")
     return back
@@ -115,30 +143,33 @@ def write_single_csv(rows: DataFrame, folder: str, order_by: list[str]) -> None:
     Only for results bounded by their inputs' small side (word lists, report rows):
     the whole table goes through one task.
     """
-    (rows.repartition(1).sortWithinPartitions(*order_by)
+    (_text_columns(rows.repartition(1).sortWithinPartitions(*order_by), escaped)
      .write.mode("errorifexists")
      .option("header", True)
      .option("ignoreLeadingWhiteSpace", False)
      .option("ignoreTrailingWhiteSpace", False)
      .option("nullValue", CSV_NULL)
+     .option("escape", '"')
      .csv(folder))
 
 
 def read_csv(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
-    return (spark.read.schema(schema)
+    rows = (spark.read.schema(schema)
             .option("header", True)
+            .option("escape", '"')
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
             .option("nullValue", CSV_NULL)
             .option("mode", "FAILFAST")
             .csv(folder))
+    return _text_columns(rows, unescaped)
 
 
 def report_export(rows: DataFrame, folder: str, order_by: list[str]) -> DataFrame:
     """Write one CSV report, check it is one file, read it back and verify it."""
     spark = rows.sparkSession
     with _Held(rows) as held:
-        write_single_csv(held, folder, order_by)
+        folder = written_once(held, folder, lambda df, path: write_single_csv(df, path, order_by))
         back = read_csv(spark, folder, held.schema)
         if len(back.inputFiles()) != 1:
             raise RoundTripError("report export: expected exactly one CSV file")

@@ -37,6 +37,8 @@ from caselens.operators import vocabulary as vo
 from caselens.sources.corpus import FEED_SCHEMA
 from caselens.sources.storage import is_file, path_exists
 
+# Without this, files a week older than the newest one seen are never read.
+ANY_AGE = "36500d"
 LATE_AFTER_SECONDS = 3600
 HOURLY_LATENESS = "3 days"
 
@@ -46,7 +48,7 @@ def read_feed(spark: SparkSession, path: str, max_files_per_trigger: int | None
 
     Files are taken oldest first; within a file rows keep their stored (arrival) order.
     """
-    reader = spark.readStream.schema(FEED_SCHEMA)
+    reader = spark.readStream.schema(FEED_SCHEMA).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if is_file(spark, path):
@@ -276,7 +278,7 @@ def hourly_counts(spark: SparkSession, feed_path: str, output: str,
     if not path_exists(spark, kept_path):
         return spark.createDataFrame([], "window_start timestamp, messages bigint, court_cases bigint")
     v = F.col("value")
-    reader = spark.readStream.schema(f"{KEPT_SCHEMA}, batch_id bigint")
+    reader = spark.readStream.schema(f"{KEPT_SCHEMA}, batch_id bigint").option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     kept = reader.parquet(kept_path)

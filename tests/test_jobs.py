@@ -109,3 +109,15 @@ def test_evaluate_weight_table_job(spark, sf0001):
     rows = report.collect()
     assert sorted(r.model for r in rows) == ["m_presence_20k", "m_presence_5k"]
     assert len(report.inputFiles()) == 1
+
+
+def test_training_runs_again_safely(spark, sf0001):
+    corpus, out = table_path(sf0001, "train_lines"), run_folder(spark, "job-again")
+    local = out.replace("file:", "")
+    for left_behind in ("dictionary", "history"):  # as failed writes leave them
+        os.makedirs(f"{local}/{left_behind}")
+    first = {tuple(r) for r in jobs.train_classifier(spark, corpus, out, SETTINGS).collect()}
+    assert len(first) > 100
+    assert {tuple(r) for r in jobs.train_classifier(spark, corpus, out, SETTINGS).collect()} == first
+    with pytest.raises(ValueError, match="settings"):
+        jobs.train_classifier(spark, corpus, out, TrainSettings(learning_rate=1e-2, max_iter=6))

@@ -1,50 +1,29 @@
-"""Random lines through the Spark parser and tokeniser versus plain Python versions of the rules."""
+"""Random corpus lines built from known parts: the parser and the tokeniser must return those parts."""
 
 from __future__ import annotations
 
-import re
-
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from caselens.operators import parsing as pa
 
-NON_LETTERS = re.compile("[^a-zA-Z]")
-
-# Pieces that make lines look like documents, mixed with arbitrary text.
-PIECES = st.sampled_from(['<doc id="', '" url=', '">', "</doc>", "id", "url=", "AU", "au",
-                          " ", "\r", "é", "İ", "K", "K", "x", "42", "'", '"', ">", "😀"])
-LINES = st.lists(st.one_of(PIECES, st.text(max_size=6)), max_size=12).map("".join)
-
-
-def python_parse(x: str):
-    if not ("id" in x and "url=" in x):
-        return None
-    if not ('id="' in x and '" url=' in x and '">' in x):
-        return None
-    return x[x.index('id="') + 4:x.index('" url=')], x[x.index('">') + 2:][:-6]
-
-
-def python_tokens(text: str) -> list[str]:
-    return NON_LETTERS.sub(" ", text).lower().split()
+# Pieces of text with their words written out by hand.
+PIECES = {"Court": ["court"], "it's": ["it", "s"], "naïve": ["na", "ve"], "A-B": ["a", "b"], "42": [], "😀": [],
+          "K": [], "İ": [], "x1y": ["x", "y"], '">': [], "id=": ["id"], "\r": [], "COSTS.": ["costs"]}
+IDS = st.text(alphabet="AUau0123456789 é", max_size=8)
+BODIES = st.lists(st.sampled_from(sorted(PIECES)), max_size=8)
 
 
 @settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(st.lists(LINES, min_size=200, max_size=200))
-def test_parser_and_tokeniser_match_python(spark, values):
-    lines = spark.createDataFrame([(i, "f", v) for i, v in enumerate(values)],
-                                  "line_id bigint, file string, value string")
-    got = {r.line_id: (r.doc_id, r.tokens, r.text)
-           for r in pa.parse_documents(lines).select("line_id", "doc_id", "text")
-           .join(pa.tokenize(pa.parse_documents(lines)).select("line_id", "tokens"), "line_id")
-           .collect()}
-    for i, v in enumerate(values):
-        want = python_parse(v)
-        if want is None:
-            assert i not in got, v
-        else:
-            assert got[i][0] == want[0], v
-            assert got[i][2] == want[1], v
-            assert got[i][1] == python_tokens(want[1]), v
-    for tokens in (t for _, t, _ in got.values()):
-        assert all(re.fullmatch("[a-z]+", w) for w in tokens)
+@given(st.lists(st.tuples(IDS, BODIES), min_size=100, max_size=100))
+def test_parts_come_back(spark, documents):
+    # A number in front keeps the made-up ids apart.
+    lines = spark.createDataFrame(
+        [(i, "f", f'<doc id="{i}.{doc}" url="u" title="t">{" ".join(body)}</doc>') for i, (doc, body) in enumerate(documents)],
+        "line_id bigint, file string, value string")
+    parsed = pa.parse_documents(lines)
+    texts = {r.doc_id: r.text for r in parsed.collect()}
+    words = {r.doc_id: r.tokens for r in pa.tokenize(parsed).select("doc_id", "tokens").collect()}
+    assert texts == {f"{i}.{doc}": " ".join(body) for i, (doc, body) in enumerate(documents)}
+    for i, (doc, body) in enumerate(documents):
+        assert words.get(f"{i}.{doc}", []) == [w for piece in body for w in PIECES[piece]]

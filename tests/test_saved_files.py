@@ -5,6 +5,7 @@ from __future__ import annotations
 from caselens.session import run_folder
 from caselens.sources import reports as rp
 from caselens.sources import sinks as sk
+from caselens.sources.corpus import WEIGHTS_SCHEMA
 
 # A made-up three-weight report in the saved text layout.
 TINY_REPORT = [
@@ -73,3 +74,17 @@ def test_csv_report_keeps_empty_and_spaced_words(spark):
     text = spark.read.text(folder).collect()
     assert text[0].value == "word,pos"
     assert [r.value.split(",")[0] for r in text[1:3]] == ['""', " and"]
+
+
+def test_reports_keep_any_text(spark):
+    # Made-up words: the null marker itself, line breaks, quotes and backslashes.
+    words = ["\\N", "a\nb", "c\r\nd", "\\n", "\\\\", 'q"u\\"o', "", " x ", "a,b"]
+    rows = spark.createDataFrame([(w, i) for i, w in enumerate(words)] + [(None, -1)], "word string, pos int")
+    back = sk.report_export(rows, run_folder(spark, "any-text"), ["word"])
+    assert {(r.word, r.pos) for r in back.collect()} == {(r.word, r.pos) for r in rows.collect()}
+
+
+def test_model_export_keeps_negative_zero(spark):
+    rows = spark.createDataFrame([("m", 0, "a", -0.0), ("m", 1, "b", 0.0)], WEIGHTS_SCHEMA)
+    back = sk.model_export(rows, run_folder(spark, "zeros"))
+    assert [str(r.weight) for r in back.orderBy("pos").collect()] == ["-0.0", "0.0"]

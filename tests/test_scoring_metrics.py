@@ -81,3 +81,8 @@ def test_sweep_is_monotone(spark, weights):
     positives = [r.tp + r.fp for r in rows]
     assert positives == sorted(positives, reverse=True)
     assert all(r.tp + r.fp + r.fn + r.tn == 6 for r in rows)
+
+
+def test_percentages_round_half_up(spark):
+    counts = spark.createDataFrame([(23, 274, 0, 5), (0, 0, 3, 1), (1, 2, 0, 0)], "tp bigint, fp bigint, fn bigint, tn bigint")
+    assert [r.f1_percent for r in me.with_quality(counts).collect()] == [14.38, None, 50.0]

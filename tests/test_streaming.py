@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
 
 import compare
 import pytest
@@ -127,3 +128,14 @@ def test_real_feed_with_a_restart_midway(spark, sf001, name):
     got = runners[name](_stream_input(folder))
     con = compare.duckdb_connection(sf001)
     assert compare.diff(compare.spark_rows(got), compare.duck_rows(con, REFERENCE_SQL[name])) is None
+
+
+def test_old_files_are_read(spark):
+    folder, out = run_folder(spark, "feed-old").replace("file:", ""), run_folder(spark, "old-test")
+    spark.createDataFrame(FILES[0], FEED_SCHEMA).coalesce(1).write.parquet(f"{folder}/part0")
+    fd.dedup_feed(spark, _stream_input(folder), out)
+    spark.createDataFrame(FILES[1], FEED_SCHEMA).coalesce(1).write.parquet(f"{folder}/part1")
+    eight_days_ago = time.time() - 8 * 86_400
+    for name in os.listdir(f"{folder}/part1"):
+        os.utime(f"{folder}/part1/{name}", (eight_days_ago, eight_days_ago))
+    assert {r.msg_id for r in fd.dedup_feed(spark, _stream_input(folder), out).collect()} == {1, 2, 3, 4, 5}
