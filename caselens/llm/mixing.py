@@ -84,7 +84,7 @@ def mixing_plan(sizes: DataFrame, weights: DataFrame, max_epochs: float = MAX_EP
     bins = bins.withColumn("before", F.coalesce(F.sum("size").over(order), F.lit(0)))
     # The bin in which the extra copies reach the quota.
     last = (bins.alias("s").join(plan.alias("p"), same)
-            .where((F.col("before") <= F.col("quota")) & (F.col("quota") < F.col("before") + F.col("s.size")))
+            .where((F.col("quota") >= 0.5) & (F.col("before") <= F.col("quota")) & (F.col("quota") < F.col("before") + F.col("s.size")))
             .select("s.source", "bin", "before", "quota"))
     rows = (sizes.alias("s").join(last.alias("p"), same & (bin_of == F.col("bin")))
             .groupBy("s.source", "key", "before", "quota", "bin").agg(F.sum("size").alias("size")))
