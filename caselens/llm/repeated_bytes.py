@@ -1,16 +1,17 @@
 """Removing byte strings that recur anywhere in the corpus, by a multi-document Burrows-Wheeler transform.
 
 Strings of ``LENGTH`` bytes that could recur are cut out as pieces around their anchors (see
-``repeats``), so that equal strings meet in pieces of equal anchors. Each task gets all pieces
-of its anchors and builds the transform of their suffixes column by column: round j inserts
-the suffix of length j of every piece, one symbol each, at the place that follows from the
-place of the suffix before it, and brings the common prefixes of the neighbours up to date.
-In the finished order, a suffix that shares ``LENGTH`` bytes with a neighbour recurs. The
-places found are stored by piece, and all texts are read once more to cut them out.
+``repeats``). Equal strings have equal anchors at equal places, so the pieces of an anchor,
+laid below each other with their anchors in one column, show equal strings in equal columns.
+Each task builds the positional transform of its pieces column by column, from the right:
+every round inserts one symbol of each piece, which sorts the pieces by what follows from
+that column on, and brings the common prefixes of neighbours up to date. Where a piece shares
+``LENGTH`` bytes with a neighbour, the string that starts there recurs. The places found are
+stored by piece, and all texts are read once more to cut them out.
 
 Equal pieces are counted and built in once, and an anchor whose pieces are all equal needs no
-comparison. A task works on chunks of whole anchors of some ``CHUNK_BYTES``, so its memory
-doesn't depend on the size of the corpus.
+comparison. A task works on chunks of whole anchors of some ``CHUNK_PIECES`` pieces, so its
+memory doesn't depend on the size of the corpus.
 
 Defined results for odd rows: a null text has no bytes; texts shorter than ``LENGTH`` are
 kept whole; repeated rows are repeats of each other. Cuts may fall inside a character, so
@@ -35,7 +36,7 @@ from caselens.llm.token_files import slices
 from caselens.session import run_folder
 
 LENGTH, GRAM = 200, 32
-CHUNK_BYTES, SLICE = 1 << 20, 2 << 20
+CHUNK_PIECES, SLICE = 10_000, 2 << 20
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -44,98 +45,76 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(raw.to_pylist()), np.uint8), np.cumsum(pc.binary_length(raw).to_numpy().astype(np.int64))
 
 
-def pieces(data: np.ndarray, runs: Runs, anchors: HashSet, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """First and last place of the runs that share a recurring anchor, that anchor's hash, and the piece's own."""
+def pieces(data: np.ndarray, runs: Runs, anchors: HashSet, length: int) -> tuple[np.ndarray, ...]:
+    """First and last place of the runs that share a recurring anchor, the anchor's place and hash, and the piece's hash."""
     anchor, first = np.unique(runs.anchor, return_index=True)
     last = np.append(first[1:], len(runs.place)) - 1
     known = anchors.has(runs.grams[anchor])
-    anchor, begin, end = runs.grams[anchor[known]], runs.place[first[known]], runs.place[last[known]]
+    anchor, begin, end = anchor[known], runs.place[first[known]], runs.place[last[known]]
     if not len(begin):
-        return begin, end, anchor, anchor
+        return begin, end, anchor, runs.grams[:0], runs.grams[:0]
     # A piece is shorter than two runs, so its first and last run hold all of it.
     whole = run_hashes(data, length)
-    return begin, end, anchor, mixed(mixed(whole[begin], whole[end]), (end - begin).astype(np.uint64))
-
-
-def recurring_suffixes(texts: list[bytes], length: int) -> list[np.ndarray]:
-    """For each text the places of its ``length``-byte strings that also start elsewhere in ``texts``."""
-    sizes = np.array([len(t) for t in texts])
-    starts = np.cumsum(sizes) - sizes
-    data = np.frombuffer(b"".join(texts), np.uint8) + np.uint8(1)  # 0 ends a text; UTF-8 has no byte 255
-    m = len(texts)
-    symbol = data[starts + sizes - 1]      # the transform: what stands before each suffix, in order
-    common = np.zeros(m, np.uint8)         # common prefix with the suffix before, at most ``length``
-    owner = np.arange(m, dtype=np.int32)   # the text of each suffix, and how long the suffix is
-    extent = np.zeros(m, np.int16)
-    at = np.arange(m)                      # place of each text's latest suffix
-    for j in range(1, int(sizes.max(initial=0)) + 1):
-        by_symbol = np.argsort(symbol, kind="stable")
-        rank = np.empty(len(symbol), np.int32)
-        rank[by_symbol] = np.arange(len(symbol), dtype=np.int32)
-        live = np.flatnonzero(sizes >= j)
-        live = live[np.argsort(at[live])]  # keeps the gaps between the ranges below short
-        old, place = at[live], rank[at[live]].astype(np.int64)
-        ended = int((symbol == 0).sum())
-        # Neighbours with the same first symbol continue two earlier suffixes: one more than
-        # the least common prefix between those.
-        def shared(lower: np.ndarray, upper: np.ndarray) -> np.ndarray:
-            same = (lower >= 0) & (upper < len(symbol))
-            a, b = by_symbol[np.maximum(lower, 0)], by_symbol[np.minimum(upper, len(symbol) - 1)]
-            same &= symbol[a] == symbol[b]
-            result = np.zeros(len(a), np.uint8)
-            if same.any():
-                ranges = np.stack([a[same] + 1, b[same] + 1], 1).ravel()
-                least = np.minimum.reduceat(np.append(common, 255), ranges)[::2]
-                result[same] = np.minimum(least.astype(np.int64) + 1, length)
-            return result
-
-        before, after = shared(place - 1, place), shared(place, place + 1)
-        new = m + place - ended
-        order = np.argsort(new)
-        live, new, before, after = live[order], new[order], before[order], after[order]
-        kept = np.ones(len(symbol) + len(new), bool)
-        kept[new] = False
-
-        def insert(column: np.ndarray, values: np.ndarray) -> np.ndarray:
-            grown = np.empty(len(kept), column.dtype)
-            grown[kept], grown[new] = column, values
-            return grown
-
-        following = np.where(sizes[live] > j, data[starts[live] + np.maximum(sizes[live] - j - 1, 0)], 0)
-        symbol, owner = insert(symbol, following), insert(owner, live)
-        extent, common = insert(extent, np.full(len(new), j)), insert(common, before)
-        inside = new + 1 < len(common)
-        common[new[inside] + 1] = after[inside]
-        # Texts that stand still move with what was put before them.
-        at = np.flatnonzero(kept)[at] if len(live) < m else at
-        at[live] = new
-    full = common >= length
-    recurs = full | np.append(full[1:], False)
-    owner, place = owner[recurs], (sizes[owner] - extent)[recurs]
+    return begin, end, anchor, runs.grams[anchor], mixed(mixed(whole[begin], whole[end]), (end - begin).astype(np.uint64))
+
+
+def recurring_places(texts: list[bytes], group: np.ndarray, anchor: np.ndarray, length: int) -> list[np.ndarray]:
+    """For each text the places of its ``length``-byte strings that another text of its group has in the same column.
+
+    ``group`` is ascending; ``anchor`` is the place in each text that stands in the common column.
+    """
+    m, sizes = len(texts), np.array([len(t) for t in texts])
+    left, right = int(anchor.max()), int((sizes - anchor).max())
+    columns = np.zeros((left + right, m), np.uint8)  # 0: no text here; UTF-8 has no byte 255
+    for i, text in enumerate(texts):
+        begin = left - anchor[i]
+        columns[begin:begin + len(text), i] = np.frombuffer(text, np.uint8) + np.uint8(1)
+    order = np.arange(m)            # the texts by group and by what follows from the column on
+    common = np.zeros(m, np.int32)  # how much of that each shares with the text before it
+    owner, place = [], []
+    for column in range(len(columns) - 1, -1, -1):
+        symbol = columns[column, order]
+        key = group[order] * 256 + symbol
+        moved = np.argsort(key, kind="stable")
+        key, before = key[moved], moved[:-1]
+        same = np.flatnonzero((key[1:] == key[:-1]) & (symbol[moved[1:]] > 0))
+        # What neighbours share now: this symbol, and the least that any two between them shared.
+        ranges = np.stack([before[same] + 1, moved[same + 1] + 1], 1).ravel()
+        least = np.minimum.reduceat(np.append(common, 0), ranges)[::2] if len(same) else common[:0]
+        order, common = order[moved], np.zeros(m, np.int32)
+        common[same + 1] = least + 1
+        full = common >= length
+        found = order[full | np.append(full[1:], False)]
+        owner.append(found)
+        place.append(column - left + anchor[found])
+    owner, place = np.concatenate(owner), np.concatenate(place)
     by = np.lexsort((place, owner))
     return np.split(place[by], np.searchsorted(owner[by], np.arange(1, m)))
 
 
 def find_repeats(found: DataFrame, folder: str, length: int) -> int:
-    """Store, by piece hash, which places recur in the pieces ``found`` (anchor, piece, text); returns the shards."""
+    """Store, by piece hash, which places recur in the pieces ``found`` (anchor, piece, place, text); returns the shards."""
     shards = int(found.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spans: list[tuple[int, int, int]] = []
-        chunk: list[tuple[int, bytes]] = []  # pieces to compare
-        group: dict[int, list] = {}          # the anchor's pieces: text and number
-        anchor = None
+        chunk: list[tuple[int, int, int, bytes]] = []  # group, piece, anchor's place and text of what to compare
+        group: dict[int, list] = {}                    # the anchor's pieces: place, text and number
+        anchor, groups = None, 0
 
         def end_group() -> None:
-            for piece, (text, n) in group.items():
+            nonlocal groups
+            groups += 1
+            for piece, (place, text, n) in group.items():
                 if n > 1:  # all of it recurs
                     spans.append((piece, 0, len(text)))
                 if len(group) > 1:
-                    chunk.append((piece, text))
+                    chunk.append((groups, piece, place, text))
             group.clear()
 
         def finish() -> pa.RecordBatch:
-            for (piece, _), places in zip(chunk, recurring_suffixes([t for _, t in chunk], length) if chunk else []):
+            number, ids, at, texts = zip(*chunk) if chunk else ((), (), (), ())
+            for piece, places in zip(ids, recurring_places(list(texts), np.array(number), np.array(at), length) if chunk else ()):
                 if len(places):
                     gaps = np.flatnonzero(np.diff(places) > 1)
                     for first, last in zip(places[np.append(0, gaps + 1)], places[np.append(gaps, len(places) - 1)]):
@@ -147,13 +126,13 @@ def find_repeats(found: DataFrame, folder: str, length: int) -> int:
                                                pa.array(columns[2], pa.int32())], ["piece", "begin", "stop"])
 
         for batch in batches:
-            for now, piece, text in zip(*(batch.column(i).to_pylist() for i in range(3))):
+            for now, piece, place, text in zip(*(batch.column(i).to_pylist() for i in range(4))):
                 if now != anchor:
                     end_group()
-                    if len(chunk) * length >= CHUNK_BYTES:
+                    if len(chunk) >= CHUNK_PIECES:
                         yield finish()
                     anchor = now
-                group.setdefault(piece, [text, 0])[1] += 1
+                group.setdefault(piece, [place, text, 0])[2] += 1
         end_group()
         yield finish()
 
@@ -190,19 +169,20 @@ def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH, folder: str | N
         for batch in batches:
             for start, n in slices(batch.column(0), SLICE):
                 data, ends = text_bytes(batch.column(0).slice(start, n))
-                begin, end, anchor, piece = pieces(data, anchored_runs(data, ends, length, GRAM), anchors, length)
+                begin, end, place, anchor, piece = pieces(data, anchored_runs(data, ends, length, GRAM), anchors, length)
                 texts = [data[a:b + length].tobytes() for a, b in zip(begin.tolist(), end.tolist())]
                 yield pa.RecordBatch.from_arrays([pa.array(anchor.view(np.int64)), pa.array(piece.view(np.int64)),
-                                                  pa.array(texts, pa.binary())], ["anchor", "piece", "text"])
+                                                  pa.array((place - begin).astype(np.int32)), pa.array(texts, pa.binary())],
+                                                 ["anchor", "piece", "place", "text"])
 
-    shards = find_repeats(docs.select("text").mapInArrow(cut_out, "anchor bigint, piece bigint, text binary"), folder, length)
+    shards = find_repeats(docs.select("text").mapInArrow(cut_out, "anchor bigint, piece bigint, place int, text binary"), folder, length)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         maps: dict[int, list[np.ndarray]] = {}
         for batch in batches:
             for first, n in slices(batch.column(1), SLICE):
                 data, ends = text_bytes(batch.column(1).slice(first, n))
-                begin, _, _, piece = pieces(data, anchored_runs(data, ends, length, GRAM), anchors, length)
+                begin, *_, piece = pieces(data, anchored_runs(data, ends, length, GRAM), anchors, length)
                 piece = piece.view(np.int64)
                 change = np.zeros(len(data) + 1, np.int32)
                 for s in np.unique(piece % shards):

@@ -6,10 +6,11 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from caselens.llm.decontamination import find_contamination, remove_contaminated
-from caselens.llm.repeated_bytes import recurring_suffixes, remove_repeated_bytes
+from caselens.llm.repeated_bytes import recurring_places, remove_repeated_bytes
 from caselens.llm.repeated_phrases import remove_repeated_phrases
 
 
@@ -49,12 +50,17 @@ def test_bytes(docs, texts):
 
 def test_transform_finds_every_repeat():
     rng = random.Random(1)
-    for _ in range(200):
-        length = rng.choice([2, 3, 5, 8])
-        rows = [bytes(rng.choices(b"abc"[:rng.randint(1, 3)], k=rng.randint(1, 30))) for _ in range(rng.randint(1, 8))]
-        seen = Counter(r[i:i + length] for r in rows for i in range(len(r) - length + 1))
-        expected = [[i for i in range(len(r) - length + 1) if seen[r[i:i + length]] > 1] for r in rows]
-        assert [x.tolist() for x in recurring_suffixes(rows, length)] == expected
+    for _ in range(300):
+        length, m = rng.choice([1, 2, 3, 5]), rng.randint(1, 9)
+        rows = [bytes(rng.choices(b"abc"[:rng.randint(1, 3)], k=rng.randint(1, 20))) for _ in range(m)]
+        group, anchor = sorted(rng.choices(range(3), k=m)), [rng.randrange(len(r)) for r in rows]
+
+        def strings(i):
+            return [(group[i], p - anchor[i], rows[i][p:p + length]) for p in range(len(rows[i]) - length + 1)]
+
+        seen = Counter(x for i in range(m) for x in strings(i))
+        expected = [[p for p, x in enumerate(strings(i)) if seen[x] > 1] for i in range(m)]
+        assert [x.tolist() for x in recurring_places(rows, np.array(group), np.array(anchor), length)] == expected
 
 
 @pytest.mark.parametrize("remove", [remove_repeated_phrases, remove_repeated_bytes])
