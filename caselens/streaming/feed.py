@@ -6,20 +6,15 @@ received_at. Every job reads the feed with ``readStream`` and runs with a
 checkpoint location, so a restart resumes from the last committed micro-batch
 and neither loses nor repeats a message.
 
-Two patterns are used:
-
-* ``FeedProcessor`` keeps each message's first delivery exactly: within a
-  micro-batch it takes the earliest received_at per msg_id (a two-phase
-  aggregate), then anti-joins the ids kept by earlier batches. Kept rows and
-  every derived output are written to ``<output>/<name>/batch_id=N`` with dynamic
-  partition overwrite, so a replayed batch replaces its own files. The anti-join
-  reads only the msg_id column of earlier batches, restricted to the batch's id
-  range, which Parquet statistics turn into skipped row groups.
-* ``hourly_counts`` chains a second stream onto the kept table: a native
-  stateful window aggregation whose watermark on sent_at bounds both its
-  (replay-safe) de-duplication state and its window state by the allowed
-  lateness; updated windows are appended per batch and the latest value of
-  each window is its count.
+Redeliveries are dropped by Spark's own de-duplication state, held in RocksDB, as it grows
+with the number of messages; no batch reads the output of earlier ones. Where any delivery of
+a message will do, ``dropDuplicates`` passes its first one on. Where the earliest
+``received_at`` counts, a running minimum per message is written whenever it changes, and the
+latest value is read. Derived outputs are written to ``<output>/<name>/batch_id=N`` with
+dynamic partition overwrite, so a replayed batch replaces its own files.
+
+Hourly counts are one watermarked window aggregation, whose state, like that of its
+de-duplication, is bounded by the allowed lateness.
 """
 
 from __future__ import annotations
@@ -41,6 +36,8 @@ from caselens.sources.storage import is_file, path_exists
 ANY_AGE = "36500d"
 LATE_AFTER_SECONDS = 3600
 HOURLY_LATENESS = "3 days"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def read_feed(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -58,11 +55,9 @@ def read_feed(spark: SparkSession, path: str, max_files_per_trigger: int | None
     return reader.parquet(path)
 
 
-def first_deliveries(batch: DataFrame) -> DataFrame:
-    """The earliest delivery of every msg_id in a batch, all four columns unchanged."""
-    earliest = batch.groupBy("msg_id").agg(
-        F.min_by(F.struct("sent_at", "received_at", "value"), F.col("received_at")).alias("r"))
-    return earliest.select("msg_id", "r.sent_at", "r.received_at", "r.value")
+def distinct_messages(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The feed with one delivery of every message."""
+    return read_feed(spark, path, max_files_per_trigger).dropDuplicates(["msg_id"])
 
 
 def parsed_messages(kept: DataFrame) -> DataFrame:
@@ -109,70 +104,62 @@ Output = Callable[[DataFrame], DataFrame]
 
 
 class FeedProcessor:
-    """Exactly-once processing of first deliveries, with derived per-batch outputs."""
+    """Writes outputs derived from each micro-batch of a stream, exactly once."""
 
-    KEPT = "kept"
-
-    def __init__(self, spark: SparkSession, output: str, outputs: dict[str, Output] | None = None):
+    def __init__(self, spark: SparkSession, output: str, outputs: dict[str, Output]):
         self.spark = spark
         self.output = output.rstrip("/")
-        self.outputs = outputs or {}
-
-    def _write(self, df: DataFrame, name: str, batch_id: int) -> None:
-        (df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(f"{self.output}/{name}"))
-
-    def _earlier_ids(self, batch_id: int, lo, hi) -> DataFrame | None:
-        path = f"{self.output}/{self.KEPT}"
-        if not path_exists(self.spark, path):
-            return None
-        kept = self.spark.read.schema(
-            "msg_id bigint, sent_at timestamp, received_at timestamp, value string, batch_id bigint"
-        ).parquet(path)
-        return (kept.where((F.col("batch_id") < batch_id) & F.col("msg_id").between(lo, hi))
-                .select("msg_id"))
+        self.outputs = outputs
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        first = first_deliveries(batch).persist()
+        held = batch.persist() if len(self.outputs) > 1 else batch
         try:
-            bounds = first.agg(F.min("msg_id"), F.max("msg_id")).first()
-            if bounds[0] is None:
-                return
-            earlier = self._earlier_ids(batch_id, bounds[0], bounds[1])
-            kept = first if earlier is None else first.join(earlier, "msg_id", "left_anti")
-            # Sorted by msg_id so each file's statistics cover a narrow id range,
-            # which is what lets later batches skip it.
-            self._write(kept.sortWithinPartitions("msg_id"), self.KEPT, batch_id)
-            kept_back = self.spark.read.schema(
-                "msg_id bigint, sent_at timestamp, received_at timestamp, value string, batch_id bigint"
-            ).parquet(f"{self.output}/{self.KEPT}").where(F.col("batch_id") == batch_id).drop("batch_id")
-            for name, fn in self.outputs.items():
-                self._write(fn(kept_back), name, batch_id)
+            for name, derive in self.outputs.items():
+                (derive(held).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+                 .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                 .partitionBy("batch_id").parquet(f"{self.output}/{name}"))
         finally:
-            first.unpersist()
+            if len(self.outputs) > 1:
+                held.unpersist()
 
-    def run(self, stream: DataFrame) -> None:
+    def run(self, stream: DataFrame, mode: str = "append") -> None:
         """Consume everything available, then stop; progress lives in ``<output>/_checkpoint``."""
-        query = (stream.writeStream
-                 .foreachBatch(self.process)
-                 .option("checkpointLocation", f"{self.output}/_checkpoint")
-                 .trigger(availableNow=True)
-                 .start())
-        query.awaitTermination()
+        before = self.spark.conf.get(STATE_STORE, None)
+        self.spark.conf.set(STATE_STORE, ROCKS_DB)
+        try:
+            query = (stream.writeStream.outputMode(mode)
+                     .foreachBatch(self.process)
+                     .option("checkpointLocation", f"{self.output}/_checkpoint")
+                     .trigger(availableNow=True)
+                     .start())
+            query.awaitTermination()
+        finally:
+            if before is None:
+                self.spark.conf.unset(STATE_STORE)
+            else:
+                self.spark.conf.set(STATE_STORE, before)
 
     def read(self, name: str, schema: str) -> DataFrame:
         """All batches of one output (without the batch_id column)."""
-        path = f"{self.output}/{name}"
+        return self.read_batches(name, schema).drop("batch_id")
+
+    def read_batches(self, name: str, schema: str) -> DataFrame:
+        path, schema = f"{self.output}/{name}", f"{schema}, batch_id bigint"
         if not path_exists(self.spark, path):
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(f"{schema}, batch_id bigint").parquet(path).drop("batch_id")
+        return self.spark.read.schema(schema).parquet(path)
+
+    def read_latest(self, name: str, schema: str, key: str) -> DataFrame:
+        """The row that the latest batch wrote for each value of ``key``."""
+        rows = self.read_batches(name, schema)
+        others = [c for c in rows.columns if c not in (key, "batch_id")]
+        return (rows.groupBy(key).agg(F.max_by(F.struct(*others), "batch_id").alias("latest"))
+                .select(key, *(F.col(f"latest.{c}").alias(c) for c in others)))
 
 
 KEPT_SCHEMA = "msg_id bigint, sent_at timestamp, received_at timestamp, value string"
 PARSED_SCHEMA = "msg_id bigint, sent_at timestamp, doc_id string, text string"
 SCORED_SCHEMA = "msg_id bigint, doc_id string, label int, probability double, prediction int"
-LATE_SCHEMA = "msg_id bigint, sent_at timestamp, received_at timestamp, delay_seconds bigint"
 WORD_COUNT_SCHEMA = "word string, n bigint"
 COUNTS_SCHEMA = "tp bigint, fp bigint, fn bigint, tn bigint"
 
@@ -180,25 +167,25 @@ COUNTS_SCHEMA = "tp bigint, fp bigint, fn bigint, tn bigint"
 def dedup_feed(spark: SparkSession, feed_path: str, output: str,
                max_files_per_trigger: int | None = None) -> DataFrame:
     """First delivery of every message: (msg_id, sent_at, received_at, value)."""
-    proc = FeedProcessor(spark, output)
-    proc.run(read_feed(spark, feed_path, max_files_per_trigger))
-    return proc.read(FeedProcessor.KEPT, KEPT_SCHEMA)
+    proc = FeedProcessor(spark, output, {"kept": lambda batch: batch.select("msg_id", "first.*")})
+    first = (read_feed(spark, feed_path, max_files_per_trigger).groupBy("msg_id")
+             .agg(F.min_by(F.struct("sent_at", "received_at", "value"), "received_at").alias("first")))
+    proc.run(first, "update")
+    return proc.read_latest("kept", KEPT_SCHEMA, "msg_id")
 
 
 def parse_feed(spark: SparkSession, feed_path: str, output: str,
                max_files_per_trigger: int | None = None) -> DataFrame:
     """Parsed first deliveries (msg_id, sent_at, doc_id, text); malformed ones go to ``quarantine``."""
     proc = FeedProcessor(spark, output, {"parsed": parsed_messages, "quarantine": quarantined_messages})
-    proc.run(read_feed(spark, feed_path, max_files_per_trigger))
+    proc.run(distinct_messages(spark, feed_path, max_files_per_trigger))
     return proc.read("parsed", PARSED_SCHEMA)
 
 
 def late_lines(spark: SparkSession, feed_path: str, output: str,
                max_files_per_trigger: int | None = None) -> DataFrame:
     """First deliveries received more than an hour after sending, with their delay."""
-    proc = FeedProcessor(spark, output, {"late": late_messages})
-    proc.run(read_feed(spark, feed_path, max_files_per_trigger))
-    return proc.read("late", LATE_SCHEMA)
+    return late_messages(dedup_feed(spark, feed_path, output, max_files_per_trigger))
 
 
 def _word_count_processor(spark: SparkSession, output: str) -> FeedProcessor:
@@ -209,7 +196,7 @@ def word_counts(spark: SparkSession, feed_path: str, output: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Running word counts: per-batch partial counts, summed on read. (word, n)."""
     proc = _word_count_processor(spark, output)
-    proc.run(read_feed(spark, feed_path, max_files_per_trigger))
+    proc.run(distinct_messages(spark, feed_path, max_files_per_trigger))
     return (proc.read("word_counts", WORD_COUNT_SCHEMA)
             .groupBy("word").agg(F.sum("n").cast("bigint").alias("n")))
 
@@ -220,26 +207,14 @@ def vocabulary(spark: SparkSession, feed_path: str, output: str, k: int = vo.DIC
     return vo.vocabulary(word_counts(spark, feed_path, output, max_files_per_trigger), k)
 
 
-def _scoring_processor(spark: SparkSession, output: str, model: DataFrame, rows: int,
-                       extra: dict[str, Output] | None = None) -> FeedProcessor:
-
-    def scored(kept: DataFrame) -> DataFrame:
-        return score_messages(kept, model, rows)
-
-    outputs = {"scored": scored}
-    for name, fn in (extra or {}).items():
-        outputs[name] = (lambda f: (lambda kept: f(scored(kept))))(fn)
-    return FeedProcessor(spark, output, outputs)
-
-
 def _run_with_model(spark: SparkSession, feed_path: str, weights: DataFrame, output: str,
-                    max_files_per_trigger: int | None,
-                    extra: dict[str, Output] | None = None) -> FeedProcessor:
+                    max_files_per_trigger: int | None, name: str, derive: Output = lambda scored: scored) -> FeedProcessor:
     # The model is read and counted once per run, then reused by every micro-batch.
     model = weights.select("model", "pos", "word", "weight").distinct().persist()
     try:
-        proc = _scoring_processor(spark, output, model, model.count(), extra)
-        proc.run(read_feed(spark, feed_path, max_files_per_trigger))
+        rows = model.count()
+        proc = FeedProcessor(spark, output, {name: lambda batch: derive(score_messages(batch, model, rows))})
+        proc.run(distinct_messages(spark, feed_path, max_files_per_trigger))
     finally:
         model.unpersist()
     return proc
@@ -248,7 +223,7 @@ def _run_with_model(spark: SparkSession, feed_path: str, weights: DataFrame, out
 def score_feed(spark: SparkSession, feed_path: str, weights: DataFrame, output: str,
                max_files_per_trigger: int | None = None) -> DataFrame:
     """Predictions for every first delivery that has a model word."""
-    proc = _run_with_model(spark, feed_path, weights, output, max_files_per_trigger)
+    proc = _run_with_model(spark, feed_path, weights, output, max_files_per_trigger, "scored")
     return proc.read("scored", SCORED_SCHEMA)
 
 
@@ -256,7 +231,7 @@ def quality_counts(spark: SparkSession, feed_path: str, weights: DataFrame, outp
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Running confusion counts: per-batch counts, summed on read. One row (tp, fp, fn, tn)."""
     proc = _run_with_model(spark, feed_path, weights, output, max_files_per_trigger,
-                           {"counts": lambda preds: me.confusion_counts(preds)})
+                           "counts", me.confusion_counts)
     return proc.read("counts", COUNTS_SCHEMA).agg(
         *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in me.COUNT_COLUMNS])
 
@@ -266,49 +241,19 @@ def hourly_counts(spark: SparkSession, feed_path: str, output: str,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Parsing messages and court cases per one-hour window of sent_at.
 
-    Two chained streams: the first keeps each message's first delivery (see
-    ``FeedProcessor``) in ``<output>/kept``; the second streams that table into a
-    windowed count. Messages whose first delivery has no sent_at are excluded.
-    The watermark on sent_at bounds the window state and the (replay-safe)
-    de-duplication state by ``lateness``; messages later than that are dropped.
+    Messages without sent_at are excluded. The watermark on sent_at bounds the state of
+    windows and of de-duplication by ``lateness``; messages later than that are dropped.
+    Each batch writes the full counts of the windows it touched.
     """
-    out = output.rstrip("/")
-    FeedProcessor(spark, out).run(read_feed(spark, feed_path, max_files_per_trigger))
-    kept_path = f"{out}/{FeedProcessor.KEPT}"
-    if not path_exists(spark, kept_path):
-        return spark.createDataFrame([], "window_start timestamp, messages bigint, court_cases bigint")
     v = F.col("value")
-    reader = spark.readStream.schema(f"{KEPT_SCHEMA}, batch_id bigint").option("maxFileAge", ANY_AGE)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    kept = reader.parquet(kept_path)
-    stream = (kept.where(F.col("sent_at").isNotNull())
-              .withWatermark("sent_at", lateness)
-              .dropDuplicatesWithinWatermark(["msg_id"])
-              .where(tx.passes_filter(v) & tx.parses(v))
-              .select("sent_at", tx.label(tx.doc_id(v)).alias("label")))
-    windows = (stream.groupBy(F.window("sent_at", "1 hour").alias("w"))
-               .agg(F.count(F.lit(1)).alias("messages"), F.sum("label").alias("court_cases"))
+    windows = (read_feed(spark, feed_path, max_files_per_trigger).where(F.col("sent_at").isNotNull())
+               .withWatermark("sent_at", lateness)
+               .dropDuplicatesWithinWatermark(["msg_id"])
+               .where(tx.passes_filter(v) & tx.parses(v))
+               .select("sent_at", tx.label(tx.doc_id(v)).alias("label"))
+               .groupBy(F.window("sent_at", "1 hour").alias("w"))
+               .agg(F.count(F.lit(1)).alias("messages"), F.sum("label").cast("bigint").alias("court_cases"))
                .select(F.col("w.start").alias("window_start"), "messages", "court_cases"))
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(f"{out}/hourly"))
-
-    query = (windows.writeStream.outputMode("update")
-             .foreachBatch(upsert)
-             .option("checkpointLocation", f"{out}/_hourly_checkpoint")
-             .trigger(availableNow=True)
-             .start())
-    query.awaitTermination()
-    if not path_exists(spark, f"{out}/hourly"):
-        return spark.createDataFrame([], "window_start timestamp, messages bigint, court_cases bigint")
-    updates = spark.read.schema(
-        "window_start timestamp, messages bigint, court_cases bigint, batch_id bigint"
-    ).parquet(f"{out}/hourly")
-    # Each batch re-emits the full running count of the windows it touched: keep the latest.
-    latest = updates.groupBy("window_start").agg(
-        F.max_by(F.struct("messages", "court_cases"), F.col("batch_id")).alias("c"))
-    return latest.select("window_start", F.col("c.messages").alias("messages"),
-                         F.col("c.court_cases").cast("bigint").alias("court_cases"))
+    proc = FeedProcessor(spark, output, {"hourly": lambda batch: batch})
+    proc.run(windows, "update")
+    return proc.read_latest("hourly", "window_start timestamp, messages bigint, court_cases bigint", "window_start")
