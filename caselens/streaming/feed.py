@@ -6,12 +6,13 @@ received_at. Every job reads the feed with ``readStream`` and runs with a
 checkpoint location, so a restart resumes from the last committed micro-batch
 and neither loses nor repeats a message.
 
-Redeliveries are dropped by Spark's own de-duplication state, held in RocksDB, as it grows
-with the number of messages; no batch reads the output of earlier ones. Where any delivery of
-a message will do, ``dropDuplicates`` passes its first one on. Where the earliest
-``received_at`` counts, a running minimum per message is written whenever it changes, and the
-latest value is read. Derived outputs are written to ``<output>/<name>/batch_id=N`` with
-dynamic partition overwrite, so a replayed batch replaces its own files.
+The first delivery of a message is the one with the earliest ``received_at``. A first stream
+keeps it as a running minimum per message in Spark's state, held in RocksDB, as it grows with
+the number of messages, and writes it whenever the message is delivered again. Derived
+outputs come from a second stream over these rows, in which ``dropDuplicates`` lets each
+message through once; no batch reads the output of earlier ones. Outputs are written to
+``<output>/<name>/batch_id=N`` with dynamic partition overwrite, so a replayed batch replaces
+its own files.
 
 Hourly counts are one watermarked window aggregation, whose state, like that of its
 de-duplication, is bounded by the allowed lateness.
@@ -55,11 +56,6 @@ def read_feed(spark: SparkSession, path: str, max_files_per_trigger: int | None
     return reader.parquet(path)
 
 
-def distinct_messages(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The feed with one delivery of every message."""
-    return read_feed(spark, path, max_files_per_trigger).dropDuplicates(["msg_id"])
-
-
 def parsed_messages(kept: DataFrame) -> DataFrame:
     """Messages that parse, each its own document: (msg_id, sent_at, doc_id, text)."""
     v = F.col("value")
@@ -122,8 +118,10 @@ class FeedProcessor:
             if len(self.outputs) > 1:
                 held.unpersist()
 
-    def run(self, stream: DataFrame, mode: str = "append") -> None:
+    def run(self, stream: DataFrame | None, mode: str = "append") -> None:
         """Consume everything available, then stop; progress lives in ``<output>/_checkpoint``."""
+        if stream is None:
+            return
         before = self.spark.conf.get(STATE_STORE, None)
         self.spark.conf.set(STATE_STORE, ROCKS_DB)
         try:
@@ -174,11 +172,29 @@ def dedup_feed(spark: SparkSession, feed_path: str, output: str,
     return proc.read_latest("kept", KEPT_SCHEMA, "msg_id")
 
 
+def first_deliveries(spark: SparkSession, feed_path: str, output: str,
+                     max_files_per_trigger: int | None = None) -> DataFrame | None:
+    """A stream of all first deliveries, each at least once; None while the feed is empty."""
+    folder = f"{output.rstrip('/')}/first"
+    dedup_feed(spark, feed_path, folder, max_files_per_trigger)
+    if not path_exists(spark, f"{folder}/kept"):
+        return None
+    return (spark.readStream.schema(f"{KEPT_SCHEMA}, batch_id bigint").option("maxFileAge", ANY_AGE)
+            .parquet(f"{folder}/kept").drop("batch_id"))
+
+
+def distinct_messages(spark: SparkSession, feed_path: str, output: str,
+                      max_files_per_trigger: int | None = None) -> DataFrame | None:
+    """A stream of all first deliveries, each once."""
+    messages = first_deliveries(spark, feed_path, output, max_files_per_trigger)
+    return None if messages is None else messages.dropDuplicates(["msg_id"])
+
+
 def parse_feed(spark: SparkSession, feed_path: str, output: str,
                max_files_per_trigger: int | None = None) -> DataFrame:
     """Parsed first deliveries (msg_id, sent_at, doc_id, text); malformed ones go to ``quarantine``."""
     proc = FeedProcessor(spark, output, {"parsed": parsed_messages, "quarantine": quarantined_messages})
-    proc.run(distinct_messages(spark, feed_path, max_files_per_trigger))
+    proc.run(distinct_messages(spark, feed_path, output, max_files_per_trigger))
     return proc.read("parsed", PARSED_SCHEMA)
 
 
@@ -196,7 +212,7 @@ def word_counts(spark: SparkSession, feed_path: str, output: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Running word counts: per-batch partial counts, summed on read. (word, n)."""
     proc = _word_count_processor(spark, output)
-    proc.run(distinct_messages(spark, feed_path, max_files_per_trigger))
+    proc.run(distinct_messages(spark, feed_path, output, max_files_per_trigger))
     return (proc.read("word_counts", WORD_COUNT_SCHEMA)
             .groupBy("word").agg(F.sum("n").cast("bigint").alias("n")))
 
@@ -214,7 +230,7 @@ def _run_with_model(spark: SparkSession, feed_path: str, weights: DataFrame, out
     try:
         rows = model.count()
         proc = FeedProcessor(spark, output, {name: lambda batch: derive(score_messages(batch, model, rows))})
-        proc.run(distinct_messages(spark, feed_path, max_files_per_trigger))
+        proc.run(distinct_messages(spark, feed_path, output, max_files_per_trigger))
     finally:
         model.unpersist()
     return proc
@@ -245,15 +261,17 @@ def hourly_counts(spark: SparkSession, feed_path: str, output: str,
     windows and of de-duplication by ``lateness``; messages later than that are dropped.
     Each batch writes the full counts of the windows it touched.
     """
-    v = F.col("value")
-    windows = (read_feed(spark, feed_path, max_files_per_trigger).where(F.col("sent_at").isNotNull())
-               .withWatermark("sent_at", lateness)
-               .dropDuplicatesWithinWatermark(["msg_id"])
-               .where(tx.passes_filter(v) & tx.parses(v))
-               .select("sent_at", tx.label(tx.doc_id(v)).alias("label"))
-               .groupBy(F.window("sent_at", "1 hour").alias("w"))
-               .agg(F.count(F.lit(1)).alias("messages"), F.sum("label").cast("bigint").alias("court_cases"))
-               .select(F.col("w.start").alias("window_start"), "messages", "court_cases"))
     proc = FeedProcessor(spark, output, {"hourly": lambda batch: batch})
-    proc.run(windows, "update")
+    messages = first_deliveries(spark, feed_path, output, max_files_per_trigger)
+    if messages is not None:
+        v = F.col("value")
+        windows = (messages.where(F.col("sent_at").isNotNull())
+                   .withWatermark("sent_at", lateness)
+                   .dropDuplicatesWithinWatermark(["msg_id"])
+                   .where(tx.passes_filter(v) & tx.parses(v))
+                   .select("sent_at", tx.label(tx.doc_id(v)).alias("label"))
+                   .groupBy(F.window("sent_at", "1 hour").alias("w"))
+                   .agg(F.count(F.lit(1)).alias("messages"), F.sum("label").cast("bigint").alias("court_cases"))
+                   .select(F.col("w.start").alias("window_start"), "messages", "court_cases"))
+        proc.run(windows, "update")
     return proc.read_latest("hourly", "window_start timestamp, messages bigint, court_cases bigint", "window_start")
