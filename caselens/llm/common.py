@@ -11,8 +11,6 @@ from caselens.session import run_folder
 
 #: A word is a run of characters other than ASCII white space.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
-#: Null safety for Python code: the same white space as a byte string.
-SPACES = b" \t\n\x0b\x0c\r"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -110,10 +110,8 @@ def parse(source: str) -> Page:
             pieces.append(" ")
         elif tag == "a":
             links = 0 if closing else 1
-        if tag in INLINE and (closing or not _is_aside(tag, _attributes(found[3]), True)) and not any(
-                tag == x[0] for x in stack[-1:]):
-            continue
-        if tag == "br":
+        inline = tag in INLINE and stack[-1][0] != tag
+        if tag == "br" or inline and (closing or not _is_aside(tag, _attributes(found[3]), True)):
             continue
         end_block()
         if closing:
