@@ -1,10 +1,13 @@
 """Main text of web pages by consensus on where each host keeps its articles.
 
 One page alone can mislead: an article may be shorter than the text around it. So every
-page first scores its containers and proposes the innermost one that holds most of its
-running text, written as a path of tags and classes with numbers generalised. The proposals
-are counted per host, and all pages are extracted again at their host's winning path. A page
-that has no container there, or no host, uses its own proposal.
+page first scores its containers and finds the innermost one that holds most of its running
+text. So that titles and intros beside it stay, it proposes the whole article or main element
+around that container or, without one, the whole part of the body, written as a path of tags
+and classes with numbers generalised. The proposals are counted per host, and all pages are
+extracted again at their host's winning path. A page that has no container there, or no host,
+uses its own proposal. Where no article or main element marks the text, running text that
+stands in the body itself belongs to it too.
 
 Menus, headers, footers, sidebars, notices, adverts, forms, reader comments, scripts and
 styles are recognised by tag, role or class and never count as text. A ``header`` inside an
@@ -40,6 +43,8 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del",
           "var", "wbr"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 CONTAINERS = {"html", "body", "main", "article", "section", "div", "td", "center", "blockquote"}
+#: Elements that say themselves that they hold main text, and those that hold the page as a whole.
+ARTICLES, WHOLE_PAGE = {"article", "main"}, {"", "html", "body"}
 #: Elements, roles and parts of class names or ids that mark what isn't main text.
 ASIDE_TAGS = {"nav", "footer", "aside", "form", "button", "select", "menu", "dialog", "head"}
 ASIDE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "form"}
@@ -47,7 +52,7 @@ ASIDE_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "sponsor", "sp
                "cookies", "consent", "gdpr", "notice", "notices", "popup", "modal", "sidebar", "menu", "nav", "navbar",
                "navigation", "breadcrumb", "breadcrumbs", "footer", "comment", "comments", "disqus", "respond", "share",
                "sharing", "social", "related", "newsletter", "subscribe"}
-#: Share of a page's running text that the proposed container holds at least.
+#: Share of a page's running text that the container on which a proposal rests holds at least.
 MOST = 0.6
 
 
@@ -99,7 +104,7 @@ def parse(source: str) -> Page:
             piece = source[at:found.start() if found else None]
             if piece:
                 pieces.append(piece)
-                outside += 0 if links else len(piece)
+                outside += 0 if links else len(piece.strip())
         if not found:
             break
         at = found.end()
@@ -130,17 +135,28 @@ def parse(source: str) -> Page:
         attributes = _attributes(found[3])
         aside = aside or _is_aside(tag, attributes, in_article)
         if tag in CONTAINERS and not aside:
-            name = re.sub(r"\d+", "#", (attributes.get("class") or attributes.get("id") or "").split(" ")[0])
+            name = re.sub(r"[\d/]+", "#", (attributes.get("class") or attributes.get("id") or "").split(" ")[0])
             page.containers.append((container, f"{page.containers[container][1]}/{tag}{'.' + name if name else ''}"))
             container = len(page.containers) - 1
         if aside or tag in CONTAINERS or tag == "header":
-            stack.append((tag, container, aside, in_article or tag in ("article", "main")))
+            stack.append((tag, container, aside, in_article or tag in ARTICLES))
     end_block()
     return page
 
 
+def _tags(path: str) -> list[str]:
+    return [step.split(".")[0] for step in path.split("/")]
+
+
+def widened(path: str) -> str:
+    """Path of the outermost article or main element on ``path``; without one, of the outermost container in the body."""
+    tags = _tags(path)
+    ends = [i for i, tag in enumerate(tags) if tag in ARTICLES] or [i for i, tag in enumerate(tags) if tag not in WHOLE_PAGE]
+    return "/".join(path.split("/")[:ends[0] + 1]) if ends else path
+
+
 def proposal(page: Page) -> str | None:
-    """Path of the innermost container that holds most of the running text; None without text."""
+    """Path of the article around the innermost container that holds most of the running text; None without text."""
     held = [0] * len(page.containers)
     for container, _, outside in page.blocks:
         path = page.containers[container][1]
@@ -149,15 +165,24 @@ def proposal(page: Page) -> str | None:
         held[page.containers[i][0]] += held[i]
     if not held[0]:
         return None
-    return page.containers[max(i for i in range(len(held)) if held[i] >= MOST * held[0])][1]
+    return widened(page.containers[max(i for i in range(len(held)) if held[i] >= MOST * held[0])][1])
 
 
 def text_at(page: Page, path: str) -> str | None:
-    """The blocks in all containers at ``path``, joined by an empty line; None if there is no such container."""
+    """The blocks in all containers at ``path``, joined by an empty line; None if there is no such container.
+
+    Unless ``path`` leads into an article or main element, running text directly in the body is among them.
+    """
     inside: list[bool] = []
     for parent, own in page.containers:
         inside.append(own == path or parent >= 0 and inside[parent])
-    return "\n\n".join(text for c, text, _ in page.blocks if inside[c]) if any(inside) else None
+    if not any(inside):
+        return None
+    if ARTICLES.isdisjoint(_tags(path)):
+        loose = [WHOLE_PAGE.issuperset(_tags(own)) for _, own in page.containers]
+    else:
+        loose = [False] * len(inside)
+    return "\n\n".join(text for c, text, outside in page.blocks if inside[c] or loose[c] and outside)
 
 
 def host_of(url: Column) -> Column:

@@ -208,3 +208,15 @@ def test_main_text(spark):
     # The first page's teaser is longer than its story, but the other pages outvote it.
     assert [got[n] for n in range(4)] == [f"Title & {n}\n\nFirst bold line next\n\nSecond <b>" for n in range(4)]
     assert (got[10], got[11], got[12], got[13]) == ("", "Alone", "", "Unclosed")
+
+
+@pytest.mark.parametrize("page", [
+    "<body><article><header><h1>Title</h1></header><p>Intro</p><div class='entry-content'>{long}</div></article>",
+    "<body><main><h1>Title</h1><p>Intro</p><article><div>{long}</div></article></main><div>Teaser</div>",
+    "<body><div class='post'><div class='top'>Title</div><p>Intro</p><div class='text'>{long}</div></div>",
+    "<body><a href='#text'>Skip</a> <h1>Title</h1><p>Intro</p><div id='text'>{long}</div><div>Teaser</div>"])
+def test_titles_and_intros_stay(spark, page):
+    long = "A long body. " * 20
+    rows = [(n, "https://example.org/", page.format(long=long)) for n in range(2)]
+    got = main_text.extract_main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
+    assert [r.text for r in got] == [f"Title\n\nIntro\n\n{long.strip()}"] * 2
