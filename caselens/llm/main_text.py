@@ -45,13 +45,15 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 CONTAINERS = {"html", "body", "main", "article", "section", "div", "td", "center", "blockquote"}
 #: Elements that say themselves that they hold main text, and those that hold the page as a whole.
 ARTICLES, WHOLE_PAGE = {"article", "main"}, {"", "html", "body"}
-#: Elements, roles and parts of class names or ids that mark what isn't main text.
+#: Elements, roles and first or last words of class names or ids that mark what isn't main text.
 ASIDE_TAGS = {"nav", "footer", "aside", "form", "button", "select", "menu", "dialog", "head"}
 ASIDE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "form"}
 ASIDE_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "sponsor", "sponsored", "promo", "banner", "cookie",
                "cookies", "consent", "gdpr", "notice", "notices", "popup", "modal", "sidebar", "menu", "nav", "navbar",
                "navigation", "breadcrumb", "breadcrumbs", "footer", "comment", "comments", "disqus", "respond", "share",
                "sharing", "social", "related", "newsletter", "subscribe"}
+#: Words in a name that tell what an element lacks or has beside it, and first words of names that tell its subject.
+STATE_WORDS, SUBJECT_WORDS = {"has", "with", "no", "without"}, {"category", "cat", "tag", "topic", "subject"}
 #: Share of a page's running text that the container on which a proposal rests holds at least.
 MOST = 0.6
 
@@ -74,11 +76,14 @@ def _is_aside(tag: str, attributes: dict[str, str], in_article: bool) -> bool:
         return False
     if "hidden" in attributes or attributes.get("role", "").lower() in ASIDE_ROLES:
         return True
+    if tag == "article":  # its names tell its subject
+        return False
     for name in f"{attributes.get('class', '')} {attributes.get('id', '')}".split():
-        parts = {p.lower() for p in NAME_PART.findall(name)}
-        if parts & {"has", "with", "no", "without"}:
+        parts = [p.lower() for p in NAME_PART.findall(name)]
+        if not parts or parts[0] in SUBJECT_WORDS or not STATE_WORDS.isdisjoint(parts):
             continue
-        if parts & ASIDE_NAMES or not in_article and tag != "article" and "header" in parts:
+        ends = {parts[0], parts[-1]}
+        if ends & ASIDE_NAMES or not in_article and "header" in ends:
             return True
     return False
 

@@ -220,3 +220,10 @@ def test_titles_and_intros_stay(spark, page):
     rows = [(n, "https://example.org/", page.format(long=long)) for n in range(2)]
     got = main_text.extract_main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
     assert [r.text for r in got] == [f"Title\n\nIntro\n\n{long.strip()}"] * 2
+
+
+@pytest.mark.parametrize("start", ["article class='post category-cookies'", "article id='social'", "div class='post tag-social category-menu'",
+                                   "div class='our-menu-stories'"])
+def test_subjects_are_no_asides(start):
+    page = main_text.parse(f"<body><div class='site-footer'>Imprint</div><div class='cookie-notice'>Cookies</div><{start}>Story")
+    assert [text for _, text, _ in page.blocks] == ["Story"]
