@@ -37,6 +37,8 @@ ATTRIBUTE = re.compile(r"""(?<![\w-])(class|id|role|hidden)\b(?:\s*=\s*("[^"]*"|
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 #: Elements whose content isn't markup.
 RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "svg", "math", "xmp"}
+#: Those of them that can close themselves, and that end where the page's own markup goes on if they are never closed.
+DRAWN = {"svg", "math"}
 #: Elements that don't end a block of text.
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins",
           "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u",
@@ -130,9 +132,11 @@ def parse(source: str) -> Page:
                     del stack[depth:]
                     break
             continue
+        if tag in DRAWN and found[3].endswith("/>"):
+            continue
         if tag in RAW:
             end = re.compile(rf"</{tag}\b[^>]*>", re.I).search(source, at)
-            at = end.end() if end else len(source)
+            at = end.end() if end else at if tag in DRAWN else len(source)
             continue
         if tag in VOID or found[3].endswith("/>") and tag not in CONTAINERS:
             continue

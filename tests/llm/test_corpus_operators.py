@@ -227,3 +227,10 @@ def test_titles_and_intros_stay(spark, page):
 def test_subjects_are_no_asides(start):
     page = main_text.parse(f"<body><div class='site-footer'>Imprint</div><div class='cookie-notice'>Cookies</div><{start}>Story")
     assert [text for _, text, _ in page.blocks] == ["Story"]
+
+
+@pytest.mark.parametrize("icon", ["<svg class='icon'/>", "<math/>", "<svg><path d='M0 0'/>", "<svg><text>No</text></svg>"])
+def test_text_after_an_icon_stays(icon):
+    after = "" if icon.startswith("<svg><path") else "<svg></svg>"
+    page = main_text.parse(f"<body><nav>{icon}Menu</nav><article>Story{after}</article>")
+    assert [text for _, text, _ in page.blocks] == ["Story"]
