@@ -10,8 +10,11 @@ that column on, and brings the common prefixes of neighbours up to date. Where a
 stored by piece, and all texts are read once more to cut them out.
 
 Equal pieces are counted and built in once, and an anchor whose pieces are all equal needs no
-comparison. A task works on chunks of whole anchors of some ``CHUNK_PIECES`` pieces, so its
-memory doesn't depend on the size of the corpus.
+comparison. A task works on chunks of whole anchors of some ``CHUNK_PIECES`` pieces. An anchor
+with more than ``LARGE_ANCHOR`` pieces, such as that of a passage in a large part of the
+corpus, would overfill one: the strings in its pieces are dealt out singly, by their hashes,
+and those that recur are looked up in the pieces again. So no task's memory depends on how
+often a passage occurs.
 
 Defined results for odd rows: a null text has no bytes; texts shorter than ``LENGTH`` are
 kept whole; repeated rows are repeats of each other. Cuts may fall inside a character, so
@@ -36,12 +39,13 @@ from caselens.llm.token_files import slices
 from caselens.session import run_folder
 
 LENGTH, GRAM = 200, 32
-CHUNK_PIECES, SLICE = 10_000, 2 << 20
+CHUNK_PIECES, LARGE_ANCHOR, SLICE = 10_000, 10_000, 2 << 20
+SPANS = "piece bigint, begin int, stop int"
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of the texts, and the end of each text among them."""
-    raw = pc.fill_null(texts, "").cast(pa.binary())
+    raw = pc.fill_null(texts.cast(pa.binary()), b"")
     return np.frombuffer(b"".join(raw.to_pylist()), np.uint8), np.cumsum(pc.binary_length(raw).to_numpy().astype(np.int64))
 
 
@@ -92,9 +96,61 @@ def recurring_places(texts: list[bytes], group: np.ndarray, anchor: np.ndarray,
     return np.split(place[by], np.searchsorted(owner[by], np.arange(1, m)))
 
 
-def find_repeats(found: DataFrame, folder: str, length: int) -> int:
+def large_anchors(found: DataFrame, folder: str, limit: int) -> HashSet:
+    """The anchors of more than ``limit`` of the pieces ``found``."""
+    def twice(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        yield np.repeat(batch.column(0).to_numpy().view(np.uint64), 2)  # only what is given twice is stored
+
+    return recurring(found.groupBy("anchor").count().where(F.col("count") > limit).select("anchor"), twice, folder, "large-anchors")
+
+
+def of_anchors(found: DataFrame, anchors: HashSet, inside: bool) -> DataFrame:
+    """The pieces whose anchor is, or is not, among ``anchors``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(anchors.has(batch.column(0).to_numpy().view(np.uint64)) == inside))
+
+    return found.mapInArrow(run, found.schema)
+
+
+def spans_by_hash(found: DataFrame, folder: str, length: int) -> DataFrame:
+    """(piece, begin, stop): where strings recur in the pieces ``found``, however many share an anchor."""
+    def strings(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Number of the text, place in it and hash of each string."""
+        data, ends = text_bytes(texts)
+        starts = np.diff(ends, prepend=0) - length + 1  # a piece holds one string at least
+        text = np.repeat(np.arange(len(ends)), starts)
+        place = np.arange(len(text)) - np.repeat(np.cumsum(starts) - starts, starts)
+        return text, place, run_hashes(data, length)[np.append(0, ends[:-1])[text] + place]
+
+    def hashes(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        for start, n in slices(batch.column(0), SLICE):
+            yield strings(batch.column(0).slice(start, n))[2]
+
+    known = recurring(found.select("text"), hashes, folder, "strings")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, n in slices(batch.column(1), SLICE):
+                text, place, keys = strings(batch.column(1).slice(start, n))
+                again = known.has(keys)
+                text, place = text[again], place[again]
+                new = np.ones(len(text) + 1, bool)
+                new[1:-1] = (np.diff(text) > 0) | (np.diff(place) > 1)
+                first, last = np.flatnonzero(new[:-1]), np.flatnonzero(new[1:])
+                if len(first):
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column(0).slice(start, n).take(pa.array(text[first])), pa.array(place[first].astype(np.int32)),
+                         pa.array((place[last] + length).astype(np.int32))], ["piece", "begin", "stop"])
+
+    return found.select("piece", "text").dropDuplicates(["piece"]).mapInArrow(run, SPANS)
+
+
+def find_repeats(found: DataFrame, folder: str, length: int, limit: int = LARGE_ANCHOR) -> int:
     """Store, by piece hash, which places recur in the pieces ``found`` (anchor, piece, place, text); returns the shards."""
     shards = int(found.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    large = large_anchors(found, folder, limit)
+    whole = of_anchors(found, large, False) if large.size else found
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spans: list[tuple[int, int, int]] = []
@@ -136,8 +192,9 @@ def find_repeats(found: DataFrame, folder: str, length: int) -> int:
         end_group()
         yield finish()
 
-    spans = (found.repartition("anchor").sortWithinPartitions("anchor")
-             .mapInArrow(run, "piece bigint, begin int, stop int"))
+    spans = whole.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(run, SPANS)
+    if large.size:
+        spans = spans.union(spans_by_hash(of_anchors(found, large, True), folder, length))
 
     def store(table: pa.Table) -> pa.Table:
         table = table.sort_by("piece")
@@ -151,10 +208,11 @@ def find_repeats(found: DataFrame, folder: str, length: int) -> int:
     return shards
 
 
-def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH, folder: str | None = None) -> DataFrame:
+def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH, folder: str | None = None,
+                          limit: int = LARGE_ANCHOR) -> DataFrame:
     """(doc_id, kept as binary, n_bytes, n_removed, n_spans) for each row of ``docs`` (doc_id, text).
 
-    ``folder`` must be one that all executors mount.
+    ``folder`` must be one that all executors mount. No task compares more than ``limit`` pieces of one anchor.
     """
     folder = mounted_folder(docs.sparkSession, folder or run_folder(docs.sparkSession, "repeated-bytes"))
 
@@ -175,7 +233,8 @@ def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH, folder: str | N
                                                   pa.array((place - begin).astype(np.int32)), pa.array(texts, pa.binary())],
                                                  ["anchor", "piece", "place", "text"])
 
-    shards = find_repeats(docs.select("text").mapInArrow(cut_out, "anchor bigint, piece bigint, place int, text binary"), folder, length)
+    found = saved(docs.select("text").mapInArrow(cut_out, "anchor bigint, piece bigint, place int, text binary"), "byte-pieces")
+    shards = find_repeats(found, folder, length, limit)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         maps: dict[int, list[np.ndarray]] = {}

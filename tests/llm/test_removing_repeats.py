@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from caselens.llm.decontamination import find_contamination, remove_contaminated
-from caselens.llm.repeated_bytes import recurring_places, remove_repeated_bytes
+from caselens.llm.repeated_bytes import large_anchors, of_anchors, recurring_places, remove_repeated_bytes, spans_by_hash
 from caselens.llm.repeated_phrases import remove_repeated_phrases
 
 
@@ -37,10 +37,11 @@ def test_phrases(docs, texts):
     assert sum(map(sum, gone.values())) > 400
 
 
-def test_bytes(docs, texts):
+@pytest.mark.parametrize("limit", [10_000, 3, 0])
+def test_bytes(docs, texts, limit):
     raw = {i: (t or "").encode() for i, t in texts.items()}
     gone = repeated(raw, 200)
-    got = {r.doc_id: r for r in remove_repeated_bytes(docs).collect()}
+    got = {r.doc_id: r for r in remove_repeated_bytes(docs, limit=limit).collect()}
     assert got.keys() == texts.keys()
     for i, data in raw.items():
         assert bytes(got[i].kept) == bytes(x for x, g in zip(data, gone[i]) if not g)
@@ -48,6 +49,16 @@ def test_bytes(docs, texts):
         assert (got[i].n_bytes, got[i].n_removed, got[i].n_spans) == (len(data), sum(gone[i]), len(spans))
 
 
+def test_common_passage_is_spread(spark, tmp_path):
+    # 50 different pieces share an anchor: none of them may go to a task that compares whole anchors.
+    rows = [(5, i, 0, b"%c" % (65 + i) + b"x" * 200) for i in range(50)] + [(6, 50, 0, b"y" * 200)]
+    found = spark.createDataFrame(rows, "anchor bigint, piece bigint, place int, text binary")
+    large = large_anchors(found, str(tmp_path), 20)
+    assert [r.anchor for r in of_anchors(found, large, False).collect()] == [6]
+    spans = spans_by_hash(of_anchors(found, large, True), str(tmp_path), 200).collect()
+    assert sorted(map(tuple, spans)) == [(i, 1, 201) for i in range(50)]
+
+
 def test_transform_finds_every_repeat():
     rng = random.Random(1)
     for _ in range(300):
