@@ -6,8 +6,8 @@ odds alike. The features x mark which of some marked words occur: those whose sh
 toxic texts differs from that among clean texts far beyond chance. The expected severity is
 the sum of the probabilities over k.
 
-Words are counted and marked, and texts turned into features, in Spark. The fit itself uses
-at most some ``TRAIN_ROWS`` labelled texts, chosen by a hash of their ids, of which only the
+Words are counted and marked over all labelled texts, and texts turned into features, in
+Spark. The fit itself uses at most some ``TRAIN_ROWS`` labelled texts, chosen by a hash of their ids, of which only the
 marked words' numbers reach the driver. Every text is scored as a whole.
 
 Defined results for odd rows: a null or wordless text has no features and gets the severity
@@ -122,9 +122,9 @@ def fit_severity(docs: DataFrame, labels: DataFrame, train_rows: int = TRAIN_ROW
     """
     labels = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("toxic is not null")
     share = train_rows / max(1, labels.count())
-    chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share * (1 << 30))
-    examples = saved(docs.select("doc_id", "text").where("text is not null").join(chosen, "doc_id"), "toxicity-examples")
-    words = mark_words(examples)
+    labelled = saved(docs.select("doc_id", "text").where("text is not null").join(labels, "doc_id"), "toxicity-examples")
+    words = mark_words(labelled)
+    examples = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share * (1 << 30))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -141,6 +141,13 @@ def test_toxicity_on_held_out_texts(spark, no_docs):
     assert toxicity.remove_toxic(no_docs, table).count() == 0
 
 
+def test_rare_toxic_words_count(spark):
+    # An invented insult in 20 of 1,000 texts: too few of them are in a fitting sample of 100 to tell.
+    rows = [(i, "ka lo mi" + " groblin" * (i % 50 == 0), int(i % 10 == 0)) for i in range(1000)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    assert "groblin" in toxicity.fit_severity(table, table, train_rows=100).words
+
+
 def test_bigram_probabilities(docs, no_docs, texts):
     model = language_model.train(docs.where("doc_id % 3 > 0"))
     split = {i: [*"".join(c.lower() if "A" <= c <= "Z" else c for c in t or "").split(), 1] for i, t in texts.items()}
