@@ -34,6 +34,32 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
+def label_shares(labels: DataFrame, grade: str, rows: int) -> tuple[float, float]:
+    """The shares of the labels with grade 0 and of all others that make up some ``rows``, half of them each."""
+    zero, other = labels.agg(F.count_if(F.col(grade) == 0), F.count_if(F.col(grade) > 0)).first()
+    return min(1.0, rows / 2 / max(1, zero)), min(1.0, rows / 2 / max(1, other))
+
+
+def in_shares(grade: str, shares: tuple[float, float]) -> Column:
+    """True for the labels (doc_id and a grade) that belong to such shares, the same ones each time."""
+    share = F.when(F.col(grade) == 0, shares[0]).otherwise(shares[1])
+    return F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share * (1 << 30)
+
+
+def distinct_labels(labels: DataFrame, grade: str) -> DataFrame:
+    """(doc_id, grade as a whole number), without nulls and repeated rows."""
+    return labels.select("doc_id", F.col(grade).cast("int").alias(grade)).dropna().distinct()
+
+
+def labelled_sample(labels: DataFrame, grade: str, rows: int) -> DataFrame:
+    """At most some ``rows`` labels (doc_id, grade), half of them of grade 0 where there are as many.
+
+    Their number is bounded, so they are broadcast and texts are joined where they lie.
+    """
+    usable = distinct_labels(labels, grade)
+    return F.broadcast(usable.where(in_shares(grade, label_shares(usable, grade, rows))))
+
+
 def connected_components(links: DataFrame, label: str = "components") -> DataFrame:
     """The smallest node that each linked node can reach: (node, root), roots included.
 

@@ -6,9 +6,11 @@ odds alike. The features x mark which of some marked words occur: those whose sh
 toxic texts differs from that among clean texts far beyond chance. The expected severity is
 the sum of the probabilities over k.
 
-Words are counted and marked over all labelled texts, and texts turned into features, in
-Spark. The fit itself uses at most some ``TRAIN_ROWS`` labelled texts, chosen by a hash of their ids, of which only the
-marked words' numbers reach the driver. Every text is scored as a whole.
+Words are counted and marked in Spark over at most some ``MARKING_ROWS`` labelled texts, and the
+fit uses at most some ``TRAIN_ROWS`` of them, of which only the marked words' numbers reach the
+driver. Both samples take toxic and clean texts apart, half of them each where there are as many,
+so that rare toxic texts take part; the thresholds are then set back to the labels' true
+proportions. The labels chosen are broadcast, so no text is shuffled. Every text is scored as a whole.
 
 Defined results for odd rows: a null or wordless text has no features and gets the severity
 of such texts; labels without a text or with a null grade aren't used; repeated rows each
@@ -26,10 +28,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caselens.llm.common import read_table, saved
+from caselens.llm.common import distinct_labels, in_shares, label_shares, labelled_sample, read_table, saved
 
-#: Labelled texts used to fit, and words that can be marked.
-TRAIN_ROWS, MARKED_WORDS = 20_000, 4096
+#: Labelled texts used to mark words, and those used to fit.
+MARKING_ROWS, TRAIN_ROWS = 500_000, 20_000
+#: Marked words that a driver can hold; more are an error.
+WORDS_HELD = 2_000_000
 #: Least log-likelihood ratio of a marked word; chance alone exceeds it once in some ten million words.
 LEAST_RATIO = 28.0
 STEPS, RIDGE = 2000, 0.01
@@ -95,7 +99,7 @@ def best_cut(chance: np.ndarray, toxic: np.ndarray) -> float:
     return float(values[best] + values[max(0, best - 1)]) / 2
 
 
-def mark_words(examples: DataFrame, limit: int = MARKED_WORDS) -> dict[str, int]:
+def mark_words(examples: DataFrame) -> dict[str, int]:
     """Numbers for the words that most clearly tell toxic ``examples`` (text, toxic) from clean ones."""
     toxic, clean = examples.agg(F.sum("toxic"), F.sum(1 - F.col("toxic"))).first()
     if not toxic or not clean:
@@ -110,21 +114,25 @@ def mark_words(examples: DataFrame, limit: int = MARKED_WORDS) -> dict[str, int]
 
     ratio = 2 * (part("a", toxic) + part("b", clean))
     best = (counts.where((F.col("a") / toxic > F.col("b") / clean) & (ratio >= LEAST_RATIO))
-            .orderBy(ratio.desc(), "word").limit(limit).select("word").collect())
-    return {r[0]: i for i, r in enumerate(best)}
+            .select("word").limit(WORDS_HELD + 1).collect())
+    if len(best) > WORDS_HELD:
+        raise ValueError(f"more than {WORDS_HELD} words tell toxic texts from clean ones")
+    return {word: i for i, word in enumerate(sorted(r[0] for r in best))}
 
 
-def fit_severity(docs: DataFrame, labels: DataFrame, train_rows: int = TRAIN_ROWS) -> SeverityModel:
+def fit_severity(docs: DataFrame, labels: DataFrame, train_rows: int = TRAIN_ROWS,
+                 marking_rows: int = MARKING_ROWS) -> SeverityModel:
     """Fit on ``docs`` (doc_id, text) that ``labels`` (doc_id, toxic 0 or 1) covers.
 
     The labels tell only whether a text is toxic. Toxic texts with at least the median number
     of marked words make up the upper grade 2, other toxic texts grade 1.
     """
-    labels = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("toxic is not null")
-    share = train_rows / max(1, labels.count())
-    labelled = saved(docs.select("doc_id", "text").where("text is not null").join(labels, "doc_id"), "toxicity-examples")
+    labels = distinct_labels(labels, "toxic")
+    labelled = saved(docs.select("doc_id", "text").where("text is not null")
+                     .join(labelled_sample(labels, "toxic", marking_rows), "doc_id"), "toxicity-examples")
     words = mark_words(labelled)
-    examples = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share * (1 << 30))
+    shares = label_shares(labels, "toxic", train_rows)
+    examples = labelled.where(in_shares("toxic", shares))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -138,7 +146,8 @@ def fit_severity(docs: DataFrame, labels: DataFrame, train_rows: int = TRAIN_ROW
         return SeverityModel({}, np.zeros(0), np.zeros(0))
     number = np.array([len(f) for f in found])
     grades[(grades == 1) & (number > 0) & (number >= np.median(number[grades == 1]))] = 2
-    model = SeverityModel(words, *fit_ordinal(found, grades, len(words)))
+    weights, thresholds = fit_ordinal(found, grades, len(words))
+    model = SeverityModel(words, weights, thresholds + np.log(shares[1] / shares[0]))
     model.cut = best_cut(np.array([model.severity(f)[1] for f in found]), grades > 0)
     return model
 
