@@ -39,7 +39,7 @@ from caselens.llm.token_files import slices
 
 BYTE_TOKENIZER, PIECE_TOKENIZER = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: Text in one block, where a longer text is alone, and pieces encoded in one text.
-BLOCK_BYTES, JOINED_PIECES = 8 << 20, 5000
+BLOCK_BYTES, JOINED_PIECES = 3 << 20, 5000
 #: White space of any kind, in which a space isn't a single one between words.
 BESIDE_SPACE = r"[\t-\r \x{85}\pZ]"
 #: A pair of ids as one number: the second tokenizer's id, then the first's in so many bits.

@@ -8,7 +8,8 @@ subphrases have reached the threshold. Every phrase is counted for one full cycl
 starts, so that its count is exact. Scanning ends when no phrase is left to count.
 
 A scan is a Spark job over coded texts. Its tasks add up their own counts and deal them out by
-the phrases' hashes, and each shard brings its counts up to date. Phrases that have reached the
+the phrases' hashes, and each shard brings its counts up to date. With each phrase goes the number
+of a block that holds it, so that in the end only this block spells it out. Phrases that have reached the
 threshold are stored as sorted arrays that the next scan's workers map into memory. The score
 then compares a phrase's count with what its parts' counts would give by chance.
 
@@ -45,7 +46,15 @@ PARTS = 3
 SLICE_BYTES, HELD_PHRASES, SHARD_BYTES = 8 << 20, 3_000_000, 16 << 20
 #: A phrase's key is its hash, with its length in the last bits.
 LENGTH_BITS = np.uint64(7)
-STATE = "shard bigint, keys binary, n binary, start binary, reached binary, grown boolean"
+#: Columns of a shard's phrases: counts, a block that holds each, the scan from which it is counted, and the scan after
+#: which it was frequent, from 1 (0: not yet).
+COLUMNS = {"keys": np.uint64, "n": np.uint64, "home": np.uint64, "start": np.uint16, "reached": np.uint16}
+STATE = f"shard bigint, {', '.join(f'{c} binary' for c in COLUMNS)}, grown boolean"
+#: Bits for a block's number within its task.
+BLOCK_BITS = 24
+
+BLOCKS = ("block bigint, part int, words array<string>, word_langs array<int>, hashes binary, places binary, "
+          "langs array<string>, n_words array<bigint>")
 
 
 def tokens(batch: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, np.ndarray, list[str]]:
@@ -88,22 +97,26 @@ def unpacked(data: bytes, kind: type) -> np.ndarray:
 
 
 def coded_texts(docs: DataFrame, parts: int) -> DataFrame:
-    """Blocks of hashed tokens: their part of the corpus, distinct hashes and their places, and the words per language."""
+    """Blocks of hashed tokens: their part of the corpus, distinct words with their hashes, these' places, and the words per language."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part = TaskContext.get().partitionId()
+        task = TaskContext.get().partitionId()
+        number = task << BLOCK_BITS
         for batch in batches:
             for start, rows in slices(batch.column(1), SLICE_BYTES):
                 spelled, which, lang, langs = tokens(batch.slice(start, rows))
-                distinct, places = np.unique(hashed(spelled, which, lang, langs), return_inverse=True)
-                part += 1
+                distinct, first, places = np.unique(hashed(spelled, which, lang, langs), return_index=True, return_inverse=True)
+                words = spelled.take(pa.array(np.maximum(which[first], 0)))
+                number += 1
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([part % parts], pa.int32()), pa.array([packed(distinct)], pa.binary()),
+                    [pa.array([number], pa.int64()), pa.array([(task + number) % parts], pa.int32()),
+                     pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), words),
+                     pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), pa.array(lang[first].astype(np.int32))),
+                     pa.array([packed(distinct)], pa.binary()),
                      pa.array([packed(places.astype(np.uint32))], pa.binary()), pa.array([langs], pa.list_(pa.string())),
                      pa.array([np.bincount(lang[which >= 0], minlength=len(langs))], pa.list_(pa.int64()))],
-                    ["part", "hashes", "places", "langs", "n_words"])
+                    ["block", "part", "words", "word_langs", "hashes", "places", "langs", "n_words"])
 
-    return docs.select("lang", "text").mapInArrow(
-        run, "part int, hashes binary, places binary, langs array<string>, n_words array<bigint>")
+    return docs.select("lang", "text").mapInArrow(run, BLOCKS)
 
 
 def first_scans(hashes: np.ndarray, frequent: ShardFiles | None) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
@@ -127,40 +140,39 @@ def first_scans(hashes: np.ndarray, frequent: ShardFiles | None) -> Iterator[tup
 
 def scan(blocks: DataFrame, number: int, parts: int, shards: int, frequent: ShardFiles | None) -> DataFrame:
     """Counts of all phrases that scan ``number`` counts, in the form of ``STATE``."""
-    def dealt(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-        keys, starts = (np.concatenate(x) for x in zip(*held))
+    def dealt(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        keys, starts, homes = (np.concatenate(x) for x in zip(*held))
         keys, first, n = np.unique(keys, return_index=True, return_counts=True)
-        shard, starts = (keys % np.uint64(shards)).astype(np.int64), starts[first]
+        shard = (keys % np.uint64(shards)).astype(np.int64)
         order = np.argsort(shard, kind="stable")
         bounds = np.searchsorted(shard[order], np.arange(shards + 1))
-        rows = [(int(s), keys[o], n[o], starts[o]) for s in np.flatnonzero(np.diff(bounds)) for o in [order[bounds[s]:bounds[s + 1]]]]
-        return state_rows([(s, k, c, b, np.zeros(len(k)), False) for s, k, c, b in rows])
+        columns = keys, n, homes[first], starts[first], np.zeros(len(keys))
+        return state_rows([(int(s), [c[order[bounds[s]:bounds[s + 1]]] for c in columns], False) for s in np.flatnonzero(np.diff(bounds))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, np.ndarray]] = []
+        held: list[tuple[np.ndarray, ...]] = []
         for batch in batches:
-            for distinct, places in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            for block, distinct, places in zip(*(batch.column(i).to_pylist() for i in range(3))):
                 hashes = unpacked(distinct, np.uint64)[unpacked(places, np.uint32)]
                 for _, _, keys, starts in first_scans(hashes, frequent):
                     now = starts + parts > number
-                    held.append((keys[now], starts[now]))
-                    if sum(len(k) for k, _ in held) >= HELD_PHRASES:
+                    held.append((keys[now], starts[now], np.full(now.sum(), block)))
+                    if sum(len(k) for k, *_ in held) >= HELD_PHRASES:
                         yield dealt(held)
                         held.clear()
-        if any(len(k) for k, _ in held):
+        if any(len(k) for k, *_ in held):
             yield dealt(held)
 
-    return blocks.where(F.col("part") == number % parts).select("hashes", "places").mapInArrow(run, STATE)
+    return blocks.where(F.col("part") == number % parts).select("block", "hashes", "places").mapInArrow(run, STATE)
 
 
-def state_rows(rows: list[tuple]) -> pa.RecordBatch:
-    """Rows of ``STATE`` from (shard, keys, counts, first scans, scans after which they were frequent, grown)."""
-    shard, keys, n, start, reached, grown = zip(*rows) if rows else [()] * 6
+def state_rows(rows: list[tuple[int, list[np.ndarray], bool]]) -> pa.RecordBatch:
+    """Rows of ``STATE`` from shards, their ``COLUMNS``, and whether phrases that can grow became frequent."""
+    shard, columns, grown = zip(*rows) if rows else [()] * 3
     return pa.RecordBatch.from_arrays(
-        [pa.array(shard, pa.int64()), pa.array(map(packed, keys), pa.binary()),
-         pa.array([packed(x.astype(np.uint64)) for x in n], pa.binary()),
-         *(pa.array([packed(x.astype(np.uint16)) for x in column], pa.binary()) for column in (start, reached)),
-         pa.array(grown, pa.bool_())], ["shard", "keys", "n", "start", "reached", "grown"])
+        [pa.array(shard, pa.int64()),
+         *(pa.array([packed(c[i].astype(kind)) for c in columns], pa.binary()) for i, kind in enumerate(COLUMNS.values())),
+         pa.array(grown, pa.bool_())], ["shard", *COLUMNS, "grown"])
 
 
 def add_up(state: DataFrame, number: int, parts: int, least: int, folder: str) -> DataFrame:
@@ -169,20 +181,20 @@ def add_up(state: DataFrame, number: int, parts: int, least: int, folder: str) -
     Phrases that were counted for a full cycle and stayed rare are dropped.
     """
     def merge(table: pa.Table) -> pa.Table:
-        columns = [np.concatenate([unpacked(x, kind) for x in table.column(c).to_pylist()])
-                   for c, kind in (("keys", np.uint64), ("n", np.uint64), ("start", np.uint16), ("reached", np.uint16))]
-        order = np.argsort(columns[0], kind="stable")
-        keys, n, start, reached = (c[order] for c in columns)
-        first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-        keys, start = keys[first], start[first]
-        n, reached = np.add.reduceat(n, first), np.maximum.reduceat(reached, first)
+        keys, n, home, start, reached = (np.concatenate([unpacked(x, kind) for x in table.column(c).to_pylist()])
+                                         for c, kind in COLUMNS.items())
+        order = np.argsort(keys, kind="stable")
+        first = np.flatnonzero(np.append(True, np.diff(keys[order]) > 0))
+        n, reached = np.add.reduceat(n[order], first), np.maximum.reduceat(reached[order], first)
+        keys, home, start = (c[order[first]] for c in (keys, home, start))
         new = (n >= least) & (reached == 0)
         reached[new] = number + 1
         kept = (n >= least) | (start.astype(np.int64) + parts - 1 > number)
         shard = table.column("shard")[0].as_py()
-        store_arrays(folder, f"frequent-{number}-{shard}", keys=keys[reached > 0], reached=reached[reached > 0])
+        store_arrays(folder, f"frequent-{number}-{shard}", **{
+            c: x[reached > 0] for c, x in (("keys", keys), ("n", n), ("home", home), ("reached", reached))})
         grown = bool((new & ((keys & LENGTH_BITS) < LONGEST)).any())
-        return pa.Table.from_batches([state_rows([(shard, keys[kept], n[kept], start[kept], reached[kept], grown)])])
+        return pa.Table.from_batches([state_rows([(shard, [c[kept] for c in (keys, n, home, start, reached)], grown)])])
 
     return saved(state.groupBy("shard").applyInArrow(merge, STATE), "phrase-counts")
 
@@ -196,7 +208,7 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT, parts: int = PAR
     folder = mounted_folder(spark, folder, "frequent-phrases")
     coded = run_folder(spark, "coded-texts")
     coded_texts(docs, parts).write.partitionBy("part").parquet(coded)
-    blocks = spark.read.schema("hashes binary, places binary, langs array<string>, n_words array<bigint>, part int").parquet(coded)
+    blocks = spark.read.schema(BLOCKS).parquet(coded)
     shards = shard_count(docs, shard_bytes=SHARD_BYTES)
     state, frequent, number, last = spark.createDataFrame([], STATE), None, 0, parts - 1
     while number <= last:
@@ -207,34 +219,25 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT, parts: int = PAR
             last = number + parts
         number += 1
 
-    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for keys, n in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                yield pa.RecordBatch.from_arrays([pa.array(unpacked(keys, np.uint64).view(np.int64)),
-                                                  pa.array(unpacked(n, np.uint64).view(np.int64))], ["key", "n"])
-
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, rows in slices(batch.column(1), SLICE_BYTES):
-                spelled, which, lang, langs = tokens(batch.slice(start, rows))
-                hashes, words = hashed(spelled, which, lang, langs), spelled.to_pylist()
-                for length, places, keys, _ in first_scans(hashes, frequent):
+            for row in batch.to_pylist():
+                places = unpacked(row["places"], np.uint32)
+                for length, at, keys, _ in first_scans(unpacked(row["hashes"], np.uint64)[places], frequent):
                     keys, first = np.unique(keys, return_index=True)
-                    found = frequent.find(keys)[0]
-                    keys, first = keys[found], places[first[found]]
+                    found, n, home = frequent.find(keys, "n", "home")
+                    mine = found & (home == row["block"])
+                    phrases = places[at[first[mine]][:, None] + np.arange(length)]
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(keys.view(np.int64)), pa.array([langs[x] for x in lang[first]], pa.string()),
-                         pa.array([" ".join([words[w] for w in which[p:p + length]]) for p in first], pa.string()),
-                         pa.array(np.full(len(keys), length, np.int32))], ["key", "lang", "phrase", "n_words"])
+                        [pa.array([row["langs"][row["word_langs"][p[0]]] for p in phrases], pa.string()),
+                         pa.array([" ".join([row["words"][w] for w in p]) for p in phrases], pa.string()),
+                         pa.array(np.full(len(phrases), length, np.int32)), pa.array(n[mine])], ["lang", "phrase", "n_words", "n"])
 
     totals = (blocks.select(F.explode(F.arrays_zip("langs", "n_words")).alias("x"))
               .groupBy(F.col("x.langs").alias("lang")).agg(F.sum("x.n_words").alias("total")))
-    if frequent is None:
-        return spark.createDataFrame([], "lang string, phrase string, n_words int, n bigint"), totals
-    texts = (docs.select("lang", "text").mapInArrow(spell, "key bigint, lang string, phrase string, n_words int")
-             .dropDuplicates(["key"]))
-    phrases = texts.join(state.select("keys", "n").mapInArrow(counts, "key bigint, n bigint"), "key")
-    return saved(phrases.select("lang", "phrase", "n_words", "n"), "frequent-phrases"), totals
+    phrases = (blocks.select("block", "words", "word_langs", "hashes", "places", "langs")
+               .mapInArrow(spell, "lang string, phrase string, n_words int, n bigint"))
+    return saved(phrases, "frequent-phrases"), totals
 
 
 def part(phrase: Column, first: Column | int, n: Column | int) -> Column:
