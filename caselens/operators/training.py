@@ -5,18 +5,13 @@ Objective over documents with presence features x (no intercept, no averaging):
     J(w) = sum_d [ ln(1 + e^z_d) - y_d z_d ] + l2 * |w|^2,     z_d = x_d . w
     g(w) = sum_d x_d (sigmoid(z_d) - y_d) + 2 l2 w
 
-Each iteration is one Spark job over the examples, kept in long form
-(doc_id, label, pos) and hash-partitioned and sorted by ``doc_id``. The current
-weights travel as a K-row broadcast table joined on ``pos``; a window per
-document gives the margin; one partial-then-final aggregate by ``pos`` returns
-the data part of the gradient and of the cost together. Only K-sized state
-returns to the driver, where the update, the "bold driver" rate rule
-(x1.05 after a fall in cost, otherwise x0.5) and the stop test run.
+Each iteration is one pass over packed examples (see ``examples``), from which only K-sized
+sums return to the driver. There the update, the "bold driver" rate rule (x1.05 after a fall in
+cost, otherwise x0.5) and the stop test run.
 
 Iteration t: compute J_t and g_t at the current weights, set w <- w - r_t g_t,
 s_t = |r_t g_t|; stop if s_t < tolerance (converged) or t = max_iter. A rise in
-cost is not undone. The examples are checkpointed to the shared checkpoint
-folder, so a lost executor re-reads them rather than recomputing the corpus.
+cost is not undone.
 """
 
 from __future__ import annotations
@@ -30,12 +25,10 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from caselens.functions import logistic as lg
+from caselens.operators.examples import data_terms
 from caselens.operators.vocabulary import bounded_broadcast
 
 HISTORY_SCHEMA = T.StructType([
@@ -84,72 +77,16 @@ class TrainResult:
     finished: bool = True
 
 
-def prepare_examples(pairs: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Lay out (doc_id, label, pos) examples for the iterations and cut their lineage.
-
-    The examples are first checkpointed to the shared checkpoint folder, so a lost
-    executor re-reads them instead of recomputing the corpus. They are then
-    hash-partitioned and sorted by ``doc_id`` once and cached (spilling to disk).
-    The cache is built with adaptive re-planning of cached plans switched off, so
-    its layout stays known to the planner and every iteration's per-document
-    window runs without a shuffle or a sort.
-    """
-    spark = pairs.sparkSession
-    from caselens.session import checkpoint_root
-    checkpoint_root(spark)
-    durable = (pairs.select("doc_id", F.col("label").cast("int").alias("label"),
-                            F.col("pos").cast("int").alias("pos"))
-               .checkpoint(eager=True))
-    # The checkpointed data keeps the partitions of the shuffle that produced it,
-    # which adaptive execution sized by bytes; never lay it out in fewer.
-    n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")),
-                          durable.rdd.getNumPartitions())
-    key = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
-    previous = spark.conf.get(key, None)
-    spark.conf.set(key, "false")
-    try:
-        laid_out = (durable.repartition(n, "doc_id").sortWithinPartitions("doc_id")
-                    .persist(StorageLevel.MEMORY_AND_DISK))
-        laid_out.count()
-    finally:
-        if previous is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, previous)
-    return laid_out
-
-
 def _weights_frame(spark: SparkSession, weights: np.ndarray) -> DataFrame:
     pdf = pd.DataFrame({"pos": np.arange(weights.shape[0], dtype=np.int32),
                         "weight": weights.astype(np.float64)})
     return spark.createDataFrame(pdf, schema=WEIGHT_SCHEMA)
 
 
-def data_terms(examples: DataFrame, weights: np.ndarray) -> tuple[float, np.ndarray]:
-    """One distributed pass: (sum of per-document losses, data part of the gradient)."""
-    spark = examples.sparkSession
-    k = weights.shape[0]
-    w_df = bounded_broadcast(_weights_frame(spark, weights), k)
-    per_doc = Window.partitionBy("doc_id")
-    joined = examples.join(w_df, "pos", "inner")
-    z = F.sum("weight").over(per_doc)
-    first = F.min("pos").over(per_doc)
-    rows = joined.select("pos", "label", z.alias("z"), first.alias("first_pos"))
-    terms = rows.groupBy("pos").agg(
-        F.sum(lg.sigmoid(F.col("z")) - F.col("label")).alias("g"),
-        F.sum(F.when(F.col("pos") == F.col("first_pos"),
-                     lg.log_loss_term(F.col("z"), F.col("label"))).otherwise(F.lit(0.0))).alias("l"))
-    pdf = terms.toPandas()
-    grad = np.zeros(k, dtype=np.float64)
-    if len(pdf):
-        grad[pdf["pos"].to_numpy(dtype=np.int64)] = pdf["g"].to_numpy(dtype=np.float64)
-    return float(pdf["l"].sum()) if len(pdf) else 0.0, grad
-
-
 def objective(examples: DataFrame, weights: np.ndarray, l2: float) -> tuple[float, np.ndarray]:
     """Regularised cost and gradient at ``weights``."""
-    loss, grad = data_terms(examples, weights)
-    return loss + l2 * float(weights @ weights), grad + 2.0 * l2 * weights
+    terms, = data_terms(examples, [weights])
+    return terms.loss + l2 * float(weights @ weights), terms.gradient + 2.0 * l2 * weights
 
 
 def step(state: TrainState, examples: DataFrame, settings: TrainSettings) -> TrainState:
@@ -174,12 +111,11 @@ def initial_state(k: int, settings: TrainSettings) -> TrainState:
 
 
 @contextmanager
-def _fixed_plans(spark: SparkSession):
+def fixed_plans(spark: SparkSession):
     """Switch adaptive re-planning off while the iterations run, then restore it.
 
-    Every iteration runs the same small plan, whose layout ``prepare_examples``
-    already fixed and whose broadcast is chosen by size; re-planning it after each
-    stage only adds latency to each of up to hundreds of jobs.
+    Every iteration runs the same small plan; re-planning it after each stage only
+    adds latency to each of up to hundreds of jobs.
     """
     key = "spark.sql.adaptive.enabled"
     previous = spark.conf.get(key, None)
@@ -202,7 +138,7 @@ def train(examples: DataFrame, k: int, settings: TrainSettings = TrainSettings()
     """
     state = state_store.load(k, settings) if state_store else None
     state = state or initial_state(k, settings)
-    with _fixed_plans(examples.sparkSession):
+    with fixed_plans(examples.sparkSession):
         while not state.finished:
             if stop_after is not None and state.iteration >= stop_after:
                 break

@@ -18,9 +18,11 @@ from caselens.operators import metrics as me
 from caselens.operators import objective as ob
 from caselens.operators import parsing as pa
 from caselens.operators import profiling as pr
+from caselens.operators import ranking as rk
 from caselens.operators import scoring as sc
 from caselens.operators import training as tr
 from caselens.operators import vocabulary as vo
+from caselens.plans import fitting as ft
 from caselens.plans import jobs
 from caselens.session import run_folder
 from caselens.sources import corpus as co
@@ -321,6 +323,53 @@ def evaluate_on_training(spark: SparkSession, d: str) -> DataFrame:
                                    run_folder(spark, "evaluate-on-training"), same_corpus=True)
 
 
+def train_to_minimum(spark: SparkSession, d: str, l2: float = ft.L2) -> DataFrame:
+    return ft.train_to_minimum(spark, co.table_path(d, "train_lines"), run_folder(spark, "train-to-minimum"), l2)
+
+
+def cross_validate_lambda(spark: SparkSession, d: str) -> DataFrame:
+    return ft.cross_validate(spark, co.table_path(d, "train_lines"), run_folder(spark, "cross-validation"))
+
+
+def retrain_with_feed(spark: SparkSession, d: str) -> DataFrame:
+    return ft.retrain_with_feed(spark, co.table_path(d, "train_lines"), co.table_path(d, "feed_lines"),
+                                co.table_path(d, "test_lines"), run_folder(spark, "retraining"))
+
+
+def learning_curve(spark: SparkSession, d: str) -> DataFrame:
+    return ft.learning_curve(spark, co.table_path(d, "train_lines"), co.table_path(d, "test_lines"), run_folder(spark, "learning-curve"))
+
+
+def audit_labels(spark: SparkSession, d: str) -> DataFrame:
+    return ft.audit_labels(spark, co.table_path(d, "train_lines"), run_folder(spark, "label-audit"))
+
+
+# ---------------------------------------------------------------- ranking and explaining
+
+def ranking_quality(spark: SparkSession, d: str) -> DataFrame:
+    preds, weights = _predictions(spark, d)
+    return rk.ranking_quality(preds, weights)
+
+
+def choose_threshold(spark: SparkSession, d: str) -> DataFrame:
+    return jobs.choose_threshold(spark, co.table_path(d, "train_lines"), co.table_path(d, "test_lines"),
+                                 co.table_path(d, "model_weights"), run_folder(spark, "thresholds"))
+
+
+def explain_predictions(spark: SparkSession, d: str) -> DataFrame:
+    weights, rows = _weights(spark, d)
+    return rk.strongest_words(sc.document_words(_parsed(spark, d, "test_lines"), weights, rows), weights, rows)
+
+
+def find_court_cases(spark: SparkSession, d: str, threshold: float = 0.5) -> DataFrame:
+    return jobs.find_court_cases(spark, co.table_path(d, "test_lines"), co.table_path(d, "model_weights"),
+                                 run_folder(spark, "court-cases"), threshold)
+
+
+def word_class_association(spark: SparkSession, d: str) -> DataFrame:
+    return rk.class_association(labeled_features(spark, d), _vocab(spark, d), K)
+
+
 # ---------------------------------------------------------------- corpus profiles
 
 def corpus_quality_report(spark: SparkSession, d: str) -> DataFrame:
@@ -410,3 +459,7 @@ def stream_quality_counts(spark: SparkSession, d: str) -> DataFrame:
 
 def stream_hourly_counts(spark: SparkSession, d: str) -> DataFrame:
     return fd.hourly_counts(spark, _feed(d), run_folder(spark, "stream-hourly"))
+
+
+def stream_score_feed_models(spark: SparkSession, d: str) -> DataFrame:
+    return fd.score_feed_models(spark, _feed(d), co.read_table(spark, d, "model_weights"), run_folder(spark, "stream-score-models"))

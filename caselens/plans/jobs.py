@@ -13,10 +13,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from caselens.operators import examples as ex
 from caselens.operators import features as fe
 from caselens.operators import metrics as me
 from caselens.operators import parsing as pa
 from caselens.operators.profiling import corpus_quality_report
+from caselens.operators import ranking as rk
 from caselens.operators import scoring as sc
 from caselens.operators import training as tr
 from caselens.operators import vocabulary as vo
@@ -85,7 +87,7 @@ def fit(parsed: DataFrame, work: str, settings: tr.TrainSettings = tr.TrainSetti
     spark = parsed.sparkSession
     vocab = saved_vocabulary(parsed, f"{work}/dictionary", k)
     size = vocab.count()
-    examples = tr.prepare_examples(fe.labeled_pairs(fe.encode_corpus(parsed, vocab, k)))
+    examples = ex.pack_examples(fe.labeled_pairs(fe.encode_corpus(parsed, vocab, k)))
     try:
         result = tr.train(examples, size, settings, tr.StateStore(spark, f"{work}/state"),
                           stop_after=stop_after)
@@ -137,6 +139,7 @@ def evaluation_report(predictions: DataFrame, models: DataFrame, key: str = "mod
 def evaluate_weight_table(spark: SparkSession, weights_path: str, test_corpus_path: str,
                           output: str, corpus_format: str = "parquet") -> DataFrame:
     """Score the test corpus with each saved weight table; write one CSV report."""
+    same_run(spark, output, job="evaluation", weights=weights_path, test_corpus=test_corpus_path, format=corpus_format)
     weights = sc.weight_table(co.read_parquet(spark, weights_path, co.WEIGHTS_SCHEMA))
     lines = co.read_corpus(spark, test_corpus_path, corpus_format)
     write_quarantine(lines, f"{output}/quarantine")
@@ -165,6 +168,8 @@ def evaluate_report_model(spark: SparkSession, reports_path: str, train_corpus_p
                           test_corpus_path: str, output: str, corpus_format: str = "parquet",
                           reports_format: str = "parquet") -> DataFrame:
     """Score the test corpus with weights from text reports, dictionary rebuilt from training."""
+    same_run(spark, output, job="report-evaluation", reports=reports_path, corpus=train_corpus_path, test_corpus=test_corpus_path,
+             format=corpus_format, reports_format=reports_format)
     report_lines = co.read_saved_lines(spark, reports_path, reports_format)
     train_parsed = pa.parse_documents(co.read_corpus(spark, train_corpus_path, corpus_format))
     k = max(max_report_weights(report_lines), 1)
@@ -202,6 +207,7 @@ def word_rank_report(spark: SparkSession, corpus_path: str, words_path: str, out
                      k: int = vo.DICTIONARY_SIZE, corpus_format: str = "parquet",
                      words_format: str = "parquet") -> DataFrame:
     """Raw corpus + requested words -> one CSV of (word, pos) ordered by word; pos -1 if absent."""
+    same_run(spark, output, job="word-ranks", corpus=corpus_path, words=words_path, k=k, format=corpus_format, words_format=words_format)
     lines = co.read_corpus(spark, corpus_path, corpus_format)
     write_quarantine(lines, f"{output}/quarantine")
     vocab = vo.corpus_vocabulary(pa.parse_documents(lines), k)
@@ -209,6 +215,45 @@ def word_rank_report(spark: SparkSession, corpus_path: str, words_path: str, out
     return sk.report_export(positions, f"{output}/report", ["word"])
 
 
+def find_court_cases(spark: SparkSession, corpus_path: str, weights_path: str, output: str,
+                     threshold: float = sc.DEFAULT_THRESHOLD, on_malformed: str = "quarantine",
+                     corpus_format: str = "parquet") -> DataFrame:
+    """List the documents that each saved model takes for court cases: (model, doc_id, probability).
+
+    A probability at the threshold qualifies. With ``on_malformed="error"`` a line that passes
+    the filter but doesn't parse fails the job before any prediction is written; with
+    ``"quarantine"`` such lines are set aside.
+    """
+    if not 0 <= threshold <= 1:
+        raise ValueError("threshold must lie between 0 and 1")
+    if on_malformed not in ("quarantine", "error"):
+        raise ValueError("on_malformed must be 'quarantine' or 'error'")
+    same_run(spark, output, job="court-cases", corpus=corpus_path, weights=weights_path, threshold=threshold,
+             on_malformed=on_malformed, format=corpus_format)
+    lines = co.read_corpus(spark, corpus_path, corpus_format)
+    if on_malformed == "error" and not pa.malformed_lines(lines).isEmpty():
+        raise pa.MalformedLineError(f"{corpus_path} holds lines that don't parse")
+    weights = sc.weight_table(co.read_parquet(spark, weights_path, co.WEIGHTS_SCHEMA))
+    parsed = parse_with_quarantine(lines, f"{output}/quarantine")
+    found = (sc.score_corpus(parsed, weights, weights.count(), threshold).where("prediction = 1")
+             .select("model", "doc_id", "probability"))
+    return spark.read.schema(found.schema).parquet(written_once(found, f"{output}/predictions"))
+
+
+def choose_threshold(spark: SparkSession, corpus_path: str, test_corpus_path: str, weights_path: str, output: str) -> DataFrame:
+    """Choose each saved model's threshold for the best F1 on the training corpus, save it, and report its quality on the test corpus."""
+    same_run(spark, output, job="thresholds", corpus=corpus_path, test_corpus=test_corpus_path, weights=weights_path)
+    weights = sc.weight_table(co.read_parquet(spark, weights_path, co.WEIGHTS_SCHEMA))
+    rows = weights.count()
+
+    def scored(path: str) -> DataFrame:
+        return sc.score_corpus(pa.parse_documents(co.read_corpus(spark, path)), weights, rows)
+
+    best = rk.best_thresholds(scored(corpus_path), weights)
+    cuts = spark.read.schema(best.schema).parquet(written_once(best, f"{output}/thresholds"))
+    return rk.quality_at_cuts(scored(test_corpus_path), cuts).select("model", "threshold", "train_f1", *me.COUNT_COLUMNS, "f1")
+
+
 def resume_training(spark: SparkSession, corpus_path: str, work: str, stop_after: int,
                     settings: tr.TrainSettings = tr.TrainSettings(),
                     k: int = vo.DICTIONARY_SIZE) -> DataFrame:

@@ -24,6 +24,9 @@ FEED_SCHEMA = T.StructType([
     T.StructField("value", T.StringType()),
 ])
 
+#: A feed whose rows name the arrival file that they came in.
+ARRIVALS_SCHEMA = T.StructType([*FEED_SCHEMA.fields, T.StructField("file", T.StringType())])
+
 WORDS_SCHEMA = T.StructType([T.StructField("word", T.StringType())])
 
 SAVED_LINES_SCHEMA = T.StructType([

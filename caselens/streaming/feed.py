@@ -7,10 +7,11 @@ checkpoint location, so a restart resumes from the last committed micro-batch
 and neither loses nor repeats a message.
 
 The first delivery of a message is the one with the earliest ``received_at``. A first stream
-keeps it as a running minimum per message in Spark's state, held in RocksDB, as it grows with
-the number of messages, and writes it whenever the message is delivered again. Derived
-outputs come from a second stream over these rows, in which ``dropDuplicates`` lets each
-message through once; no batch reads the output of earlier ones. Outputs are written to
+takes deliveries in as they come: each batch writes the first delivery of each of its messages
+and how many there were, and keeps no state. A message delivered again in a later batch is
+settled on reading, by its key and times alone. Derived outputs come from a second stream over
+these rows, in which ``dropDuplicates`` lets each message through once; its state holds message
+ids, never texts. No batch reads the output of earlier ones. Outputs are written to
 ``<output>/<name>/batch_id=N`` with dynamic partition overwrite, so a replayed batch replaces
 its own files.
 
@@ -25,12 +26,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from caselens.functions import text as tx
 from caselens.operators import metrics as me
 from caselens.operators import scoring as sc
 from caselens.operators import vocabulary as vo
-from caselens.sources.corpus import FEED_SCHEMA
+from caselens.sources.corpus import ARRIVALS_SCHEMA, FEED_SCHEMA
 from caselens.sources.storage import is_file, path_exists
 
 # Without this, files a week older than the newest one seen are never read.
@@ -41,12 +43,13 @@ STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def read_feed(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_feed(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+              schema: T.StructType = FEED_SCHEMA) -> DataFrame:
     """Stream the feed from a folder of Parquet files, or from a single Parquet file.
 
     Files are taken oldest first; within a file rows keep their stored (arrival) order.
     """
-    reader = spark.readStream.schema(FEED_SCHEMA).option("maxFileAge", ANY_AGE)
+    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if is_file(spark, path):
@@ -85,14 +88,14 @@ def message_word_counts(kept: DataFrame) -> DataFrame:
 
 def score_messages(kept: DataFrame, weights: DataFrame, weight_rows: int | None,
                    threshold: float = sc.DEFAULT_THRESHOLD) -> DataFrame:
-    """(msg_id, doc_id, label, probability, prediction) for messages with a model word."""
+    """(model, msg_id, doc_id, label, probability, prediction) for each model and message with a word of it."""
     msgs = parsed_messages(kept).select(
         F.col("msg_id").cast("string").alias("doc_key"), "msg_id", "doc_id", "text")
     words = msgs.select("doc_key", F.explode(tx.tokens("text")).alias("word")).distinct()
     feats = sc.model_features(words.withColumnRenamed("doc_key", "doc_id"), weights, weight_rows)
     scores = sc.score_documents(feats).withColumnRenamed("doc_id", "doc_key")
     return (scores.join(msgs.select("doc_key", "msg_id", "doc_id"), "doc_key")
-            .select("msg_id", "doc_id", tx.label("doc_id").alias("label"), "probability",
+            .select("model", "msg_id", "doc_id", tx.label("doc_id").alias("label"), "probability",
                     (F.col("probability") >= F.lit(threshold)).cast("int").alias("prediction")))
 
 
@@ -162,14 +165,39 @@ WORD_COUNT_SCHEMA = "word string, n bigint"
 COUNTS_SCHEMA = "tp bigint, fp bigint, fn bigint, tn bigint"
 
 
+def first_of_batch(batch: DataFrame) -> DataFrame:
+    """Each message's earliest delivery in a batch, and the number of its deliveries there."""
+    others = [c for c in batch.columns if c != "msg_id"]
+    return (batch.groupBy("msg_id").agg(F.min_by(F.struct(*others), "received_at").alias("first"), F.count("*").alias("deliveries"))
+            .select("msg_id", *(F.col(f"first.{c}").alias(c) for c in others), "deliveries"))
+
+
+def first_of_all(rows: DataFrame) -> DataFrame:
+    """Settle the batches' rows: one per message, its earliest delivery and the number of all deliveries.
+
+    Only the keys and times of all rows are grouped. The few messages that came in several
+    batches are then looked up, which moves no text while they are few enough to broadcast.
+    """
+    again = (rows.groupBy("msg_id").agg(F.count("*").alias("batches"), F.min(F.struct("received_at", "batch_id")).alias("earliest"),
+                                        F.sum("deliveries").alias("total")).where("batches > 1"))
+    first = F.col("earliest").isNull() | (F.col("earliest.batch_id") == F.col("batch_id"))
+    return (rows.join(again, "msg_id", "left").where(first)
+            .withColumn("deliveries", F.coalesce("total", "deliveries")).drop("batches", "earliest", "total", "batch_id"))
+
+
+def take_in(spark: SparkSession, feed_path: str, output: str, schema: T.StructType = ARRIVALS_SCHEMA,
+            max_files_per_trigger: int | None = None) -> DataFrame:
+    """Take in what has arrived since the last run: every message's earliest delivery so far, with its number of ``deliveries``."""
+    proc = FeedProcessor(spark, output, {"kept": first_of_batch})
+    proc.run(read_feed(spark, feed_path, max_files_per_trigger, schema))
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
+    return first_of_all(proc.read_batches("kept", f"{columns}, deliveries bigint"))
+
+
 def dedup_feed(spark: SparkSession, feed_path: str, output: str,
                max_files_per_trigger: int | None = None) -> DataFrame:
     """First delivery of every message: (msg_id, sent_at, received_at, value)."""
-    proc = FeedProcessor(spark, output, {"kept": lambda batch: batch.select("msg_id", "first.*")})
-    first = (read_feed(spark, feed_path, max_files_per_trigger).groupBy("msg_id")
-             .agg(F.min_by(F.struct("sent_at", "received_at", "value"), "received_at").alias("first")))
-    proc.run(first, "update")
-    return proc.read_latest("kept", KEPT_SCHEMA, "msg_id")
+    return take_in(spark, feed_path, output, FEED_SCHEMA, max_files_per_trigger).select("msg_id", "sent_at", "received_at", "value")
 
 
 def first_deliveries(spark: SparkSession, feed_path: str, output: str,
@@ -224,7 +252,7 @@ def vocabulary(spark: SparkSession, feed_path: str, output: str, k: int = vo.DIC
 
 
 def _run_with_model(spark: SparkSession, feed_path: str, weights: DataFrame, output: str,
-                    max_files_per_trigger: int | None, name: str, derive: Output = lambda scored: scored) -> FeedProcessor:
+                    max_files_per_trigger: int | None, name: str, derive: Output = lambda scored: scored.drop("model")) -> FeedProcessor:
     # The model is read and counted once per run, then reused by every micro-batch.
     model = weights.select("model", "pos", "word", "weight").distinct().persist()
     try:
@@ -243,6 +271,13 @@ def score_feed(spark: SparkSession, feed_path: str, weights: DataFrame, output:
     return proc.read("scored", SCORED_SCHEMA)
 
 
+def score_feed_models(spark: SparkSession, feed_path: str, weights: DataFrame, output: str,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Predictions of every model of ``weights``; those for one message are written together."""
+    proc = _run_with_model(spark, feed_path, weights, output, max_files_per_trigger, "scored", lambda scored: scored)
+    return proc.read("scored", f"model string, {SCORED_SCHEMA}")
+
+
 def quality_counts(spark: SparkSession, feed_path: str, weights: DataFrame, output: str,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Running confusion counts: per-batch counts, summed on read. One row (tp, fp, fn, tn)."""

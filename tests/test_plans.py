@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-import numpy as np
 
-from caselens.operators import features as fe
-from caselens.operators import training as tr
 from caselens.plans import catalog
 
 
@@ -31,26 +28,6 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     assert "ReadSchema: struct<value:string>" in plan
 
 
-def test_training_pass_needs_no_shuffle_before_the_window(spark, sf001):
-    parsed = catalog._parsed(spark, sf001)
-    vocab = catalog._vocab(spark, sf001)
-    examples = tr.prepare_examples(fe.labeled_pairs(fe.encode_corpus(parsed, vocab)))
-    try:
-        from pyspark.sql import Window
-        from pyspark.sql import functions as F
-        w = tr._weights_frame(spark, np.zeros(20_000))
-        joined = examples.join(F.broadcast(w), "pos")
-        windowed = joined.select("pos", F.sum("weight").over(Window.partitionBy("doc_id")).alias("z"))
-        plan = windowed._jdf.queryExecution().executedPlan().toString()
-        # The one layout shuffle lives inside the cached relation; the window itself
-        # must not add an exchange on doc_id.
-        added = [line for line in plan.splitlines()
-                 if "Exchange hashpartitioning(doc_id" in line and "ENSURE_REQUIREMENTS" in line]
-        assert not added, plan
-    finally:
-        examples.unpersist()
-
-
 def test_narrow_scans_are_spread_and_wide_ones_left_alone(spark):
     from caselens.sources.corpus import spread_small_input
     target = spark.sparkContext.defaultParallelism

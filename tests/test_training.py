@@ -10,6 +10,7 @@ from conftest import lines_df
 
 from caselens.operators import features as fe
 from caselens.operators import parsing as pa
+from caselens.operators import examples as ex
 from caselens.operators import training as tr
 from caselens.operators import vocabulary as vo
 from caselens.session import run_folder
@@ -38,9 +39,9 @@ FINAL_WEIGHTS = [-0.001095, 0.047503, -0.000540, -0.048598, 0.047503]
 def examples(spark):
     parsed = pa.parse_documents(lines_df(spark, CORPUS))
     vocab = vo.corpus_vocabulary(parsed, 5)
-    ex = tr.prepare_examples(fe.labeled_pairs(fe.encode_corpus(parsed, vocab, 5)))
-    yield ex
-    ex.unpersist()
+    packed = ex.pack_examples(fe.labeled_pairs(fe.encode_corpus(parsed, vocab, 5)))
+    yield packed
+    packed.unpersist()
 
 
 def test_cost_and_gradient_at_zero(examples):
@@ -115,9 +116,10 @@ def test_converged_fit_reaches_mllib_optimum(spark):
     from pyspark.sql import functions as F
     parsed = pa.parse_documents(lines_df(spark, CORPUS + ['<doc id="AU9" url="u" title="t">court appeal</doc>']))
     vocab = vo.corpus_vocabulary(parsed, 5)
-    examples = tr.prepare_examples(fe.labeled_pairs(fe.encode_corpus(parsed, vocab, 5)))
+    pairs = fe.labeled_pairs(fe.encode_corpus(parsed, vocab, 5))
+    examples = ex.pack_examples(pairs)
     try:
-        rows = (examples.groupBy("doc_id", "label")
+        rows = (pairs.groupBy("doc_id", "label")
                 .agg(F.sort_array(F.collect_list("pos")).alias("idx")).collect())
         assert all(any(p not in r.idx for r in rows) for p in range(5))
         data = spark.createDataFrame(
