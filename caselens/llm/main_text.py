@@ -5,9 +5,11 @@ page first scores its containers and finds the innermost one that holds most of
 text. So that titles and intros beside it stay, it proposes the whole article or main element
 around that container or, without one, the whole part of the body, written as a path of tags
 and classes with numbers generalised. The proposals are counted per host, and all pages are
-extracted again at their host's winning path. A page that has no container there, or no host,
-uses its own proposal. Where no article or main element marks the text, running text that
-stands in the body itself belongs to it too.
+extracted again at their host's winning path. A page that has no container there, or next to
+nothing in it, uses its own proposal, as do pages without a host. Titles and intros may have
+containers of their own before the winning one: these belong to the text if most of the host's
+pages have running text there that differs from page to page. Further articles, and running text
+that stands in the body itself where no article or main element marks the text, belong to it too.
 
 Menus, headers, footers, sidebars, notices, adverts, forms, reader comments, scripts and
 styles are recognised by tag, role or class and never count as text. A ``header`` inside an
@@ -22,6 +24,8 @@ from __future__ import annotations
 
 import html
 import re
+import zlib
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -56,6 +60,12 @@ ASIDE_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "sponsor", "sp
                "sharing", "social", "related", "newsletter", "subscribe"}
 #: Words in a name that tell what an element lacks or has beside it, and first words of names that tell its subject.
 STATE_WORDS, SUBJECT_WORDS = {"has", "with", "no", "without"}, {"category", "cat", "tag", "topic", "subject"}
+#: Lists, and words in their names that mark them as asides inside an article.
+LISTS, LIST_NAMES = {"ul", "ol", "dl"}, {"nav", "navigation", "breadcrumb", "breadcrumbs", "comments", "share", "sharing", "social", "related"}
+#: Containers nested deeper than this count as their parent's text.
+DEEPEST = 100
+#: The least part of its own proposal's running text that a page must have at the host's path to be read there.
+LEAST = 0.1
 #: Share of a page's running text that the container on which a proposal rests holds at least.
 MOST = 0.6
 
@@ -78,14 +88,15 @@ def _is_aside(tag: str, attributes: dict[str, str], in_article: bool) -> bool:
         return False
     if "hidden" in attributes or attributes.get("role", "").lower() in ASIDE_ROLES:
         return True
-    if tag == "article":  # its names tell its subject
+    if tag == "article" or in_article and tag in INLINE:  # an article's names tell its subject
         return False
+    names = LIST_NAMES if in_article and tag in LISTS else ASIDE_NAMES
     for name in f"{attributes.get('class', '')} {attributes.get('id', '')}".split():
         parts = [p.lower() for p in NAME_PART.findall(name)]
         if not parts or parts[0] in SUBJECT_WORDS or not STATE_WORDS.isdisjoint(parts):
             continue
         ends = {parts[0], parts[-1]}
-        if ends & ASIDE_NAMES or not in_article and "header" in ends:
+        if ends & names or not in_article and "header" in ends:
             return True
     return False
 
@@ -96,6 +107,8 @@ def parse(source: str) -> Page:
     stack: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]  # tag, container, aside, in an article
     pieces: list[str] = []
     outside, links, at = 0, 0, 0
+    opened: Counter[str] = Counter()  # of the elements on the stack
+    endless: set[str] = set()         # raw elements that no later tag closes
 
     def end_block() -> None:
         nonlocal outside
@@ -123,19 +136,22 @@ def parse(source: str) -> Page:
         elif tag == "a":
             links = 0 if closing else 1
         inline = tag in INLINE and stack[-1][0] != tag
-        if tag == "br" or inline and (closing or not _is_aside(tag, _attributes(found[3]), True)):
+        if tag == "br" or inline and (closing or not _is_aside(tag, _attributes(found[3]), stack[-1][3])):
             continue
         end_block()
         if closing:
-            for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth][0] == tag:
-                    del stack[depth:]
+            while opened[tag]:
+                last = stack.pop()[0]
+                opened[last] -= 1
+                if last == tag:
                     break
             continue
         if tag in DRAWN and found[3].endswith("/>"):
             continue
         if tag in RAW:
-            end = re.compile(rf"</{tag}\b[^>]*>", re.I).search(source, at)
+            end = None if tag in endless else re.compile(rf"</{tag}\b[^>]*>", re.I).search(source, at)
+            if not end:
+                endless.add(tag)
             at = end.end() if end else at if tag in DRAWN else len(source)
             continue
         if tag in VOID or found[3].endswith("/>") and tag not in CONTAINERS:
@@ -143,12 +159,13 @@ def parse(source: str) -> Page:
         _, container, aside, in_article = stack[-1]
         attributes = _attributes(found[3])
         aside = aside or _is_aside(tag, attributes, in_article)
-        if tag in CONTAINERS and not aside:
+        if tag in CONTAINERS and not aside and len(stack) <= DEEPEST:
             name = re.sub(r"[\d/]+", "#", (attributes.get("class") or attributes.get("id") or "").split(" ")[0])
             page.containers.append((container, f"{page.containers[container][1]}/{tag}{'.' + name if name else ''}"))
             container = len(page.containers) - 1
         if aside or tag in CONTAINERS or tag == "header":
             stack.append((tag, container, aside, in_article or tag in ARTICLES))
+            opened[tag] += 1
     end_block()
     return page
 
@@ -177,21 +194,57 @@ def proposal(page: Page) -> str | None:
     return widened(page.containers[max(i for i in range(len(held)) if held[i] >= MOST * held[0])][1])
 
 
-def text_at(page: Page, path: str) -> str | None:
-    """The blocks in all containers at ``path``, joined by an empty line; None if there is no such container.
+def chosen(page: Page, path: str, leading: list[str]) -> list[tuple[str, int]] | None:
+    """The blocks (text, characters outside links) that belong to the text at ``path``; None without such a container.
 
-    Unless ``path`` leads into an article or main element, running text directly in the body is among them.
+    These are all blocks in containers at ``path`` or at a path of ``leading``. If ``path`` leads
+    into an article or main element, further ones that aren't mostly links are among them, otherwise
+    running text directly in the body.
     """
-    inside: list[bool] = []
-    for parent, own in page.containers:
-        inside.append(own == path or parent >= 0 and inside[parent])
-    if not any(inside):
+    paths, in_article = {path, *leading}, not ARTICLES.isdisjoint(_tags(path))
+    inside, outermost = [], []  # by container; outermost: the first article or main element around it, or -1
+    for i, (parent, own) in enumerate(page.containers):
+        inside.append(own in paths or parent >= 0 and inside[parent])
+        around = outermost[parent] if parent >= 0 else -1
+        outermost.append(i if around < 0 and own.rsplit("/", 1)[-1].split(".")[0] in ARTICLES else around)
+    if not any(own == path for _, own in page.containers):
         return None
-    if ARTICLES.isdisjoint(_tags(path)):
-        loose = [WHOLE_PAGE.issuperset(_tags(own)) for _, own in page.containers]
-    else:
-        loose = [False] * len(inside)
-    return "\n\n".join(text for c, text, outside in page.blocks if inside[c] or loose[c] and outside)
+    running, whole = Counter(), Counter()
+    for c, text, outside in page.blocks:
+        running[outermost[c]] += outside
+        whole[outermost[c]] += len(text)
+
+    def belongs(c: int, outside: int) -> bool:
+        if inside[c]:
+            return True
+        if in_article:
+            return outermost[c] >= 0 and 2 * running[outermost[c]] > whole[outermost[c]]
+        return outside > 0 and WHOLE_PAGE.issuperset(_tags(page.containers[c][1]))
+
+    return [(text, outside) for c, text, outside in page.blocks if belongs(c, outside)]
+
+
+def page_text(page: Page, path: str | None, leading: list[str]) -> str:
+    """The page's text at its host's ``path``, or at its own proposal if there is next to nothing."""
+    own = proposal(page)
+    if own is None:
+        return ""
+    blocks, at_host = chosen(page, own, []), chosen(page, path, leading) if path else None
+    if at_host and sum(n for _, n in at_host) >= LEAST * sum(n for _, n in blocks):
+        blocks = at_host
+    return "\n\n".join(text for text, _ in blocks)
+
+
+def leads(page: Page, path: str) -> dict[str, int]:
+    """Paths of the outermost containers before the one at ``path`` that hold running text, with a checksum of that text."""
+    found: dict[str, int] = {}
+    for c, text, outside in page.blocks:
+        own = widened(page.containers[c][1])
+        if own == path:
+            return found
+        if outside and not WHOLE_PAGE.issuperset(_tags(own)):
+            found[own] = zlib.crc32(text.encode("utf-8", "replace"), found.get(own, 0))
+    return found
 
 
 def host_of(url: Column) -> Column:
@@ -200,17 +253,31 @@ def host_of(url: Column) -> Column:
 
 
 def winning_paths(pages: DataFrame) -> DataFrame:
-    """(host, path): the container path that most pages of a host propose; ties to the smaller path."""
+    """(host, path, leading): the container path that most pages of a host propose, ties to the smaller path, and what leads it."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            paths = [proposal(parse(source or "")) for source in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(paths, pa.string())], ["host", "path"])
+            rows = []
+            for host, source in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                page = parse(source or "")
+                path = proposal(page)
+                if path is not None:
+                    rows.append((host, path, None, None))
+                    if ARTICLES.isdisjoint(_tags(path)):
+                        rows += [(host, path, lead, text) for lead, text in leads(page, path).items()]
+            columns = list(zip(*rows)) or [[]] * 4
+            yield pa.RecordBatch.from_arrays([*(pa.array(c, pa.string()) for c in columns[:3]), pa.array(columns[3], pa.int64())],
+                                             ["host", "path", "lead", "text"])
 
     votes = (pages.select(host_of(F.col("url")).alias("host"), "html").where("host <> ''")
-             .mapInArrow(run, "host string, path string").where("path is not null")
-             .groupBy("host", "path").count())
-    best = Window.partitionBy("host").orderBy(F.desc("count"), "path")
-    return votes.withColumn("place", F.row_number().over(best)).where("place = 1").select("host", "path")
+             .mapInArrow(run, "host string, path string, lead string, text bigint")
+             .groupBy("host", "path", "lead", "text").count()
+             .groupBy("host", "path", "lead").agg(F.sum("count").alias("n"), F.count("*").alias("texts")))
+    votes = saved(votes, "host-votes")
+    best = Window.partitionBy("host").orderBy(F.desc("n"), "path")
+    winners = votes.where("lead is null").withColumn("place", F.row_number().over(best)).where("place = 1").select("host", "path", "n")
+    leading = (votes.where("lead is not null").withColumnRenamed("n", "seen").join(winners, ["host", "path"])
+               .where("2 * seen > n and 2 * texts > seen").groupBy("host").agg(F.sort_array(F.collect_list("lead")).alias("leading")))
+    return winners.drop("n").join(leading, "host", "left")
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -219,20 +286,14 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = []
-            for source, path in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
-                page = parse(source or "")
-                text = text_at(page, path) if path else None
-                if text is None:
-                    own = proposal(page)
-                    text = text_at(page, own) if own is not None else ""
-                texts.append(text)
+            texts = [page_text(parse(source or ""), path, leading or [])
+                     for source, path, leading in zip(*(batch.column(i).to_pylist() for i in (2, 3, 4)))]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())],
                                              ["page_id", "url", "text"])
 
     kind = pages.schema["page_id"].dataType.simpleString()
     return (pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host")).join(winners, "host", "left")
-            .select("page_id", "url", "html", "path").mapInArrow(run, f"page_id {kind}, url string, text string"))
+            .select("page_id", "url", "html", "path", "leading").mapInArrow(run, f"page_id {kind}, url string, text string"))
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

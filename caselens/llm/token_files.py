@@ -17,6 +17,7 @@ stored as often as they occur, in any order among themselves; no documents give
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import string
@@ -43,16 +44,17 @@ LANES, SEGMENT_ROUNDS = 1024, 256
 BLOCK_TOKENS, FILE_TOKENS = 1 << 20, 1 << 24
 #: Text tokenized at once, and pieces of text whose ids a worker remembers.
 SLICE_BYTES, KNOWN_PIECES = 8 << 20, 600_000
-#: Letters that a tokenizer's lower-casing and normalisation leave alone.
-PLAIN_LETTERS = string.ascii_lowercase + "ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+#: Letters that normalisation leaves alone, save for the lower-casing of A to Z.
+PLAIN_LETTERS = string.ascii_letters + "ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
 LOW, FULL = np.uint64(1 << 31), np.uint64(32)
 
 
 class PieceEncoder:
-    """Encodes texts with a tokenizer that drops white space and splits letters from punctuation.
+    """Encodes texts, in pieces if the tokenizer lower-cases, drops white space and splits letters from punctuation.
 
     For such a tokenizer a text's ids are those of its pieces between white space, one after
-    the other, so each distinct piece goes through the tokenizer once and is remembered.
+    the other, so each distinct piece goes through the tokenizer once and is remembered. All
+    other tokenizers get whole texts.
     """
 
     def __init__(self, definition: str):
@@ -61,8 +63,11 @@ class PieceEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[str, bytes] = {}
         split = self.tokenizer.pre_tokenizer.pre_tokenize_str
+        parts = json.loads(definition)
+        kinds = [[step["type"] for step in (parts.get(k) or {}).get(f"{k}s".replace("_t", "t"), [])] for k in ("normalizer", "pre_tokenizer")]
+        self.in_pieces = kinds == [["NFC", "Replace", "Lowercase"], ["Split", "ByteLevel"]] and parts["pre_tokenizer"]["pretokenizers"][0]["invert"]
         self.plain = re.compile(f"[{PLAIN_LETTERS}]+").fullmatch
-        self.as_bytes = {ord(c): split(c)[0][0] for c in PLAIN_LETTERS}
+        self.as_bytes = {ord(c): split(c.lower())[0][0] for c in PLAIN_LETTERS} if self.in_pieces else {}
 
     def _ids(self, pieces: list[str]) -> list[bytes]:
         new = [p for p in pieces if p not in self.known]
@@ -84,8 +89,11 @@ class PieceEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts``, and how many each text has."""
+        if not self.in_pieces:
+            coded = [c.ids for c in self.tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)]
+            return np.concatenate([np.zeros(0, "<u4"), *(np.array(ids, "<u4") for ids in coded)]), np.array([len(ids) for ids in coded], np.int64)
         # A full stop or comma after a plain letter starts a new token, so it can be a piece of its own.
-        apart = pc.replace_substring_regex(pc.ascii_lower(texts), f"([{PLAIN_LETTERS}])([.,])", r"\1 \2")
+        apart = pc.replace_substring_regex(texts, f"([{PLAIN_LETTERS}])([.,])", r"\1 \2")
         lists = pc.ascii_split_whitespace(apart)
         pieces = pc.dictionary_encode(lists.flatten())
         coded = self._ids(pieces.dictionary.to_pylist())

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import math
+import os
 import random
+import string
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -94,7 +97,8 @@ def test_tokens_come_back(spark, docs, no_docs, texts):
 def test_pieces_equal_whole_texts():
     rng = random.Random(3)
     letters = "aabcdeLMst'''.,,!? \n\t\x0b\x1c éÉßİΣσςK09½中文̧́ªﬁ<|>endoftext"
-    texts = ["".join(rng.choices(letters, k=rng.randint(0, 40))) for _ in range(5000)] + ["<|endoftext|> a.<|startoftext|>b.'s"]
+    texts = ["".join(rng.choices(letters, k=rng.randint(0, 40))) for _ in range(5000)] + ["<|endoftext|> a.<|startoftext|>b.'s", "<|ENDOFTEXT|>", "I<|EndOfText|>"]
+    texts += [f"x{a}{mark} {a}.{mark}" for a in string.ascii_uppercase for mark in "\u0301\u030c\u0307\u0327"]
     with open(token_files.tokenizer_path(), encoding="utf-8") as file:
         definition = file.read()
     ids, counts = token_files.PieceEncoder(definition).encode(pa.array(texts))
@@ -102,6 +106,15 @@ def test_pieces_equal_whole_texts():
     assert [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])] == [e.ids for e in whole]
 
 
+def test_other_tokenizers_get_whole_texts():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    texts = ["The  Cat, sat.\n", "", "ÉA b"]
+    ids, counts = token_files.PieceEncoder(definition).encode(pa.array(texts))
+    whole = Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)
+    assert [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])] == [e.ids for e in whole]
+
+
 @pytest.mark.parametrize("size", [0, 1, 1023, 1024, 300_000])
 def test_coder_round_trip(size):
     ids = np.random.default_rng(size).zipf(1.3, size).clip(0, 5000).astype(np.uint32)
@@ -141,6 +154,14 @@ def test_toxicity_on_held_out_texts(spark, no_docs):
     assert toxicity.remove_toxic(no_docs, table).count() == 0
 
 
+def test_rare_toxic_texts_take_part_in_the_fit(spark):
+    # An invented insult in 20 of 4,000 texts, of which some 100 are fitted.
+    rows = [(i, f"ka lo {i % 7} mi" + " groblin" * (i % 200 == 0), int(i % 200 == 0)) for i in range(4000)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    scored = toxicity.score_severity(table, toxicity.fit_severity(table, table, train_rows=100)).where("toxic").collect()
+    assert sorted(r.doc_id for r in scored) == [i for i, _, t in rows if t]
+
+
 def test_rare_toxic_words_count(spark):
     # An invented insult in 20 of 1,000 texts: too few of them are in a fitting sample of 100 to tell.
     rows = [(i, "ka lo mi" + " groblin" * (i % 50 == 0), int(i % 10 == 0)) for i in range(1000)]
@@ -241,3 +262,38 @@ def test_text_after_an_icon_stays(icon):
     after = "" if icon.startswith("<svg><path") else "<svg></svg>"
     page = main_text.parse(f"<body><nav>{icon}Menu</nav><article>Story{after}</article>")
     assert [text for _, text, _ in page.blocks] == ["Story"]
+
+
+LONG = "A long body. " * 20
+
+
+def extracted(spark, pages: list[str]) -> list[str]:
+    rows = [(n, "https://example.org/", page) for n, page in enumerate(pages)]
+    found = main_text.extract_main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string"))
+    return [r.text for r in sorted(found.collect())]
+
+
+def test_pages_with_their_article_elsewhere(spark):
+    usual = f"<body><div class='post'>{LONG}</div></body>"
+    other = f"<body><div class='story'>{LONG}</div><div class='post'>More</div></body>"
+    assert extracted(spark, [usual, usual, usual, other]) == [LONG.strip()] * 4
+
+
+def test_leading_containers_belong_to_the_text(spark):
+    pages = [f"<body><div class='slogan'>We write</div><div class='top'>Title {n}</div><div class='intro'>Intro {n * n}</div>"
+             f"<div class='text'>{LONG}</div><div class='next'>Read {n}</div></body>" for n in (2, 3, 4)]
+    assert extracted(spark, pages) == [f"Title {n}\n\nIntro {n * n}\n\n{LONG.strip()}" for n in (2, 3, 4)]
+
+
+def test_names_inside_articles_and_second_articles(spark):
+    page = (f"<body><main>{LONG}<p>A <span class='notice'>note</span></p><ul class='menu'><li>Soup</ul><ul class='share'><li>Post</ul></main>"
+            "<article>A second one</article><article><a href='/'>Another page</a></article></body>")
+    assert extracted(spark, [page]) == [f"{LONG.strip()}\n\nA note\n\nSoup\n\nA second one"]
+
+
+@pytest.mark.parametrize("tag", ["<div>", "<div></p>", "<section class='a'></nav>", "<svg>"])
+def test_unclosed_tags_take_linear_time(tag):
+    start = time.time()
+    page = main_text.parse(f"<body>{tag * 100_000}Text")
+    main_text.page_text(page, None, [])
+    assert [text for _, text, _ in page.blocks] == ["Text"] and time.time() - start < 3
