@@ -16,11 +16,8 @@ often as they occur; without training texts every token has probability 1.
 
 from __future__ import annotations
 
-import os
-import uuid
 from collections.abc import Iterator
-from dataclasses import dataclass, field
-from urllib.parse import urlparse
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +28,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caselens.llm.common import read_table, saved
+from caselens.llm.shard_files import ShardFiles, mounted_folder, shard_count, store_arrays
 from caselens.llm.token_files import slices
-from caselens.session import run_folder
 
 #: Word hashes have 48 bits; 0 and 1 stand for the start and the end of a text.
 HASH_BITS = np.uint64((1 << 48) - 1)
@@ -111,16 +108,6 @@ def _pairs(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.Record
         yield flush()
 
 
-def store_arrays(folder: str, name: str, **arrays: np.ndarray) -> None:
-    """Write arrays under final names only when complete, so that a repeated task does no harm."""
-    os.makedirs(folder, exist_ok=True)
-    for key, values in arrays.items():
-        part = f"{folder}/{uuid.uuid4().hex}.part"
-        with open(part, "wb") as file:
-            np.save(file, values)
-        os.replace(part, f"{folder}/{name}.{key}.npy")
-
-
 def frequency_counts(n: np.ndarray) -> list[int]:
     """How many of n are 1, 2, 3 and 4."""
     return [int((n == k).sum()) for k in (1, 2, 3, 4)]
@@ -136,58 +123,31 @@ def discounts(seen: list[int]) -> np.ndarray:
 @dataclass
 class BigramModel:
     """Where the arrays lie, and the few numbers that all probabilities share."""
-    folder: str
-    shards: int
+    pair_files: ShardFiles
+    context_files: ShardFiles
+    word_files: ShardFiles
     tokens: int          # N: tokens in training
     words: int           # V: distinct ones, the end included
     pairs: int           # distinct pairs
     pair_discounts: np.ndarray
     word_discounts: np.ndarray
     spare: float         # probability left to all words alike
-    maps: dict[str, np.ndarray] = field(default_factory=dict)
-
-    def __getstate__(self):
-        return self.__dict__ | {"maps": {}}
-
-    def _look_up(self, kind: str, keys: np.ndarray, shard: np.ndarray, *columns: str) -> list[np.ndarray]:
-        """Values of each key in its shard's files; 0 where it is absent. Keys needn't be sorted."""
-        found = [np.zeros(len(keys), np.int64) for _ in columns]
-        order = np.lexsort((keys, shard))
-        bounds = np.searchsorted(shard[order], np.arange(self.shards + 1))
-        for s in np.flatnonzero(np.diff(bounds)):
-            mine = order[bounds[s]:bounds[s + 1]]
-            there, *values = (self._map(f"{kind}-{s}.{c}") for c in ("keys", *columns))
-            if there is None or not len(there):
-                continue
-            at = np.minimum(np.searchsorted(there, keys[mine]), len(there) - 1)
-            hit = there[at] == keys[mine]
-            for out, column in zip(found, values):
-                out[mine[hit]] = column[at[hit]]
-        return found
-
-    def _map(self, name: str) -> np.ndarray | None:
-        if name not in self.maps:
-            path = f"{self.folder}/{name}.npy"
-            self.maps[name] = np.load(path, mmap_mode="r") if os.path.exists(path) else None
-        return self.maps[name]
 
     def score(self, texts: pa.Array) -> list[np.ndarray]:
         """Per text: tokens, known tokens, log10 probability by word frequencies alone, and by the model."""
         hashes, before, n_tokens = token_hashes(texts)
-        shards = np.uint64(self.shards)
         words, of_word = np.unique(hashes, return_inverse=True)
-        count, follows = self._look_up("words", words, (words % shards).astype(np.int64), "n", "contexts")
+        count, follows = self.word_files.find(words, "n", "contexts")[1:]
         base = np.log10((count + 0.5) / (self.tokens + 0.5 * (self.words + 1)))
         single = np.maximum(follows - self.word_discounts[np.minimum(follows, 3)], 0) / max(1, self.pairs)
         single += self.spare / (self.words + 1)
 
         contexts, of_context = np.unique(before, return_inverse=True)
-        total, once, twice, more = self._look_up(
-            "contexts", contexts, (contexts % shards).astype(np.int64), "n", "once", "twice", "more")
+        total, once, twice, more = self.context_files.find(contexts, "n", "once", "twice", "more")[1:]
         free = np.stack([once, twice, more], 1) @ self.pair_discounts[1:]
         free = np.where(total > 0, free / np.maximum(total, 1), 1.0)
         pairs, first, of_pair = np.unique(pair_hash(before, hashes), return_index=True, return_inverse=True)
-        seen, = self._look_up("pairs", pairs, (before[first] % shards).astype(np.int64), "n")
+        _, seen = self.pair_files.find(pairs, "n", shard=(before[first] % np.uint64(self.pair_files.shards)).astype(np.int64))
         kept = np.maximum(seen - self.pair_discounts[np.minimum(seen, 3)], 0)[of_pair] / np.maximum(total, 1)[of_context]
         score = np.log10(kept + free[of_context] * single[of_word])
 
@@ -196,19 +156,11 @@ class BigramModel:
         return [n_tokens.astype(np.int64), sums[0].astype(np.int64), sums[1], sums[2]]
 
 
-def mounted_folder(spark: SparkSession, folder: str | None) -> str:
-    """The path under which all executors see the model's folder."""
-    url = urlparse(folder or run_folder(spark, "bigram-model"))
-    if url.scheme not in ("", "file"):
-        raise ValueError(f"{url.geturl()} can't be mapped into memory; name a folder that all executors mount")
-    return url.path
-
-
 def train(texts: DataFrame, folder: str | None = None) -> BigramModel:
     """Count the word pairs of ``texts`` (text) and store the model in a folder that all executors see."""
     spark = texts.sparkSession
-    path = mounted_folder(spark, folder)
-    shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    path = mounted_folder(spark, folder, "bigram-model")
+    shards = shard_count(texts)
 
     def merge(table: pa.Table) -> pa.Table:
         shard = table.column("shard")[0].as_py()
@@ -216,7 +168,7 @@ def train(texts: DataFrame, folder: str | None = None) -> BigramModel:
         context, word, n = np.repeat(columns[0], columns[1].astype(np.int64)), columns[2], columns[3].astype(np.int64)
         keys, first, (n,) = summed(pair_hash(context, word), n)
         context, word = context[first], word[first]
-        store_arrays(path, f"pairs-{shard}", keys=keys, n=n.astype(np.uint32))
+        store_arrays(path, f"pairs-{shard}", keys=keys, n=n)
         heads, _, (total, once, twice, more) = summed(context, n, *((c).astype(np.int64) for c in (n == 1, n == 2, n > 2)))
         store_arrays(path, f"contexts-{shard}", keys=heads, n=total, **{
             k: v.astype(np.uint32) for k, v in (("once", once), ("twice", twice), ("more", more))})
@@ -226,7 +178,7 @@ def train(texts: DataFrame, folder: str | None = None) -> BigramModel:
         bounds = np.searchsorted(target[order], np.arange(shards + 1))
         parts = [(s, order[bounds[s]:bounds[s + 1]]) for s in np.flatnonzero(np.diff(bounds))]
         seen = frequency_counts(n)
-        return pa.table({"shard": pa.array([s for s, _ in parts], pa.int64()),
+        return pa.table({"source": pa.array([shard] * len(parts), pa.int64()), "shard": pa.array([s for s, _ in parts], pa.int64()),
                          "words": [pack(words[p]) for _, p in parts], "n": [pack(uses[p]) for _, p in parts],
                          "contexts": [pack(follows[p]) for _, p in parts],
                          # The shard's own numbers stand in its first row alone.
@@ -237,15 +189,15 @@ def train(texts: DataFrame, folder: str | None = None) -> BigramModel:
         words, n, contexts = (np.concatenate([unpack(x) for x in table.column(c).to_pylist()]) for c in ("words", "n", "contexts"))
         keys, _, (n, contexts) = summed(words, n.astype(np.int64), contexts.astype(np.int64))
         store_arrays(path, f"words-{shard}", keys=keys, n=n, contexts=contexts)
-        return pa.table({"tokens": [int(n.sum())], "words": [len(keys)], "pairs": [int(contexts.sum())],
+        return pa.table({"shard": [shard], "tokens": [int(n.sum())], "words": [len(keys)], "pairs": [int(contexts.sum())],
                          "seen": pa.array([frequency_counts(contexts)], pa.list_(pa.int64()))})
 
     pairs = texts.select("text").mapInArrow(
         lambda batches: _pairs(batches, shards), "shard bigint, contexts binary, runs binary, words binary, n binary")
     by_word = saved(pairs.groupBy("shard").applyInArrow(
-        merge, "shard bigint, words binary, n binary, contexts binary, seen array<bigint>"), "bigram-words")
-    totals = saved(by_word.drop("seen").groupBy("shard").applyInArrow(
-        merge_words, "tokens bigint, words bigint, pairs bigint, seen array<bigint>"), "bigram-totals")
+        merge, "source bigint, shard bigint, words binary, n binary, contexts binary, seen array<bigint>"), "bigram-words")
+    totals = saved(by_word.drop("source", "seen").groupBy("shard").applyInArrow(
+        merge_words, "shard bigint, tokens bigint, words bigint, pairs bigint, seen array<bigint>"), "bigram-totals")
 
     def added(df: DataFrame, *names: str) -> list[int]:
         return [x or 0 for x in df.agg(*(F.sum(n) for n in names), *(F.sum(F.col("seen")[i]) for i in range(4))).first()]
@@ -254,7 +206,10 @@ def train(texts: DataFrame, folder: str | None = None) -> BigramModel:
     word_discounts = discounts(word_seen)
     # Words seen after three or more contexts are all that aren't seen after one or two.
     spare = word_discounts[1:] @ [word_seen[0], word_seen[1], words - word_seen[0] - word_seen[1]] / n_pairs if n_pairs else 1.0
-    return BigramModel(path, shards, tokens, words, n_pairs, discounts(added(by_word)), word_discounts, float(spare))
+    counted = frozenset(r[0] for r in by_word.select("source").distinct().collect())
+    listed = frozenset(r[0] for r in totals.select("shard").collect())
+    files = (ShardFiles(path, name, shards, written) for name, written in (("pairs", counted), ("contexts", counted), ("words", listed)))
+    return BigramModel(*files, tokens, words, n_pairs, discounts(added(by_word)), word_discounts, float(spare))
 
 
 def score_texts(docs: DataFrame, model: BigramModel) -> DataFrame:

@@ -23,7 +23,6 @@ the kept text is binary.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,10 +32,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caselens.llm.common import read_table, saved
-from caselens.llm.language_model import mounted_folder, store_arrays
 from caselens.llm.repeats import HashSet, Runs, anchored_runs, mixed, recurring, run_hashes
+from caselens.llm.shard_files import ShardFiles, mounted_folder, shard_count, store_arrays
 from caselens.llm.token_files import slices
-from caselens.session import run_folder
 
 LENGTH, GRAM = 200, 32
 CHUNK_PIECES, LARGE_ANCHOR, SLICE = 10_000, 10_000, 2 << 20
@@ -96,12 +94,12 @@ def recurring_places(texts: list[bytes], group: np.ndarray, anchor: np.ndarray,
     return np.split(place[by], np.searchsorted(owner[by], np.arange(1, m)))
 
 
-def large_anchors(found: DataFrame, folder: str, limit: int) -> HashSet:
+def large_anchors(found: DataFrame, folder: str, limit: int, shards: int) -> HashSet:
     """The anchors of more than ``limit`` of the pieces ``found``."""
     def twice(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         yield np.repeat(batch.column(0).to_numpy().view(np.uint64), 2)  # only what is given twice is stored
 
-    return recurring(found.groupBy("anchor").count().where(F.col("count") > limit).select("anchor"), twice, folder, "large-anchors")
+    return recurring(found.groupBy("anchor").count().where(F.col("count") > limit).select("anchor"), twice, folder, "large-anchors", shards)
 
 
 def of_anchors(found: DataFrame, anchors: HashSet, inside: bool) -> DataFrame:
@@ -113,7 +111,7 @@ def of_anchors(found: DataFrame, anchors: HashSet, inside: bool) -> DataFrame:
     return found.mapInArrow(run, found.schema)
 
 
-def spans_by_hash(found: DataFrame, folder: str, length: int) -> DataFrame:
+def spans_by_hash(found: DataFrame, folder: str, length: int, shards: int) -> DataFrame:
     """(piece, begin, stop): where strings recur in the pieces ``found``, however many share an anchor."""
     def strings(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Number of the text, place in it and hash of each string."""
@@ -127,7 +125,7 @@ def spans_by_hash(found: DataFrame, folder: str, length: int) -> DataFrame:
         for start, n in slices(batch.column(0), SLICE):
             yield strings(batch.column(0).slice(start, n))[2]
 
-    known = recurring(found.select("text"), hashes, folder, "strings")
+    known = recurring(found.select("text"), hashes, folder, "strings", shards)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -146,10 +144,9 @@ def spans_by_hash(found: DataFrame, folder: str, length: int) -> DataFrame:
     return found.select("piece", "text").dropDuplicates(["piece"]).mapInArrow(run, SPANS)
 
 
-def find_repeats(found: DataFrame, folder: str, length: int, limit: int = LARGE_ANCHOR) -> int:
-    """Store, by piece hash, which places recur in the pieces ``found`` (anchor, piece, place, text); returns the shards."""
-    shards = int(found.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    large = large_anchors(found, folder, limit)
+def find_repeats(found: DataFrame, folder: str, length: int, shards: int, limit: int = LARGE_ANCHOR) -> ShardFiles:
+    """Store, by piece hash, which places recur in the pieces ``found`` (anchor, piece, place, text)."""
+    large = large_anchors(found, folder, limit, shards)
     whole = of_anchors(found, large, False) if large.size else found
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -194,18 +191,18 @@ def find_repeats(found: DataFrame, folder: str, length: int, limit: int = LARGE_
 
     spans = whole.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(run, SPANS)
     if large.size:
-        spans = spans.union(spans_by_hash(of_anchors(found, large, True), folder, length))
+        spans = spans.union(spans_by_hash(of_anchors(found, large, True), folder, length, shards))
 
     def store(table: pa.Table) -> pa.Table:
         table = table.sort_by("piece")
         shard = table.column("shard")[0].as_py()
         store_arrays(folder, f"spans-{shard}", keys=table.column("piece").to_numpy(),
                      begin=table.column("begin").to_numpy(), stop=table.column("stop").to_numpy())
-        return pa.table({"size": [table.num_rows]})
+        return pa.table({"shard": [shard]})
 
-    saved(spans.withColumn("shard", F.pmod("piece", F.lit(shards)))
-          .groupBy("shard").applyInArrow(store, "size bigint"), "byte-spans")
-    return shards
+    stored = saved(spans.withColumn("shard", F.pmod("piece", F.lit(shards)))
+                   .groupBy("shard").applyInArrow(store, "shard bigint"), "byte-spans")
+    return ShardFiles(folder, "spans", shards, frozenset(r.shard for r in stored.collect()))
 
 
 def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH, folder: str | None = None,
@@ -214,14 +211,15 @@ def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH, folder: str | N
 
     ``folder`` must be one that all executors mount. No task compares more than ``limit`` pieces of one anchor.
     """
-    folder = mounted_folder(docs.sparkSession, folder or run_folder(docs.sparkSession, "repeated-bytes"))
+    folder = mounted_folder(docs.sparkSession, folder, "repeated-bytes")
+    shards = shard_count(docs)
 
     def anchor_hashes(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         for start, n in slices(batch.column(0), SLICE):
             runs = anchored_runs(*text_bytes(batch.column(0).slice(start, n)), length, GRAM)
             yield runs.grams[np.unique(runs.anchor)]
 
-    anchors = recurring(docs.select("text"), anchor_hashes, folder, "anchors")
+    anchors = recurring(docs.select("text"), anchor_hashes, folder, "anchors", shards)
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -234,10 +232,9 @@ def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH, folder: str | N
                                                  ["anchor", "piece", "place", "text"])
 
     found = saved(docs.select("text").mapInArrow(cut_out, "anchor bigint, piece bigint, place int, text binary"), "byte-pieces")
-    shards = find_repeats(found, folder, length, limit)
+    spans = find_repeats(found, folder, length, shards, limit)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        maps: dict[int, list[np.ndarray]] = {}
         for batch in batches:
             for first, n in slices(batch.column(1), SLICE):
                 data, ends = text_bytes(batch.column(1).slice(first, n))
@@ -245,11 +242,8 @@ def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH, folder: str | N
                 piece = piece.view(np.int64)
                 change = np.zeros(len(data) + 1, np.int32)
                 for s in np.unique(piece % shards):
-                    if s not in maps:
-                        names = [f"{folder}/spans-{s}.{c}.npy" for c in ("keys", "begin", "stop")]
-                        maps[s] = [np.load(p, mmap_mode="r") for p in names] if os.path.exists(names[0]) else []
-                    if maps[s]:
-                        keys, starts, stops = maps[s]
+                    if s in spans.written:
+                        keys, starts, stops = (spans.column(s, c) for c in ("keys", "begin", "stop"))
                         mine = piece % shards == s
                         low = np.searchsorted(keys, piece[mine])
                         count = np.searchsorted(keys, piece[mine], "right") - low
@@ -260,8 +254,8 @@ def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH, folder: str | N
                 rows, at = [], 0
                 for end in ends.tolist():
                     mine = gone[at:end]
-                    spans = int(mine[:1].sum() + (mine[1:] & ~mine[:-1]).sum())
-                    rows.append((data[at:end][~mine].tobytes(), len(mine), int(mine.sum()), spans))
+                    n_spans = int(mine[:1].sum() + (mine[1:] & ~mine[:-1]).sum())
+                    rows.append((data[at:end][~mine].tobytes(), len(mine), int(mine.sum()), n_spans))
                     at = end
                 kept, *numbers = zip(*rows)
                 yield pa.RecordBatch.from_arrays(

@@ -29,10 +29,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caselens.llm.common import read_table, saved
-from caselens.llm.language_model import mounted_folder
 from caselens.llm.repeats import HashSet, Runs, anchored_runs, covered, recurring, run_hashes
+from caselens.llm.shard_files import mounted_folder, shard_count
 from caselens.llm.token_files import slices
-from caselens.session import run_folder
 
 WINDOW, PHRASE = 35, 6
 #: Phrases in one automaton (some 100 MB).
@@ -60,8 +59,8 @@ def suspects(runs: Runs, anchors: HashSet) -> np.ndarray:
     return anchors.has(runs.grams[places])[of_run] if len(places) else np.zeros(0, bool)
 
 
-def compile_automata(docs: DataFrame, anchors: HashSet, confirmed: HashSet, folder: str, window: int) -> int:
-    """Store automata of the anchor phrases of all confirmed windows; returns their number."""
+def compile_automata(docs: DataFrame, anchors: HashSet, confirmed: HashSet, folder: str, window: int) -> list[int]:
+    """Store automata of the anchor phrases of all confirmed windows; returns their numbers."""
     def phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, n in slices(batch.column(0)):
@@ -90,10 +89,11 @@ def compile_automata(docs: DataFrame, anchors: HashSet, confirmed: HashSet, fold
         os.replace(part, f"{folder}/{number}.automaton")
         return pa.table({"number": [number]})
 
-    if count:
-        saved(distinct.withColumn("number", F.pmod(F.xxhash64("phrase"), F.lit(count)))
-              .groupBy("number").applyInArrow(compiled, "number bigint"), "phrase-automata")
-    return count
+    if not count:
+        return []
+    stored = saved(distinct.withColumn("number", F.pmod(F.xxhash64("phrase"), F.lit(count)))
+                   .groupBy("number").applyInArrow(compiled, "number bigint"), "phrase-automata")
+    return [r.number for r in stored.collect()]
 
 
 def remove_repeated_phrases(docs: DataFrame, window: int = WINDOW, folder: str | None = None) -> DataFrame:
@@ -101,14 +101,15 @@ def remove_repeated_phrases(docs: DataFrame, window: int = WINDOW, folder: str |
 
     ``folder`` must be one that all executors mount.
     """
-    folder = mounted_folder(docs.sparkSession, folder or run_folder(docs.sparkSession, "repeated-phrases"))
+    folder = mounted_folder(docs.sparkSession, folder, "repeated-phrases")
+    shards = shard_count(docs)
 
     def anchor_hashes(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         for start, n in slices(batch.column(0)):
             runs = anchored_runs(*word_hashes(batch.column(0).slice(start, n)), window, PHRASE)
             yield runs.grams[np.unique(runs.anchor)]
 
-    anchors = recurring(docs.select("text"), anchor_hashes, folder, "phrases")
+    anchors = recurring(docs.select("text"), anchor_hashes, folder, "phrases", shards)
 
     def window_hashes(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         for start, n in slices(batch.column(0)):
@@ -118,7 +119,7 @@ def remove_repeated_phrases(docs: DataFrame, window: int = WINDOW, folder: str |
             if likely.any():
                 yield run_hashes(hashes, window)[runs.place[likely]]
 
-    confirmed = recurring(docs.select("text"), window_hashes, folder, "windows")
+    confirmed = recurring(docs.select("text"), window_hashes, folder, "windows", shards)
     automata = compile_automata(docs, anchors, confirmed, folder, window)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,16 +129,14 @@ def remove_repeated_phrases(docs: DataFrame, window: int = WINDOW, folder: str |
             before = np.cumsum([0] + [len(h) for h, _ in parts])
             ends = np.concatenate([e + b for (_, e), b in zip(parts, before)])
             coded, near = letters(hashes).tobytes().decode("ascii"), np.zeros(len(hashes) + 1, np.int32)
-            for number in range(automata):
-                path = f"{folder}/{number}.automaton"
-                if os.path.exists(path):
-                    with open(path, "rb") as file:
-                        automaton = pickle.load(file)
-                    stops = np.fromiter((end for end, _ in automaton.iter(coded)), np.int64)
-                    places = (stops[stops % 2 == 1] + 1) // 2 - PHRASE
-                    # Windows that hold the phrase start up to so many words before it.
-                    np.add.at(near, np.maximum(places - (window - PHRASE), 0), 1)
-                    np.add.at(near, places + 1, -1)
+            for number in automata:
+                with open(f"{folder}/{number}.automaton", "rb") as file:
+                    automaton = pickle.load(file)
+                stops = np.fromiter((end for end, _ in automaton.iter(coded)), np.int64)
+                places = (stops[stops % 2 == 1] + 1) // 2 - PHRASE
+                # Windows that hold the phrase start up to so many words before it.
+                np.add.at(near, np.maximum(places - (window - PHRASE), 0), 1)
+                np.add.at(near, places + 1, -1)
             start_of = np.repeat(ends, np.diff(ends, prepend=0))
             place = np.flatnonzero((np.cumsum(near[:-1]) > 0) & (np.arange(len(hashes)) + window <= start_of))
             if len(place):

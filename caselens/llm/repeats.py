@@ -9,17 +9,16 @@ memory, in a folder that all executors mount.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from caselens.llm.common import saved
-from caselens.llm.language_model import MIX, store_arrays
+from caselens.llm.language_model import MIX
+from caselens.llm.shard_files import ShardFiles, store_arrays
 
 #: Bits that hold a place in the arrays handled at once.
 PLACE_BITS = np.uint64(32)
@@ -77,31 +76,13 @@ def anchored_runs(symbols: np.ndarray, ends: np.ndarray, length: int, gram: int)
 
 
 @dataclass
-class HashSet:
+class HashSet(ShardFiles):
     """Hashes stored in one sorted array per shard."""
-    folder: str
-    name: str
-    shards: int
-    size: int
-    maps: dict[int, np.ndarray | None] = field(default_factory=dict)
-
-    def __getstate__(self):
-        return self.__dict__ | {"maps": {}}
+    size: int = 0
 
     def has(self, keys: np.ndarray) -> np.ndarray:
         keys, back = np.unique(keys, return_inverse=True)
-        found = np.zeros(len(keys), bool)
-        shard = keys % np.uint64(self.shards)
-        order = np.argsort(shard, kind="stable")
-        bounds = np.searchsorted(shard[order], np.arange(self.shards + 1, dtype=np.uint64))
-        for s in np.flatnonzero(np.diff(bounds)):
-            if s not in self.maps:
-                path = f"{self.folder}/{self.name}-{s}.keys.npy"
-                self.maps[s] = np.load(path, mmap_mode="r") if os.path.exists(path) else None
-            there, mine = self.maps[s], order[bounds[s]:bounds[s + 1]]
-            if there is not None and len(there):
-                found[mine] = there[np.minimum(np.searchsorted(there, keys[mine]), len(there) - 1)] == keys[mine]
-        return found[back]
+        return self.find(keys)[0][back]
 
 
 def dealt(keys: np.ndarray, shards: int) -> pa.RecordBatch:
@@ -116,9 +97,9 @@ def dealt(keys: np.ndarray, shards: int) -> pa.RecordBatch:
         [keys[order[bounds[s]:bounds[s + 1]]].tobytes() for s in full], pa.binary())], ["shard", "keys"])
 
 
-def recurring(docs: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator[np.ndarray]], folder: str, name: str) -> HashSet:
+def recurring(docs: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator[np.ndarray]], folder: str, name: str,
+              shards: int) -> HashSet:
     """Store the hashes that ``hashes`` gives more than once for all rows of ``docs`` together."""
-    shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
@@ -135,10 +116,11 @@ def recurring(docs: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator[np.nd
         keys = np.sort(np.concatenate([np.frombuffer(k, np.uint64) for k in table.column("keys").to_pylist()]))
         keys = np.unique(keys[1:][keys[1:] == keys[:-1]])
         store_arrays(folder, f"{name}-{table.column('shard')[0].as_py()}", keys=keys)
-        return pa.table({"size": [len(keys)]})
+        return pa.table({"shard": table.column("shard")[:1], "size": [len(keys)]})
 
-    sizes = saved(docs.mapInArrow(run, "shard bigint, keys binary").groupBy("shard").applyInArrow(merge, "size bigint"), name)
-    return HashSet(folder, name, shards, sizes.agg(F.sum("size")).first()[0] or 0)
+    sizes = saved(docs.mapInArrow(run, "shard bigint, keys binary").groupBy("shard").applyInArrow(merge, "shard bigint, size bigint"),
+                  name).collect()
+    return HashSet(folder, name, shards, frozenset(r.shard for r in sizes), size=sum(r["size"] for r in sizes))
 
 
 def covered(place: np.ndarray, length: int, size: int) -> np.ndarray:

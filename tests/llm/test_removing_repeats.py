@@ -5,11 +5,14 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from caselens.llm.decontamination import find_contamination, remove_contaminated
+from caselens.llm.language_model import train
 from caselens.llm.repeated_bytes import large_anchors, of_anchors, recurring_places, remove_repeated_bytes, spans_by_hash
 from caselens.llm.repeated_phrases import remove_repeated_phrases
 
@@ -53,9 +56,9 @@ def test_common_passage_is_spread(spark, tmp_path):
     # 50 different pieces share an anchor: none of them may go to a task that compares whole anchors.
     rows = [(5, i, 0, b"%c" % (65 + i) + b"x" * 200) for i in range(50)] + [(6, 50, 0, b"y" * 200)]
     found = spark.createDataFrame(rows, "anchor bigint, piece bigint, place int, text binary")
-    large = large_anchors(found, str(tmp_path), 20)
+    large = large_anchors(found, str(tmp_path), 20, 8)
     assert [r.anchor for r in of_anchors(found, large, False).collect()] == [6]
-    spans = spans_by_hash(of_anchors(found, large, True), str(tmp_path), 200).collect()
+    spans = spans_by_hash(of_anchors(found, large, True), str(tmp_path), 200, 8).collect()
     assert sorted(map(tuple, spans)) == [(i, 1, 201) for i in range(50)]
 
 
@@ -106,3 +109,11 @@ def test_benchmark_passages(spark, docs, no_docs, texts):
     assert {r.doc_id for r in clean.collect()} == {i for i in texts if not got[i].n_hit}
     assert find_contamination(no_docs, table).count() == 0
     assert find_contamination(docs, table.limit(0)).where("n_hit > 0").count() == 0
+
+
+def test_files_out_of_sight_are_an_error(spark, docs, tmp_path):
+    model = train(docs, str(tmp_path / "model"))
+    hidden = replace(model, **{f: replace(getattr(model, f), folder=str(tmp_path), maps={}) for f in ("pair_files", "context_files", "word_files")})
+    assert model.score(pa.array(["ka lo"]))[1][0] > 0
+    with pytest.raises(FileNotFoundError, match="mounted on all executors"):
+        hidden.score(pa.array(["ka lo"]))
