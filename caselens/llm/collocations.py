@@ -8,10 +8,10 @@ subphrases have reached the threshold. Every phrase is counted for one full cycl
 starts, so that its count is exact. Scanning ends when no phrase is left to count.
 
 A scan is a Spark job over coded texts. Its tasks add up their own counts and deal them out by
-the phrases' hashes, and each shard brings its counts up to date. With each phrase goes the number
-of a block that holds it, so that in the end only this block spells it out. Phrases that have reached the
-threshold are stored as sorted arrays that the next scan's workers map into memory. The score
-then compares a phrase's count with what its parts' counts would give by chance.
+the phrases' hashes, and each shard brings its counts up to date. With each phrase goes the
+number of a block that holds it, so that in the end only this block spells it out. Phrases that
+have reached the threshold are stored as sorted arrays that the next scan's workers map into
+memory. The score then compares a phrase's count with what its parts' counts would give by chance.
 
 Everything is counted per language. Defined results for odd rows: a null text has no words, a
 null language counts as ``und``; repeated rows count as often as they occur; no documents give no
@@ -43,7 +43,7 @@ LEAST_COUNT, LONGEST, REPORTED = 100, 5, 2000
 ABSORBED_PERCENT = 100
 PARTS = 3
 #: Text coded at once, phrases added up in a task before they are sent on, and text per shard of counts.
-SLICE_BYTES, HELD_PHRASES, SHARD_BYTES = 8 << 20, 3_000_000, 16 << 20
+SLICE_BYTES, HELD_PHRASES, SHARD_BYTES = 3 << 20, 1_500_000, 16 << 20
 #: A phrase's key is its hash, with its length in the last bits.
 LENGTH_BITS = np.uint64(7)
 #: Columns of a shard's phrases: counts, a block that holds each, the scan from which it is counted, and the scan after
@@ -152,7 +152,8 @@ def scan(blocks: DataFrame, number: int, parts: int, shards: int, frequent: Shar
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, ...]] = []
         for batch in batches:
-            for block, distinct, places in zip(*(batch.column(i).to_pylist() for i in range(3))):
+            for i in range(len(batch)):
+                block, distinct, places = (column[i].as_py() for column in batch.columns)
                 hashes = unpacked(distinct, np.uint64)[unpacked(places, np.uint32)]
                 for _, _, keys, starts in first_scans(hashes, frequent):
                     now = starts + parts > number
@@ -221,7 +222,8 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT, parts: int = PAR
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for i in range(len(batch)):  # one block at a time, as their words take much memory
+                row = batch.slice(i, 1).to_pylist()[0]
                 places = unpacked(row["places"], np.uint32)
                 for length, at, keys, _ in first_scans(unpacked(row["hashes"], np.uint64)[places], frequent):
                     keys, first = np.unique(keys, return_index=True)
