@@ -4,6 +4,8 @@
     python -m caselens.plans.cli train --corpus C --output O [--rate R --l2 L --tolerance T --max-iter N]
     python -m caselens.plans.cli evaluate --weights M --test-corpus C --output O
     python -m caselens.plans.cli evaluate-reports --reports R --train-corpus C --test-corpus D --output O
+    python -m caselens.plans.cli fit --corpus C --output O [--l2 L]
+    python -m caselens.plans.cli find-cases --corpus C --weights M --output O [--threshold T --on-malformed error]
     python -m caselens.plans.cli train-evaluate --train-corpus C --test-corpus D --output O
 
 Corpora, word lists, reports and weight tables are Parquet tables with the
@@ -19,8 +21,9 @@ from __future__ import annotations
 
 import argparse
 
+from caselens.operators.scoring import DEFAULT_THRESHOLD
 from caselens.operators.training import TrainSettings
-from caselens.plans import jobs
+from caselens.plans import fitting, jobs
 from caselens.session import build_session
 
 
@@ -75,6 +78,21 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--reports-format", choices=["parquet", "text"], default="parquet")
     _add_format(p)
 
+    p = sub.add_parser("fit", help="fit a model to the exact minimum of its cost")
+    p.add_argument("--corpus", required=True)
+    p.add_argument("--output", required=True)
+    p.add_argument("--l2", type=float, default=fitting.L2)
+    p.add_argument("--dictionary-size", type=int, default=20_000)
+    _add_format(p)
+
+    p = sub.add_parser("find-cases", help="list the documents that saved models take for court cases")
+    p.add_argument("--corpus", required=True)
+    p.add_argument("--weights", required=True)
+    p.add_argument("--output", required=True)
+    p.add_argument("--threshold", type=float, default=DEFAULT_THRESHOLD)
+    p.add_argument("--on-malformed", choices=["quarantine", "error"], default="quarantine")
+    _add_format(p)
+
     p = sub.add_parser("train-evaluate", help="train, then evaluate on a test corpus")
     p.add_argument("--train-corpus", required=True)
     p.add_argument("--test-corpus", required=True)
@@ -96,6 +114,11 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "evaluate":
         result = jobs.evaluate_weight_table(spark, args.weights, args.test_corpus, args.output,
                                             corpus_format=args.format)
+    elif args.command == "fit":
+        result = fitting.train_to_minimum(spark, args.corpus, args.output, args.l2, args.dictionary_size, args.format)
+    elif args.command == "find-cases":
+        result = jobs.find_court_cases(spark, args.corpus, args.weights, args.output, args.threshold, args.on_malformed,
+                                       args.format)
     elif args.command == "evaluate-reports":
         result = jobs.evaluate_report_model(spark, args.reports, args.train_corpus,
                                             args.test_corpus, args.output, corpus_format=args.format,
