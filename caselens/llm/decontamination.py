@@ -22,7 +22,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caselens.llm.common import let, read_table, saved
+from caselens.llm.common import free_name, let, read_table, saved
 
 #: Consecutive words that make a hit, and the words that one fingerprint spans.
 WINDOW, GRAM = 10, 5
@@ -143,9 +143,10 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW,
 
 def remove_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The rows of ``docs`` in which no window of a benchmark item occurs."""
+    same_id, same_text = free_name(docs, "dirty_id"), free_name(docs, "dirty_key")
     dirty = (find_contamination(docs, items).where("n_hit > 0")
-             .select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct())
-    return docs.join(dirty, (docs["doc_id"] == F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_key")), "left_anti")
+             .select(F.col("doc_id").alias(same_id), F.col("text_key").alias(same_text)).distinct())
+    return docs.join(dirty, (docs["doc_id"] == F.col(same_id)) & (F.xxhash64(docs["text"]) == F.col(same_text)), "left_anti")
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from caselens.llm.common import WORD_PATTERN, read_table, saved
+from caselens.llm.common import WORD_PATTERN, free_name, read_table, saved
 
 MAX_EPOCHS = 3.0
 SEED = 20_011
@@ -137,8 +137,9 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None,
     """The mixed corpus: the columns of ``docs``, each row as often as the mix takes it."""
     _, plan = plan_documents(docs, weights, max_epochs, seed)
     times = F.array_repeat(F.lit(True), copies(sampling_key(F.col("d.doc_id"), seed)))
+    name = free_name(docs, "taken")
     return (docs.alias("d").join(plan.alias("p"), F.col("d.source").eqNullSafe(F.col("p.source")))
-            .select("d.*", F.explode(times).alias("_taken")).drop("_taken"))
+            .select("d.*", F.explode(times).alias(name)).drop(name))
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

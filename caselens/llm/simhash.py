@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caselens.llm.common import connected_components, read_table, saved
+from caselens.llm.common import connected_components, free_name, read_table, saved
 
 SHINGLE, RADIUS, SEED = 3, 3, 42
 #: Fingerprints in a part of a shard, and pairs of query and node looked at together.
@@ -185,8 +185,9 @@ def keep_one_of_each(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADI
 
     Rows that share a doc_id are one document.
     """
-    first = near_duplicates(docs, shingle, radius).select(F.col("component_id").alias("_id")).distinct()
-    return docs.join(first, docs["doc_id"] == F.col("_id"), "left_semi").dropDuplicates(["doc_id"])
+    name = free_name(docs, "first_id")
+    first = near_duplicates(docs, shingle, radius).select(F.col("component_id").alias(name)).distinct()
+    return docs.join(first, docs["doc_id"] == F.col(name), "left_semi").dropDuplicates(["doc_id"])
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Every stage takes the documents that the stage before it kept, stored as Parquet, and returns
 those that it keeps itself, with the same columns; the last one stores their token ids and
-describes them. A stopped run can go on from the last stage that was stored.
+describes them. Every run starts anew, in folders of its own.
 """
 
 from __future__ import annotations

@@ -9,6 +9,7 @@ import pytest
 SYLLABLES = ["ka", "lo", "mi", "ter", "an", "os", "ev", "ru"]
 #: Columns that clash with names the operators use themselves.
 COLUMNS = "doc_id bigint, text string, source string, key string, target double, n int"
+CLASHING = ["first_id", "dirty_id", "dirty_key", "taken", "_id", "_key", "_taken"]
 
 
 def words(rng: random.Random, n: int) -> list[str]:

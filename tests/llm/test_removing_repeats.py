@@ -13,8 +13,11 @@ import pytest
 
 from caselens.llm.decontamination import find_contamination, remove_contaminated
 from caselens.llm.language_model import train
+from caselens.llm.mixing import mix_sources
 from caselens.llm.repeated_bytes import large_anchors, of_anchors, recurring_places, remove_repeated_bytes, spans_by_hash
 from caselens.llm.repeated_phrases import remove_repeated_phrases
+from caselens.llm.simhash import keep_one_of_each
+from tests.llm.conftest import CLASHING
 
 
 def repeated(symbols: dict, length: int) -> dict:
@@ -117,3 +120,11 @@ def test_files_out_of_sight_are_an_error(spark, docs, tmp_path):
     assert model.score(pa.array(["ka lo"]))[1][0] > 0
     with pytest.raises(FileNotFoundError, match="mounted on all executors"):
         hidden.score(pa.array(["ka lo"]))
+
+
+@pytest.mark.parametrize("stage", [keep_one_of_each, mix_sources, lambda d: remove_contaminated(d, d.selectExpr("'x' AS item_id", "text").limit(1))])
+def test_columns_named_like_the_stages_own(spark, stage):
+    table = spark.createDataFrame([(i, "ka lo " * (12 + i), "s", *["kept"] * len(CLASHING)) for i in range(4)],
+                                  ", ".join(["doc_id bigint", "text string", "source string", *(f"{c} string" for c in CLASHING)]))
+    rows = stage(table)
+    assert rows.columns == table.columns and all(r.taken == r._taken == "kept" for r in rows.collect())
