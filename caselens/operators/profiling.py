@@ -1,6 +1,6 @@
 """Corpus checks and profiles: line classes, duplicates, merged ids, lengths, coverage.
 
-All of them are single-pass aggregations with map-side partial aggregation, so a
+All of them are aggregations with map-side partial aggregation, so a
 hot value (a blank line repeated everywhere, an id stamped on many lines)
 collapses to one partial row per task before any shuffle.
 """
@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from caselens.functions import text as tx
 from caselens.operators.parsing import corpus_tokens, documents, token_postings
-from caselens.operators.vocabulary import DICTIONARY_SIZE, bounded_broadcast, word_counts
+from caselens.operators.vocabulary import BROADCAST_ROW_LIMIT, DICTIONARY_SIZE, bounded_broadcast, word_counts
+from caselens.session import run_folder
 
 LINE_CLASSES = ["filtered", "malformed", "no_tokens", "document"]
 QUANTILES = [0.5, 0.9, 0.99]
@@ -33,7 +34,18 @@ def corpus_quality_report(lines: DataFrame) -> DataFrame:
 
 
 def duplicate_lines(lines: DataFrame) -> DataFrame:
-    """(value, copies) for every exact line value stored two or more times."""
+    """(value, copies) for every exact line value stored two or more times.
+
+    A first pass counts 64-bit hashes, so that only lines whose hash recurs move as text.
+    Their full values are then counted, which keeps chance matches out.
+    """
+    key, path = F.xxhash64("value"), run_folder(lines.sparkSession, "recurring-lines")
+    (lines.groupBy(key.alias("key")).agg(F.count(F.lit(1)).alias("n"))
+     .where("n > 1").select("key").write.parquet(path))
+    recurring = lines.sparkSession.read.schema("key bigint").parquet(path)
+    if recurring.count() <= BROADCAST_ROW_LIMIT:
+        lines = lines.join(F.broadcast(recurring), key == F.col("key"), "left_semi")
+    # With more of them, a join would move all texts: the grouping below does so once.
     return (lines.groupBy("value").agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") > 1))
 

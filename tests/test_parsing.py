@@ -100,3 +100,11 @@ def test_token_postings_keep_repeats_and_merge_ids(spark):
               .agg(F.count("*").alias("n")).collect()}
     assert counts == {("1", "a"): 4, ("1", "b"): 2, ("2", "b"): 1}
     assert pa.prefix_label(pa.parse_documents(lines)).count() == 2
+
+
+@pytest.mark.parametrize("broadcast_limit", [1000, 0])
+def test_duplicate_lines(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(pr, "BROADCAST_ROW_LIMIT", broadcast_limit)
+    lines = lines_df(spark, ["a", "b", "a", "", "", "", "a ", "B"])
+    assert {tuple(r) for r in pr.duplicate_lines(lines).collect()} == {("a", 2), ("", 3)}
+    assert pr.duplicate_lines(lines.limit(0)).count() == 0
