@@ -5,8 +5,9 @@ a node's vantage point splits its vectors into a near and a far half, and keeps
 distances in each. By the triangle inequality, a half can't hold anything nearer to a query
 than the gap between the query's own distance and that range. A search skips a half when
 ``factor`` times this gap exceeds the worst neighbour found so far: factor 1 gives exact
-results, larger factors skip more. Queries are sent to all trees in blocks of bounded size,
-and each tree answers a whole block at once.
+results, larger factors skip more. Queries are dealt into blocks of bounded size, and Spark
+brings every block together with every few trees, so neither passes through the driver. Each
+tree answers a whole block at once.
 
 Vectors that are null or zero, or hold null or non-finite components, take no part. Vectors
 of different lengths are never compared. Repeated vectors tie, and ties go to smaller ids;
@@ -16,11 +17,7 @@ candidates than asked for are all returned; an empty table gives no rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import reduce
-
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,8 +27,10 @@ from caselens.llm.common import read_table, saved
 NEIGHBOURS = 10
 #: On 51,282 clustered unit vectors of 64 components, 3 found 0.999 of the true neighbours, 5 0.995 and 8 0.88.
 FACTOR = 3.0
-SHARD_ROWS, LEAF_ROWS, QUERY_BLOCK = 8192, 64, 8192
-TREE = "size int, ids binary, vectors binary, spans binary, ranges binary"
+SHARD_ROWS, LEAF_ROWS, QUERY_BLOCK = 8192, 64, 32768
+#: Trees that meet a block of queries in one task, at most on average.
+TASK_TREES = 16
+TREE = "size int, shard bigint, ids binary, vectors binary, spans binary, ranges binary"
 
 
 def is_comparable(vector: Column) -> Column:
@@ -128,17 +127,25 @@ class Search:
         self._visit(far, who, np.maximum(least, np.maximum(far_low - gap, gap - far_high)))
 
 
+def vector_rows(column: pa.ChunkedArray) -> np.ndarray:
+    """Vectors of one length as the rows of a matrix."""
+    return column.combine_chunks().flatten().to_numpy().reshape(len(column), -1).astype(np.float64)
+
+
+def parts_of(rows: int, most: int) -> int:
+    """How many parts of at most ``most`` rows, on average, hold all rows."""
+    return max(1, -(-rows // most))
+
+
 def build_trees(vectors: DataFrame) -> DataFrame:
     """One row per tree over all comparable rows of ``vectors`` (vec_id, embedding)."""
     usable = vectors.select("vec_id", "embedding").where(is_comparable(F.col("embedding")))
-    shards = max(1, -(-usable.count() // SHARD_ROWS))
+    shards = parts_of(usable.count(), SHARD_ROWS)
 
     def run(table: pa.Table) -> pa.Table:
-        ids = table.column("vec_id").to_numpy()
-        size = len(table.column("embedding")[0])
-        rows = table.column("embedding").combine_chunks().flatten().to_numpy().reshape(-1, size).astype(np.float64)
+        ids, rows = table.column("vec_id").to_numpy(), vector_rows(table.column("embedding"))
         order, spans, ranges = build_tree(rows)
-        return pa.table({"size": pa.array([size], pa.int32())} | {
+        return pa.table({"size": pa.array([rows.shape[1]], pa.int32()), "shard": table.column("shard")[:1]} | {
             name: pa.array([x.tobytes()], pa.binary()) for name, x in (
                 ("ids", ids[order]), ("vectors", rows[order]), ("spans", spans), ("ranges", ranges))})
 
@@ -146,27 +153,38 @@ def build_trees(vectors: DataFrame) -> DataFrame:
             .groupBy(F.size("embedding"), "shard").applyInArrow(run, TREE))
 
 
-def search_trees(trees: DataFrame, queries: pd.DataFrame, k: int, factor: float) -> DataFrame:
-    """(query_id, vec_id, score): up to k rows for each query and tree."""
-    blocks = {size: (part["vec_id"].to_numpy(np.int64), np.array(part["embedding"].tolist(), np.float64))
-              for size, part in queries.groupby(queries["embedding"].map(len))}
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for tree in batch.to_pylist():
-                if tree["size"] not in blocks:
-                    continue
-                query_ids, vectors = blocks[tree["size"]]
-                found = Search(np.frombuffer(tree["ids"], np.int64),
-                               np.frombuffer(tree["vectors"]).reshape(-1, tree["size"]),
-                               np.frombuffer(tree["spans"], np.int32).reshape(-1, 4).tolist(),
-                               np.frombuffer(tree["ranges"]).reshape(-1, 4).tolist(), query_ids, vectors, k, factor)
-                real = np.isfinite(found.far)
-                yield pa.RecordBatch.from_arrays([pa.array(np.repeat(query_ids, real.sum(axis=1))),
-                                                  pa.array(found.found[real]), pa.array(found.far[real])],
-                                                 ["query_id", "vec_id", "score"])
-
-    return trees.mapInArrow(run, "query_id bigint, vec_id bigint, score double")
+def search_trees(trees: DataFrame, queries: DataFrame, k: int, factor: float) -> DataFrame:
+    """(query_id, vec_id, score): up to k rows for each of ``queries`` (vec_id, embedding) and each few trees."""
+    n_trees = trees.count()
+    partitions = int(trees.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    stands = max(min(n_trees, partitions), parts_of(n_trees, TASK_TREES))
+    blocks = parts_of(queries.count(), QUERY_BLOCK)
+
+    def run(trees: pa.Table, block: pa.Table) -> pa.Table:
+        found = []
+        if len(trees) and len(block):
+            query_ids, vectors = block.column("vec_id").to_numpy().astype(np.int64), vector_rows(block.column("embedding"))
+            for i in range(len(trees)):
+                tree = trees.slice(i, 1).to_pylist()[0]
+                search = Search(np.frombuffer(tree["ids"], np.int64),
+                                np.frombuffer(tree["vectors"]).reshape(-1, tree["size"]),
+                                np.frombuffer(tree["spans"], np.int32).reshape(-1, 4).tolist(),
+                                np.frombuffer(tree["ranges"]).reshape(-1, 4).tolist(), query_ids, vectors, k, factor)
+                real = np.isfinite(search.far)
+                found.append((np.repeat(query_ids, real.sum(axis=1)), search.found[real], search.far[real]))
+        columns = [np.concatenate(c) for c in zip(*found)] or [np.zeros(0, t) for t in (np.int64, np.int64, np.float64)]
+        return pa.table([pa.array(c) for c in columns], ["query_id", "vec_id", "score"])
+
+    def every(n: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+
+    keys = ["size", "stand", "block"]
+    # Shards are numbered from 0 on, so that their remainders deal them out evenly.
+    left = trees.withColumn("stand", (F.col("shard") % stands).cast("int")).withColumn("block", every(blocks))
+    right = (queries.select("vec_id", "embedding", F.size("embedding").alias("size"),
+                            F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias("block"))
+             .withColumn("stand", every(stands)))
+    return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(run, "query_id bigint, vec_id bigint, score double")
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, factor: float = FACTOR) -> DataFrame:
@@ -177,11 +195,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOU
     """
     trees = saved(build_trees(vectors), "vantage-point-trees")
     queries = queries.select("vec_id", "embedding").where(is_comparable(F.col("embedding"))).dropDuplicates(["vec_id"])
-    blocks = max(1, -(-queries.count() // QUERY_BLOCK))
-    block = F.pmod(F.xxhash64("vec_id"), F.lit(blocks))
-    parts = [search_trees(trees, queries.where(block == b).toPandas(), k, factor) for b in range(blocks)]
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
-    return (reduce(DataFrame.union, parts).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return (search_trees(trees, queries, k, factor).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
 
 

@@ -222,6 +222,25 @@ def test_neighbours(spark):
     assert few.count() == 6 and nearest.nearest_neighbours(table.limit(0), queries.limit(0)).count() == 0
 
 
+def test_neighbours_over_many_trees_and_blocks(spark, monkeypatch):
+    for name, value in (("SHARD_ROWS", 400), ("QUERY_BLOCK", 25), ("TASK_TREES", 2)):
+        monkeypatch.setattr(nearest, name, value)
+    rng = np.random.default_rng(3)
+    vectors = (rng.normal(size=(40, 16))[rng.integers(0, 40, 4000)] + 0.3 * rng.normal(size=(4000, 16))).astype(np.float32)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<float>")
+    wide = vectors.astype(float)
+    best = {}
+    for q in range(0, 4000, 50):
+        far = np.sqrt(((wide - wide[q]) ** 2).sum(axis=1))
+        best[q] = [i for i in np.lexsort((np.arange(4000), far)) if i != q][:10]
+    for factor, least in ((1.0, 1.0), (nearest.FACTOR, 0.9)):
+        got = defaultdict(list)
+        for r in nearest.nearest_neighbours(table, table.where("vec_id % 50 = 0"), factor=factor).orderBy("query_id", "rank").collect():
+            got[r.query_id].append(r.vec_id)
+        assert got.keys() == best.keys() and all(len(found) == 10 for found in got.values())
+        assert sum(len(set(got[q]) & set(best[q])) for q in best) >= least * 10 * len(best)
+
+
 def test_main_text(spark):
     page = """<html><head><title>T</title><script>var a = "<p>no</p>";</script></head><body class="has-sidebar">
       <header><h1>Site</h1></header><nav><a href="/">Home</a></nav><div class="cookie-notice">We use cookies</div>
