@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from caselens.functions import text as tx
 from caselens.operators.parsing import corpus_tokens, documents, token_postings
 from caselens.operators.vocabulary import BROADCAST_ROW_LIMIT, DICTIONARY_SIZE, bounded_broadcast, word_counts
-from caselens.session import run_folder
+from caselens.sources.storage import stored
 
 LINE_CLASSES = ["filtered", "malformed", "no_tokens", "document"]
 QUANTILES = [0.5, 0.9, 0.99]
@@ -39,10 +39,9 @@ def duplicate_lines(lines: DataFrame) -> DataFrame:
     A first pass counts 64-bit hashes, so that only lines whose hash recurs move as text.
     Their full values are then counted, which keeps chance matches out.
     """
-    key, path = F.xxhash64("value"), run_folder(lines.sparkSession, "recurring-lines")
-    (lines.groupBy(key.alias("key")).agg(F.count(F.lit(1)).alias("n"))
-     .where("n > 1").select("key").write.parquet(path))
-    recurring = lines.sparkSession.read.schema("key bigint").parquet(path)
+    key = F.xxhash64("value")
+    recurring = stored(lines.groupBy(key.alias("key")).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key"),
+                       "recurring-lines")
     if recurring.count() <= BROADCAST_ROW_LIMIT:
         lines = lines.join(F.broadcast(recurring), key == F.col("key"), "left_semi")
     # With more of them, a join would move all texts: the grouping below does so once.

@@ -7,6 +7,8 @@ from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
+from caselens.session import run_folder
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -47,3 +49,10 @@ def written_once(df: DataFrame, path: str, write: Callable[[DataFrame, str], Non
 def is_file(spark: SparkSession, path: str) -> bool:
     p, fs = _fs(spark, path)
     return fs.exists(p) and fs.getFileStatus(p).isFile()
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and read it back, so that its work is done once."""
+    path = run_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

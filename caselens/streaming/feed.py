@@ -33,7 +33,7 @@ from caselens.operators import metrics as me
 from caselens.operators import scoring as sc
 from caselens.operators import vocabulary as vo
 from caselens.sources.corpus import ARRIVALS_SCHEMA, FEED_SCHEMA
-from caselens.sources.storage import is_file, path_exists
+from caselens.sources.storage import is_file, path_exists, stored
 
 # Without this, files a week older than the newest one seen are never read.
 ANY_AGE = "36500d"
@@ -180,16 +180,24 @@ def first_of_all(rows: DataFrame) -> DataFrame:
     """
     again = (rows.groupBy("msg_id").agg(F.count("*").alias("batches"), F.min(F.struct("received_at", "batch_id")).alias("earliest"),
                                         F.sum("deliveries").alias("total")).where("batches > 1"))
+    again = stored(again, "redelivered-messages")
     first = F.col("earliest").isNull() | (F.col("earliest.batch_id") == F.col("batch_id"))
-    return (rows.join(again, "msg_id", "left").where(first)
+    return (rows.join(vo.bounded_broadcast(again, again.count()), "msg_id", "left").where(first)
             .withColumn("deliveries", F.coalesce("total", "deliveries")).drop("batches", "earliest", "total", "batch_id"))
 
 
+def keep_deliveries(spark: SparkSession, feed_path: str, output: str, schema: T.StructType,
+                    max_files_per_trigger: int | None = None) -> FeedProcessor:
+    """Write what has arrived since the last run to ``kept``, each message once a batch."""
+    proc = FeedProcessor(spark, output, {"kept": first_of_batch})
+    proc.run(read_feed(spark, feed_path, max_files_per_trigger, schema))
+    return proc
+
+
 def take_in(spark: SparkSession, feed_path: str, output: str, schema: T.StructType = ARRIVALS_SCHEMA,
             max_files_per_trigger: int | None = None) -> DataFrame:
     """Take in what has arrived since the last run: every message's earliest delivery so far, with its number of ``deliveries``."""
-    proc = FeedProcessor(spark, output, {"kept": first_of_batch})
-    proc.run(read_feed(spark, feed_path, max_files_per_trigger, schema))
+    proc = keep_deliveries(spark, feed_path, output, schema, max_files_per_trigger)
     columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
     return first_of_all(proc.read_batches("kept", f"{columns}, deliveries bigint"))
 
@@ -204,7 +212,7 @@ def first_deliveries(spark: SparkSession, feed_path: str, output: str,
                      max_files_per_trigger: int | None = None) -> DataFrame | None:
     """A stream of all first deliveries, each at least once; None while the feed is empty."""
     folder = f"{output.rstrip('/')}/first"
-    dedup_feed(spark, feed_path, folder, max_files_per_trigger)
+    keep_deliveries(spark, feed_path, folder, FEED_SCHEMA, max_files_per_trigger)
     if not path_exists(spark, f"{folder}/kept"):
         return None
     return (spark.readStream.schema(f"{KEPT_SCHEMA}, batch_id bigint").option("maxFileAge", ANY_AGE)
