@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from caselens.session import checkpoint_root
 
-#: Positions in one block, and numbers in one row of a task's sums.
-BLOCK_POSITIONS, ROW_NUMBERS = 1 << 18, 1 << 16
+#: Positions in one block, whose arrays then fit a core's cache, and numbers in one row of a task's sums.
+BLOCK_POSITIONS, ROW_NUMBERS = 1 << 16, 1 << 16
 BLOCKS = "doc_ids array<string>, keys binary, labels binary, sizes binary, positions binary"
 
 #: Which documents a fit uses, given the CRC-32 of their ids.
@@ -33,6 +33,11 @@ def everyone(keys: np.ndarray) -> np.ndarray:
     return np.ones(len(keys), bool)
 
 
+def narrowed(positions: np.ndarray) -> np.ndarray:
+    """Positions in the smallest type that holds them, as every pass moves them all."""
+    return positions.astype(np.min_scalar_type(positions.max()))
+
+
 def pack_examples(pairs: DataFrame) -> DataFrame:
     """Pack distinct (doc_id, label, pos) rows into blocks, cached and cut off from their lineage.
 
@@ -48,7 +53,7 @@ def pack_examples(pairs: DataFrame) -> DataFrame:
             doc_ids, labels, positions = zip(*held)
             held.clear()
             columns = (np.array([zlib.crc32(d.encode()) for d in doc_ids], np.uint32), np.array(labels, np.uint8),
-                       np.array([len(p) for p in positions], np.int32), np.concatenate(positions).astype(np.int32))
+                       np.array([len(p) for p in positions], np.int32), narrowed(np.concatenate(positions)))
             return pa.RecordBatch.from_arrays([pa.array([doc_ids], pa.list_(pa.string())),
                                                *(pa.array([c.tobytes()], pa.binary()) for c in columns)],
                                               ["doc_ids", "keys", "labels", "sizes", "positions"])
@@ -74,20 +79,28 @@ def pack_examples(pairs: DataFrame) -> DataFrame:
 
 @dataclass
 class Block:
-    """One block's documents in arrays; ``row`` tells for each position which document it belongs to."""
+    """One block's documents in arrays; ``positions`` holds ``sizes`` distinct positions of each, never none."""
     keys: np.ndarray
     labels: np.ndarray
-    row: np.ndarray
+    sizes: np.ndarray
+    starts: np.ndarray
     positions: np.ndarray
 
     @classmethod
-    def read(cls, keys: bytes, labels: bytes, sizes: bytes, positions: bytes) -> Block:
-        sizes = np.frombuffer(sizes, np.int32)
-        return cls(np.frombuffer(keys, np.uint32), np.frombuffer(labels, np.uint8).astype(float),
-                   np.repeat(np.arange(len(sizes)), sizes), np.frombuffer(positions, np.int32))
+    def read(cls, keys: pa.Scalar, labels: pa.Scalar, sizes: pa.Scalar, positions: pa.Scalar) -> Block:
+        """Arrays over the scalars' own memory, but for the positions, which index fastest in the machine's own type."""
+        sizes, packed = np.frombuffer(sizes.as_buffer(), np.int32), positions.as_buffer()
+        ends = np.cumsum(sizes, dtype=np.int64)
+        return cls(np.frombuffer(keys.as_buffer(), np.uint32), np.frombuffer(labels.as_buffer(), np.uint8).astype(float),
+                   sizes, ends - sizes, np.frombuffer(packed, f"u{packed.size // ends[-1]}").astype(np.intp))
 
     def margins(self, weights: np.ndarray) -> np.ndarray:
-        return np.bincount(self.row, weights[self.positions], len(self.keys))
+        # No position lies outside the dictionary; "clip" saves the check.
+        return np.add.reduceat(weights.take(self.positions, mode="clip"), self.starts)
+
+    def sums(self, values: np.ndarray, k: int) -> np.ndarray:
+        """For each position the sum of its documents' ``values``."""
+        return np.bincount(self.positions, np.repeat(values, self.sizes), k)
 
 
 def sigmoid(z: np.ndarray) -> np.ndarray:
@@ -98,36 +111,38 @@ def sigmoid(z: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Terms:
-    """One fit's sums over its documents: number, label-1 documents, loss, gradient and the loss's curvature per weight."""
+    """One fit's sums over its documents: number, label-1 documents, loss, gradient and, if asked for, the loss's curvature per weight."""
     documents: int
     positives: int
     loss: float
     gradient: np.ndarray
-    curvature: np.ndarray
+    curvature: np.ndarray | None
 
 
-def data_terms(blocks: DataFrame, weights: Sequence[np.ndarray], chosen: Sequence[Chosen] | None = None) -> list[Terms]:
+def data_terms(blocks: DataFrame, weights: Sequence[np.ndarray], chosen: Sequence[Chosen] | None = None,
+               curved: bool = True) -> list[Terms]:
     """Evaluate each of ``weights`` on the documents that its entry in ``chosen`` picks, in one pass.
 
-    Only the sums return to the driver: two numbers per dictionary position and fit.
+    Only the sums return to the driver: one number per dictionary position and fit, or two with the curvature (``curved``).
     """
     k, chosen = len(weights[0]), chosen or [everyone] * len(weights)
-    width = 3 + 2 * k
+    width = 3 + (1 + curved) * k
     shared = blocks.sparkSession.sparkContext.broadcast(np.stack(weights))
     parts = -(-len(weights) * width // ROW_NUMBERS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((len(chosen), width))
         for batch in batches:
-            for block in map(Block.read, *(batch.column(i).to_pylist() for i in range(4))):
+            for block in map(Block.read, *batch.columns):
                 for w, pick, out in zip(shared.value, chosen, total):
                     used = pick(block.keys)
                     z = block.margins(w)
                     chance = sigmoid(z)
                     loss = np.maximum(z, 0) + np.log1p(np.exp(-np.abs(z))) - block.labels * z
                     out[:3] += used.sum(), block.labels[used].sum(), loss[used].sum()
-                    out[3:3 + k] += np.bincount(block.positions, ((chance - block.labels) * used)[block.row], k)
-                    out[3 + k:] += np.bincount(block.positions, (chance * (1 - chance) * used)[block.row], k)
+                    out[3:3 + k] += block.sums((chance - block.labels) * used, k)
+                    if curved:
+                        out[3 + k:] += block.sums(chance * (1 - chance) * used, k)
         rows = np.split(total.ravel(), range(ROW_NUMBERS, total.size, ROW_NUMBERS))
         yield pa.RecordBatch.from_arrays([pa.array(range(len(rows)), pa.int32()),
                                           pa.array([r.tobytes() for r in rows], pa.binary())], ["part", "sums"])
@@ -142,4 +157,4 @@ def data_terms(blocks: DataFrame, weights: Sequence[np.ndarray], chosen: Sequenc
     finally:
         shared.destroy()
     total = np.concatenate([np.frombuffer(r.sums) for r in sorted(rows)]) if rows else np.zeros(len(weights) * width)
-    return [Terms(int(t[0]), int(t[1]), float(t[2]), t[3:3 + k], t[3 + k:]) for t in total.reshape(-1, width)]
+    return [Terms(int(t[0]), int(t[1]), float(t[2]), t[3:3 + k], t[3 + k:] if curved else None) for t in total.reshape(-1, width)]

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections import deque
 from collections.abc import Generator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -23,6 +23,8 @@ from caselens.operators.training import fixed_plans
 #: A fit ends when its gradient is at most this times l2. Every weight is then within half of that of the minimum's.
 TOLERANCE = 1e-5
 MEMORY, MOST_PASSES = 30, 2000
+#: Curvature only scales the steps and changes slowly, so that one pass in so many sums it up.
+CURVED_EVERY = 5
 
 
 class NotAtMinimumError(RuntimeError):
@@ -46,11 +48,16 @@ class Minimum:
 
 
 def search(fit: Fit, k: int) -> Generator[np.ndarray, Terms, Minimum]:
-    """Yield the weights to evaluate next, take their sums, and return the minimum."""
-    passes = 0
+    """Yield the weights to evaluate next, take their sums, and return the minimum.
+
+    The first sums must have the curvature; later ones without it leave the last one in use.
+    """
+    passes, curvature = 0, np.zeros(k)
 
     def evaluated(w: np.ndarray, terms: Terms) -> tuple[float, np.ndarray, np.ndarray]:
-        return (terms.loss + fit.l2 * float(w @ w), terms.gradient + 2 * fit.l2 * w, 1 / (terms.curvature + 2 * fit.l2))
+        nonlocal curvature
+        curvature = curvature if terms.curvature is None else terms.curvature
+        return terms.loss + fit.l2 * float(w @ w), terms.gradient + 2 * fit.l2 * w, 1 / (curvature + 2 * fit.l2)
 
     w = np.zeros(k) if fit.start is None else fit.start.astype(float)
     terms = yield w
@@ -80,7 +87,7 @@ def search(fit: Fit, k: int) -> Generator[np.ndarray, Terms, Minimum]:
             length /= 2
         steps.append((new - w, new_gradient - gradient))
         w, cost, gradient = new, new_cost, new_gradient
-    return Minimum(w, cost, terms, passes + 1)
+    return Minimum(w, cost, replace(terms, curvature=curvature), passes + 1)
 
 
 def minimise(examples: DataFrame, k: int, fits: Sequence[Fit]) -> list[Minimum]:
@@ -88,10 +95,13 @@ def minimise(examples: DataFrame, k: int, fits: Sequence[Fit]) -> list[Minimum]:
     searches = {i: search(fit, k) for i, fit in enumerate(fits)}
     wanted = {i: next(s) for i, s in searches.items()}
     found: dict[int, Minimum] = {}
+    passes = 0
     with fixed_plans(examples.sparkSession):
         while wanted:
             running = list(wanted)
-            sums = data_terms(examples, [wanted[i] for i in running], [fits[i].chosen for i in running])
+            sums = data_terms(examples, [wanted[i] for i in running], [fits[i].chosen for i in running],
+                              curved=passes % CURVED_EVERY == 0)
+            passes += 1
             for i, terms in zip(running, sums):
                 try:
                     wanted[i] = searches[i].send(terms)

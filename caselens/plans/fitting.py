@@ -190,8 +190,8 @@ def audit_labels(spark: SparkSession, corpus_path: str, output: str, l2: float =
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc_ids, *arrays in zip(*(column.to_pylist() for column in batch.columns)):
-                block = ex.Block.read(*arrays)
+            for doc_ids, *arrays in zip(*batch.columns):
+                block, doc_ids = ex.Block.read(*arrays), doc_ids.as_py()
                 chance, judged = np.zeros(len(doc_ids)), np.zeros(len(doc_ids), bool)
                 for fold, (weights, known) in enumerate(models.value):
                     mine = block.keys % folds == fold

@@ -174,3 +174,28 @@ def test_sums_of_several_blocks(spark, monkeypatch):
     assert (terms.documents, terms.positives) == (40, 20) and terms.loss == pytest.approx(losses(x, y, w).sum())
     assert np.allclose(terms.gradient, x.T @ (p - y)) and np.allclose(terms.curvature, x.T @ (p * (1 - p)))
     assert none.documents == none.loss == 0 and not none.gradient.any()
+    flat, = ex.data_terms(packed, [w], curved=False)
+    assert flat.curvature is None and np.allclose(flat.gradient, terms.gradient) and flat.loss == pytest.approx(terms.loss)
+    # Each pass moves all positions, so they take no more room than their dictionary needs.
+    assert packed.selectExpr("sum(length(positions))").first()[0] == len(pairs)
+
+
+def test_wide_dictionaries(spark):
+    pairs = [("a", 1, 0), ("a", 1, 300), ("b", 0, 70_000), ("b", 0, 300)]
+    packed = ex.pack_examples(spark.createDataFrame(pairs, "doc_id string, label int, pos int"))
+    terms, = ex.data_terms(packed, [np.zeros(70_001)])
+    assert {p: terms.gradient[p] for p in np.flatnonzero(terms.curvature)} == {0: -0.5, 300: 0.0, 70_000: 0.5}
+
+
+def test_search_without_new_curvature():
+    rng = np.random.default_rng(3)
+    x, y = (rng.random((200, 6)) < [0.9, 0.7, 0.4, 0.2, 0.1, 0.05]).astype(float), (rng.random(200) < 0.3).astype(float)
+    search, curvature = mi.search(mi.Fit(0.5), 6), x.sum(0) / 4
+    w, terms = next(search), None
+    with pytest.raises(StopIteration) as end:
+        while True:
+            p = 1 / (1 + np.exp(-x @ w))
+            terms = ex.Terms(200, int(y.sum()), losses(x, y, w).sum(), x.T @ (p - y), None if terms else curvature)
+            w = search.send(terms)
+    assert np.allclose(end.value.value.weights, newton(x, y, 0.5), atol=1e-5)
+    assert end.value.value.terms.curvature is curvature
