@@ -85,7 +85,7 @@ def _weights_frame(spark: SparkSession, weights: np.ndarray) -> DataFrame:
 
 def objective(examples: DataFrame, weights: np.ndarray, l2: float) -> tuple[float, np.ndarray]:
     """Regularised cost and gradient at ``weights``."""
-    terms, = data_terms(examples, [weights])
+    terms, = data_terms(examples, [weights], curved=False)
     return terms.loss + l2 * float(weights @ weights), terms.gradient + 2.0 * l2 * weights
 
 
@@ -112,21 +112,24 @@ def initial_state(k: int, settings: TrainSettings) -> TrainState:
 
 @contextmanager
 def fixed_plans(spark: SparkSession):
-    """Switch adaptive re-planning off while the iterations run, then restore it.
+    """Settings for the time that the iterations run; the previous ones are restored.
 
     Every iteration runs the same small plan; re-planning it after each stage only
-    adds latency to each of up to hundreds of jobs.
+    adds latency to each of up to hundreds of jobs. Blocks of examples are sent to the
+    workers a few at a time, so that these compute while the next ones are on their way.
     """
-    key = "spark.sql.adaptive.enabled"
-    previous = spark.conf.get(key, None)
-    spark.conf.set(key, "false")
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.execution.arrow.maxRecordsPerBatch": "4"}
+    previous = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        if previous is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, previous)
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def train(examples: DataFrame, k: int, settings: TrainSettings = TrainSettings(),
