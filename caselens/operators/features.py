@@ -79,3 +79,9 @@ def labeled_pairs(encoded: DataFrame, prefix: str = tx.POSITIVE_PREFIX) -> DataF
     """Examples in long form, one row per present word: (doc_id, label, pos)."""
     return presence_pairs(encoded).select(
         "doc_id", tx.label("doc_id", prefix).alias("label"), "pos")
+
+
+def corpus_examples(parsed: DataFrame, vocab: DataFrame, k: int = DICTIONARY_SIZE) -> DataFrame:
+    """``labeled_pairs`` of a parsed corpus; a line's repeated words are dropped before they are looked up and shuffled."""
+    words = parsed.select("doc_id", F.explode(F.array_distinct(tx.tokens("text"))).alias("word"))
+    return labeled_pairs(encode_tokens(words, vocab, k))

@@ -67,7 +67,7 @@ def packed_corpus(lines: DataFrame, folder: str, k: int) -> Packed:
     """Quarantine malformed ``lines``, store the dictionary under ``folder`` and pack the examples."""
     parsed = jobs.parse_with_quarantine(lines, f"{folder}/quarantine")
     vocab = jobs.saved_vocabulary(parsed, f"{folder}/dictionary", k)
-    return Packed(vocab, vocab.count(), ex.pack_examples(fe.labeled_pairs(fe.encode_corpus(parsed, vocab, k))))
+    return Packed(vocab, vocab.count(), ex.pack_examples(fe.corpus_examples(parsed, vocab, k)))
 
 
 def save_minimum(corpus: Packed, found: mi.Minimum, l2: float, folder: str, name: str = jobs.TRAINED_MODEL) -> DataFrame:

@@ -87,7 +87,7 @@ def fit(parsed: DataFrame, work: str, settings: tr.TrainSettings = tr.TrainSetti
     spark = parsed.sparkSession
     vocab = saved_vocabulary(parsed, f"{work}/dictionary", k)
     size = vocab.count()
-    examples = ex.pack_examples(fe.labeled_pairs(fe.encode_corpus(parsed, vocab, k)))
+    examples = ex.pack_examples(fe.corpus_examples(parsed, vocab, k))
     try:
         result = tr.train(examples, size, settings, tr.StateStore(spark, f"{work}/state"),
                           stop_after=stop_after)

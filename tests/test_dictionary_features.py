@@ -55,6 +55,14 @@ def test_features(parsed):
     assert positions["AU1"] == [0, 0, 1, 1, 4]
 
 
+def test_examples_drop_repeats_within_and_across_lines(spark):
+    parsed = pa.parse_documents(lines_df(spark, CORPUS + [CORPUS[0]]))
+    vocab = vo.corpus_vocabulary(parsed, 5)
+    got = sorted(fe.corpus_examples(parsed, vocab, 5).collect())
+    assert got == sorted(fe.labeled_pairs(fe.encode_corpus(parsed, vocab, 5)).collect())
+    assert [r.pos for r in got if r.doc_id == "11"] == [vocab.where(f"word = '{w}'").first().pos for w in ("the", "and", "car")]
+
+
 def test_repeated_id_gives_one_document(spark):
     parsed = pa.parse_documents(lines_df(spark, CORPUS + [CORPUS[0], '<doc id="AU1" url="u">zebra car</doc>']))
     vocab = vo.corpus_vocabulary(parsed, 20_000)
