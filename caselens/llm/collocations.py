@@ -140,27 +140,31 @@ def first_scans(hashes: np.ndarray, frequent: ShardFiles | None) -> Iterator[tup
 
 def scan(blocks: DataFrame, number: int, parts: int, shards: int, frequent: ShardFiles | None) -> DataFrame:
     """Counts of all phrases that scan ``number`` counts, in the form of ``STATE``."""
-    def dealt(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-        keys, starts, homes = (np.concatenate(x) for x in zip(*held))
+    def dealt(held: list[tuple[np.ndarray, np.ndarray, int]]) -> pa.RecordBatch:
+        """The held phrases (keys, starts, and the block of all of them) added up; empties ``held``."""
+        keys, starts, homes_of = zip(*held)
+        held.clear()
+        ends = np.cumsum([len(k) for k in keys])
+        keys, starts = np.concatenate(keys), np.concatenate(starts)
         keys, first, n = np.unique(keys, return_index=True, return_counts=True)
+        homes = np.array(homes_of)[np.searchsorted(ends, first, "right")]
         shard = (keys % np.uint64(shards)).astype(np.int64)
         order = np.argsort(shard, kind="stable")
         bounds = np.searchsorted(shard[order], np.arange(shards + 1))
-        columns = keys, n, homes[first], starts[first], np.zeros(len(keys))
+        columns = keys, n, homes, starts[first], np.zeros(len(keys), np.uint16)
         return state_rows([(int(s), [c[order[bounds[s]:bounds[s + 1]]] for c in columns], False) for s in np.flatnonzero(np.diff(bounds))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, ...]] = []
+        held: list[tuple[np.ndarray, np.ndarray, int]] = []
         for batch in batches:
             for i in range(len(batch)):
                 block, distinct, places = (column[i].as_py() for column in batch.columns)
                 hashes = unpacked(distinct, np.uint64)[unpacked(places, np.uint32)]
                 for _, _, keys, starts in first_scans(hashes, frequent):
                     now = starts + parts > number
-                    held.append((keys[now], starts[now], np.full(now.sum(), block)))
+                    held.append((keys[now], starts[now].astype(np.uint16), block))
                     if sum(len(k) for k, *_ in held) >= HELD_PHRASES:
                         yield dealt(held)
-                        held.clear()
         if any(len(k) for k, *_ in held):
             yield dealt(held)
 
