@@ -3,30 +3,38 @@
 A block holds many documents: their labels, their distinct dictionary positions one after the
 other, and a checksum of each id that decides which fits a document takes part in. A pass
 evaluates any number of weight vectors at once. Each task adds up its own blocks' losses and
-gradients, so one exchange of vectors as long as the dictionary gives the totals, however many
-documents there are.
+gradients, so that only vectors as long as the dictionary are exchanged, however many documents
+there are.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caselens.session import checkpoint_root
+from caselens.session import run_folder
+from caselens.sources.storage import written_once
 
 #: Positions in one block, whose arrays then fit a core's cache, and numbers in one row of a task's sums.
 BLOCK_POSITIONS, ROW_NUMBERS = 1 << 16, 1 << 16
+#: As many numbers of all tasks together the driver adds up by itself in a pass.
+DIRECT_NUMBERS = 1 << 22
 BLOCKS = "doc_ids array<string>, keys binary, labels binary, sizes binary, positions binary"
 
 #: Which documents a fit uses, given the CRC-32 of their ids.
 Chosen = Callable[[np.ndarray], np.ndarray]
+Bytes = bytes | pa.Buffer
 
 
 def everyone(keys: np.ndarray) -> np.ndarray:
@@ -38,13 +46,20 @@ def narrowed(positions: np.ndarray) -> np.ndarray:
     return positions.astype(np.min_scalar_type(positions.max()))
 
 
-def pack_examples(pairs: DataFrame) -> DataFrame:
-    """Pack distinct (doc_id, label, pos) rows into blocks, cached and cut off from their lineage.
+def pack_documents(documents: DataFrame, folder: str | None = None) -> DataFrame:
+    """Pack (doc_id, label, positions) rows into blocks; a document's rows are merged.
 
-    A document has at most as many rows as the dictionary, so it fits one task. The blocks are
-    checkpointed to the shared checkpoint folder, from which a lost executor's part is read again.
+    The blocks are stored in ``folder`` (default: a new one), where a restarted run finds them,
+    and from which a lost executor's part is read again.
     """
-    checkpoint_root(pairs.sparkSession)
+    spark = documents.sparkSession
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, np.ndarray]]:
+        for batch in batches:
+            lists = batch.column(2)
+            flat, offsets = lists.values.to_numpy(), lists.offsets.to_numpy()
+            for i, (doc_id, label) in enumerate(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())):
+                yield doc_id, label, flat[offsets[i]:offsets[i + 1]]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -58,23 +73,42 @@ def pack_examples(pairs: DataFrame) -> DataFrame:
                                                *(pa.array([c.tobytes()], pa.binary()) for c in columns)],
                                               ["doc_ids", "keys", "labels", "sizes", "positions"])
 
-        for batch in batches:
-            lists = batch.column(2)
-            flat, offsets = lists.values.to_numpy(), lists.offsets.to_numpy()
-            for i, (doc_id, label) in enumerate(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())):
-                held.append((doc_id, label, np.sort(flat[offsets[i]:offsets[i + 1]])))
-                size += len(held[-1][2])
-                if size >= BLOCK_POSITIONS:
-                    yield block()
-                    size = 0
+        for (doc_id, label), same in groupby(rows(batches), itemgetter(0, 1)):
+            held.append((doc_id, label, reduce(np.union1d, (positions for _, _, positions in same))))
+            size += len(held[-1][2])
+            if size >= BLOCK_POSITIONS:
+                yield block()
+                size = 0
         if held:
             yield block()
 
-    documents = (pairs.groupBy("doc_id", F.col("label").cast("int").alias("label"))
-                 .agg(F.collect_list(F.col("pos").cast("int")).alias("positions")))
-    blocks = documents.mapInArrow(run, BLOCKS).checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
-    blocks.count()
-    return blocks
+    blocks = documents.repartition("doc_id").sortWithinPartitions("doc_id").mapInArrow(run, BLOCKS)
+    return spark.read.schema(BLOCKS).parquet(written_once(blocks, folder or run_folder(spark, "examples")))
+
+
+def pack_examples(pairs: DataFrame) -> DataFrame:
+    """Pack distinct (doc_id, label, pos) rows into blocks."""
+    return pack_documents(pairs.groupBy("doc_id", F.col("label").cast("int").alias("label"))
+                          .agg(F.collect_list(F.col("pos").cast("int")).alias("positions")))
+
+
+def block_arrays(blocks: DataFrame) -> RDD:
+    """The blocks' arrays as bytes, dealt evenly to all cores."""
+    cores = blocks.sparkSession.sparkContext.defaultParallelism
+    return blocks.select("keys", "labels", "sizes", "positions").repartition(cores).rdd.map(lambda row: tuple(map(bytes, row)))
+
+
+@contextmanager
+def held_arrays(blocks: DataFrame) -> Iterator[RDD]:
+    """Keep the blocks' arrays with the executors while a solver passes over them many times.
+
+    They are kept as Python reads them, so that a pass neither plans a query nor converts rows.
+    """
+    arrays = block_arrays(blocks).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield arrays
+    finally:
+        arrays.unpersist()
 
 
 @dataclass
@@ -87,12 +121,12 @@ class Block:
     positions: np.ndarray
 
     @classmethod
-    def read(cls, keys: pa.Scalar, labels: pa.Scalar, sizes: pa.Scalar, positions: pa.Scalar) -> Block:
-        """Arrays over the scalars' own memory, but for the positions, which index fastest in the machine's own type."""
-        sizes, packed = np.frombuffer(sizes.as_buffer(), np.int32), positions.as_buffer()
+    def read(cls, keys: Bytes, labels: Bytes, sizes: Bytes, positions: Bytes) -> Block:
+        """Arrays over the given memory, but for the positions, which index fastest in the machine's own type."""
+        sizes = np.frombuffer(sizes, np.int32)
         ends = np.cumsum(sizes, dtype=np.int64)
-        return cls(np.frombuffer(keys.as_buffer(), np.uint32), np.frombuffer(labels.as_buffer(), np.uint8).astype(float),
-                   sizes, ends - sizes, np.frombuffer(packed, f"u{packed.size // ends[-1]}").astype(np.intp))
+        return cls(np.frombuffer(keys, np.uint32), np.frombuffer(labels, np.uint8).astype(float), sizes, ends - sizes,
+                   np.frombuffer(positions, f"u{len(positions) // ends[-1]}").astype(np.intp))
 
     def margins(self, weights: np.ndarray) -> np.ndarray:
         # No position lies outside the dictionary; "clip" saves the check.
@@ -119,42 +153,40 @@ class Terms:
     curvature: np.ndarray | None
 
 
-def data_terms(blocks: DataFrame, weights: Sequence[np.ndarray], chosen: Sequence[Chosen] | None = None,
+def data_terms(blocks: DataFrame | RDD, weights: Sequence[np.ndarray], chosen: Sequence[Chosen] | None = None,
                curved: bool = True) -> list[Terms]:
     """Evaluate each of ``weights`` on the documents that its entry in ``chosen`` picks, in one pass.
 
-    Only the sums return to the driver: one number per dictionary position and fit, or two with the curvature (``curved``).
+    Only the sums return to the driver: one number per dictionary position and fit, or two with the curvature
+    (``curved``). They come straight from each task, unless they are so many that they are added up before.
     """
     k, chosen = len(weights[0]), chosen or [everyone] * len(weights)
     width = 3 + (1 + curved) * k
-    shared = blocks.sparkSession.sparkContext.broadcast(np.stack(weights))
-    parts = -(-len(weights) * width // ROW_NUMBERS)
+    arrays = block_arrays(blocks) if isinstance(blocks, DataFrame) else blocks
+    shared = arrays.context.broadcast(np.stack(weights))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(rows: Iterator[tuple[bytes, ...]]) -> Iterator[tuple[int, np.ndarray]]:
         total = np.zeros((len(chosen), width))
-        for batch in batches:
-            for block in map(Block.read, *batch.columns):
-                for w, pick, out in zip(shared.value, chosen, total):
-                    used = pick(block.keys)
-                    z = block.margins(w)
-                    chance = sigmoid(z)
-                    loss = np.maximum(z, 0) + np.log1p(np.exp(-np.abs(z))) - block.labels * z
-                    out[:3] += used.sum(), block.labels[used].sum(), loss[used].sum()
-                    out[3:3 + k] += block.sums((chance - block.labels) * used, k)
-                    if curved:
-                        out[3 + k:] += block.sums(chance * (1 - chance) * used, k)
-        rows = np.split(total.ravel(), range(ROW_NUMBERS, total.size, ROW_NUMBERS))
-        yield pa.RecordBatch.from_arrays([pa.array(range(len(rows)), pa.int32()),
-                                          pa.array([r.tobytes() for r in rows], pa.binary())], ["part", "sums"])
-
-    def add(table: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(s) for s in table.column("sums").to_pylist())
-        return pa.table({"part": table.column("part")[:1], "sums": pa.array([total.tobytes()], pa.binary())})
-
+        for row in rows:
+            block = Block.read(*row)
+            for w, pick, out in zip(shared.value, chosen, total):
+                used = pick(block.keys)
+                z = block.margins(w)
+                chance = sigmoid(z)
+                loss = np.maximum(z, 0) + np.log1p(np.exp(-np.abs(z))) - block.labels * z
+                out[:3] += used.sum(), block.labels[used].sum(), loss[used].sum()
+                out[3:3 + k] += block.sums((chance - block.labels) * used, k)
+                if curved:
+                    out[3 + k:] += block.sums(chance * (1 - chance) * used, k)
+        yield from enumerate(np.split(total.ravel(), range(ROW_NUMBERS, total.size, ROW_NUMBERS)))
+
+    total = np.zeros(len(weights) * width)
+    sums = arrays.mapPartitions(run)
+    if total.size * arrays.getNumPartitions() > DIRECT_NUMBERS:
+        sums = sums.reduceByKey(np.add, -(-total.size // ROW_NUMBERS))
     try:
-        rows = (blocks.select("keys", "labels", "sizes", "positions").mapInArrow(run, "part int, sums binary")
-                .repartition(parts, "part").groupBy("part").applyInArrow(add, "part int, sums binary").collect())
+        for part, numbers in sums.collect():
+            total[part * ROW_NUMBERS:][:len(numbers)] += numbers
     finally:
         shared.destroy()
-    total = np.concatenate([np.frombuffer(r.sums) for r in sorted(rows)]) if rows else np.zeros(len(weights) * width)
     return [Terms(int(t[0]), int(t[1]), float(t[2]), t[3:3 + k], t[3 + k:] if curved else None) for t in total.reshape(-1, width)]

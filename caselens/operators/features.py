@@ -11,10 +11,16 @@ most K distinct positions.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caselens.functions import text as tx
+from caselens.functions.words import split_words
 from caselens.operators.parsing import token_postings
 from caselens.operators.vocabulary import DICTIONARY_SIZE, bounded_broadcast
 
@@ -85,3 +91,29 @@ def corpus_examples(parsed: DataFrame, vocab: DataFrame, k: int = DICTIONARY_SIZ
     """``labeled_pairs`` of a parsed corpus; a line's repeated words are dropped before they are looked up and shuffled."""
     words = parsed.select("doc_id", F.explode(F.array_distinct(tx.tokens("text"))).alias("word"))
     return labeled_pairs(encode_tokens(words, vocab, k))
+
+
+def corpus_positions(parsed: DataFrame, vocab: DataFrame) -> DataFrame:
+    """Distinct positions of a parsed corpus's documents, batch by batch: (doc_id, label, positions).
+
+    A document whose lines lie in several batches has a row for each, of at most as many
+    positions as the dictionary has, however many lines share its id.
+    """
+    words = pa.array(vocab.orderBy("pos").select("word").toPandas()["word"], pa.large_string())
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column(0).dictionary_encode()
+            found, counts = split_words(batch.column(1))
+            known = pc.index_in(found, value_set=words).fill_null(-1).to_numpy(zero_copy_only=False)
+            # The document in the upper half of each number, the position in the lower.
+            pairs = np.repeat(ids.indices.to_numpy().astype(np.int64) << 32, counts)[known >= 0] | known[known >= 0]
+            pairs.sort()
+            pairs = pairs[np.diff(pairs, prepend=-1) != 0]
+            sizes = np.bincount(pairs >> 32, minlength=len(ids.dictionary))
+            bounds = np.append(0, np.cumsum(sizes[sizes > 0])).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([ids.dictionary.filter(pa.array(sizes > 0)),
+                                              pa.ListArray.from_arrays(bounds, pairs.astype(np.int32))], ["doc_id", "positions"])
+
+    return (parsed.select("doc_id", "text").mapInArrow(run, "doc_id string, positions array<int>")
+            .select("doc_id", tx.label("doc_id").alias("label"), "positions"))

@@ -17,8 +17,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 from pyspark.sql import DataFrame
 
-from caselens.operators.examples import Chosen, Terms, data_terms, everyone
-from caselens.operators.training import fixed_plans
+from caselens.operators.examples import Chosen, Terms, data_terms, everyone, held_arrays
 
 #: A fit ends when its gradient is at most this times l2. Every weight is then within half of that of the minimum's.
 TOLERANCE = 1e-5
@@ -96,10 +95,10 @@ def minimise(examples: DataFrame, k: int, fits: Sequence[Fit]) -> list[Minimum]:
     wanted = {i: next(s) for i, s in searches.items()}
     found: dict[int, Minimum] = {}
     passes = 0
-    with fixed_plans(examples.sparkSession):
+    with held_arrays(examples) as arrays:
         while wanted:
             running = list(wanted)
-            sums = data_terms(examples, [wanted[i] for i in running], [fits[i].chosen for i in running],
+            sums = data_terms(arrays, [wanted[i] for i in running], [fits[i].chosen for i in running],
                               curved=passes % CURVED_EVERY == 0)
             passes += 1
             for i, terms in zip(running, sums):

@@ -20,15 +20,15 @@ import io
 import math
 import re
 import uuid
-from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from caselens.operators.examples import data_terms
+from caselens.operators.examples import data_terms, held_arrays
 from caselens.operators.vocabulary import bounded_broadcast
 
 HISTORY_SCHEMA = T.StructType([
@@ -83,13 +83,13 @@ def _weights_frame(spark: SparkSession, weights: np.ndarray) -> DataFrame:
     return spark.createDataFrame(pdf, schema=WEIGHT_SCHEMA)
 
 
-def objective(examples: DataFrame, weights: np.ndarray, l2: float) -> tuple[float, np.ndarray]:
+def objective(examples: DataFrame | RDD, weights: np.ndarray, l2: float) -> tuple[float, np.ndarray]:
     """Regularised cost and gradient at ``weights``."""
     terms, = data_terms(examples, [weights], curved=False)
     return terms.loss + l2 * float(weights @ weights), terms.gradient + 2.0 * l2 * weights
 
 
-def step(state: TrainState, examples: DataFrame, settings: TrainSettings) -> TrainState:
+def step(state: TrainState, examples: DataFrame | RDD, settings: TrainSettings) -> TrainState:
     """Run one iteration from ``state`` and return the following state."""
     t = state.iteration + 1
     rate = state.next_rate
@@ -110,28 +110,6 @@ def initial_state(k: int, settings: TrainSettings) -> TrainState:
     return TrainState(weights=np.zeros(k, dtype=np.float64), next_rate=settings.learning_rate)
 
 
-@contextmanager
-def fixed_plans(spark: SparkSession):
-    """Settings for the time that the iterations run; the previous ones are restored.
-
-    Every iteration runs the same small plan; re-planning it after each stage only
-    adds latency to each of up to hundreds of jobs. Blocks of examples are sent to the
-    workers a few at a time, so that these compute while the next ones are on their way.
-    """
-    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.execution.arrow.maxRecordsPerBatch": "4"}
-    previous = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in previous.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def train(examples: DataFrame, k: int, settings: TrainSettings = TrainSettings(),
           state_store: "StateStore | None" = None, stop_after: int | None = None) -> TrainResult:
     """Fit from zero weights (or from the last state saved in ``state_store``).
@@ -141,11 +119,11 @@ def train(examples: DataFrame, k: int, settings: TrainSettings = TrainSettings()
     """
     state = state_store.load(k, settings) if state_store else None
     state = state or initial_state(k, settings)
-    with fixed_plans(examples.sparkSession):
+    with held_arrays(examples) as arrays:
         while not state.finished:
             if stop_after is not None and state.iteration >= stop_after:
                 break
-            state = step(state, examples, settings)
+            state = step(state, arrays, settings)
             if state_store:
                 state_store.save(state)
     last = state.history[-1] if state.history else None

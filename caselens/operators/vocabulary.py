@@ -2,17 +2,20 @@
 
 The dictionary holds the K most frequent words, numbered from 0 by falling
 count, ties broken by ascending word (binary order), so the cut is deterministic.
-Counting is a two-phase hash aggregate (partial counts map-side); the top-K is a
-``TakeOrderedAndProject``, so only K rows ever reach the single ranking task.
+Each batch of texts is counted where it lies, and a two-phase hash aggregate adds
+these counts up; the top-K is a ``TakeOrderedAndProject``, so only K rows ever reach the single ranking task.
 Because the dictionary has at most K rows, it can be broadcast to every join.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caselens.operators.parsing import corpus_tokens
+from caselens.functions.words import split_words
 
 DICTIONARY_SIZE = 20_000
 # Largest number of rows a side may have and still be broadcast by hint.
@@ -34,7 +37,12 @@ def _rank_order() -> list[Column]:
 
 def word_counts(parsed: DataFrame) -> DataFrame:
     """Occurrences of each word over the whole corpus: (word, n)."""
-    return corpus_tokens(parsed).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = split_words(batch.column(0))[0].value_counts()
+            yield pa.RecordBatch.from_arrays([counts.field("values").cast(pa.string()), counts.field("counts")], ["word", "n"])
+
+    return parsed.select("text").mapInArrow(run, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def top_words(counts: DataFrame, k: int = DICTIONARY_SIZE) -> DataFrame:

@@ -67,7 +67,7 @@ def packed_corpus(lines: DataFrame, folder: str, k: int) -> Packed:
     """Quarantine malformed ``lines``, store the dictionary under ``folder`` and pack the examples."""
     parsed = jobs.parse_with_quarantine(lines, f"{folder}/quarantine")
     vocab = jobs.saved_vocabulary(parsed, f"{folder}/dictionary", k)
-    return Packed(vocab, vocab.count(), ex.pack_examples(fe.corpus_examples(parsed, vocab, k)))
+    return Packed(vocab, vocab.count(), ex.pack_documents(fe.corpus_positions(parsed, vocab), f"{folder}/examples"))
 
 
 def save_minimum(corpus: Packed, found: mi.Minimum, l2: float, folder: str, name: str = jobs.TRAINED_MODEL) -> DataFrame:
@@ -89,7 +89,6 @@ def train_to_minimum(spark: SparkSession, corpus_path: str, output: str, l2: flo
     jobs.same_run(spark, output, job="minimum", corpus=corpus_path, format=corpus_format, k=k, l2=l2)
     corpus = packed_corpus(co.read_corpus(spark, corpus_path, corpus_format), output, k)
     found, = mi.minimise(corpus.examples, corpus.size, [mi.Fit(l2)])
-    corpus.examples.unpersist()
     return save_minimum(corpus, found, l2, output).select("pos", "word", "weight")
 
 
@@ -109,7 +108,6 @@ def cross_validate(spark: SparkSession, corpus_path: str, output: str, grid: Seq
     best = min(grid, key=lambda l2: (loss[l2], -l2))
     final, = mi.minimise(corpus.examples, corpus.size, [mi.Fit(best, start=np.mean(
         [m.weights for (l2, _), m in zip(cells, found) if l2 == best], axis=0))])
-    corpus.examples.unpersist()
     save_minimum(corpus, final, best, output)
     rows = spark.createDataFrame([(float(l2), documents, loss[l2], l2 == best) for l2 in grid],
                                  "l2 double, documents bigint, heldout_loss double, chosen boolean")
@@ -147,7 +145,6 @@ def retrain_with_feed(spark: SparkSession, corpus_path: str, feed_path: str, tes
         corpus = packed_corpus(rows, f"{output}/{name}", k)
         words = corpus.vocab.select("pos", "word").toPandas().sort_values("pos")["word"]
         found, = mi.minimise(corpus.examples, corpus.size, [mi.Fit(l2, start=np.array([known.get(w, 0.0) for w in words]))])
-        corpus.examples.unpersist()
         known = dict(zip(words, found.weights))
         model = save_minimum(corpus, found, l2, f"{output}/{name}", name)
         parts.append(test_quality(test, model, corpus.size).select(
@@ -166,7 +163,6 @@ def learning_curve(spark: SparkSession, corpus_path: str, test_path: str, output
     jobs.same_run(spark, output, job="learning-curve", corpus=corpus_path, test_corpus=test_path, k=k, l2=l2, percents=tuple(percents))
     corpus = packed_corpus(co.read_corpus(spark, corpus_path), output, k)
     found = mi.minimise(corpus.examples, corpus.size, [mi.Fit(l2, first_percent(p)) for p in percents])
-    corpus.examples.unpersist()
     models = corpus.models({str(p): m.weights for p, m in zip(percents, found)})
     used = spark.createDataFrame([(str(p), p, m.terms.documents, m.terms.positives) for p, m in zip(percents, found)],
                                  "model string, percent int, train_documents bigint, court_cases bigint")
@@ -191,7 +187,7 @@ def audit_labels(spark: SparkSession, corpus_path: str, output: str, l2: float =
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc_ids, *arrays in zip(*batch.columns):
-                block, doc_ids = ex.Block.read(*arrays), doc_ids.as_py()
+                block, doc_ids = ex.Block.read(*(a.as_buffer() for a in arrays)), doc_ids.as_py()
                 chance, judged = np.zeros(len(doc_ids)), np.zeros(len(doc_ids), bool)
                 for fold, (weights, known) in enumerate(models.value):
                     mine = block.keys % folds == fold
@@ -204,5 +200,4 @@ def audit_labels(spark: SparkSession, corpus_path: str, output: str, l2: float =
 
     rows = corpus.examples.mapInArrow(run, "doc_id string, label int, probability double")
     back = spark.read.schema(rows.schema).parquet(written_once(rows, f"{output}/contradictions"))
-    corpus.examples.unpersist()
     return back

@@ -83,16 +83,15 @@ class FittedModel:
 def fit(parsed: DataFrame, work: str, settings: tr.TrainSettings = tr.TrainSettings(),
         k: int = vo.DICTIONARY_SIZE, stop_after: int | None = None,
         model_name: str = TRAINED_MODEL) -> FittedModel:
-    """Dictionary, examples and training, with per-iteration state under ``work/state``."""
+    """Dictionary, examples and training, with per-iteration state under ``work/state``.
+
+    A restarted run reads the dictionary and the examples that an earlier one stored under ``work``.
+    """
     spark = parsed.sparkSession
     vocab = saved_vocabulary(parsed, f"{work}/dictionary", k)
     size = vocab.count()
-    examples = ex.pack_examples(fe.corpus_examples(parsed, vocab, k))
-    try:
-        result = tr.train(examples, size, settings, tr.StateStore(spark, f"{work}/state"),
-                          stop_after=stop_after)
-    finally:
-        examples.unpersist()
+    examples = ex.pack_documents(fe.corpus_positions(parsed, vocab), f"{work}/examples")
+    result = tr.train(examples, size, settings, tr.StateStore(spark, f"{work}/state"), stop_after=stop_after)
     weights = sc.with_model(tr.weights_with_words(spark, result.weights, vocab), model_name)
     return FittedModel(vocab=vocab, weights=weights, result=result)
 

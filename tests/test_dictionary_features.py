@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as arrow
 import pytest
 from conftest import lines_df
 
+from caselens.functions import text as tx
+from caselens.functions.words import split_words
+from caselens.operators import examples as ex
 from caselens.operators import features as fe
 from caselens.operators import parsing as pa
 from caselens.operators import profiling as pr
@@ -63,6 +68,27 @@ def test_examples_drop_repeats_within_and_across_lines(spark):
     assert [r.pos for r in got if r.doc_id == "11"] == [vocab.where(f"word = '{w}'").first().pos for w in ("the", "and", "car")]
 
 
+def test_words_of_batches_are_those_of_columns(spark):
+    texts = ["Don't e-mail café 42x U.S.", "İs K", "", None, "123 !!", "ab", "cd", "x\x00Y", "ends "]  # made-up texts
+    words, counts = split_words(arrow.array(["left out", *texts]).slice(1))
+    rows = spark.createDataFrame(list(enumerate(texts)), "i int, text string").select("i", tx.tokens("text").alias("t")).orderBy("i").collect()
+    assert words.to_pylist() == [w for r in rows for w in r.t] and list(counts) == [len(r.t) for r in rows]
+
+
+def test_packed_corpus_merges_lines_of_a_document(spark):
+    lines = CORPUS + ['<doc id="AU1" url="u" title="t">and cars</doc>']
+    parsed = pa.parse_documents(lines_df(spark, lines)).repartition(3)
+    vocab = vo.corpus_vocabulary(parsed, 5)
+    packed = ex.pack_documents(fe.corpus_positions(parsed, vocab)).collect()
+    got = {}
+    for b in packed:
+        sizes, positions = np.frombuffer(b.sizes, np.int32), np.frombuffer(b.positions, np.uint8)
+        for doc_id, own in zip(b.doc_ids, np.split(positions, np.cumsum(sizes)[:-1])):
+            assert doc_id not in got
+            got[doc_id] = own.tolist()
+    assert got == {r.doc_id: r.idx for r in fe.binary_features(fe.encode_corpus(parsed, vocab, 5)).collect()}
+
+
 def test_repeated_id_gives_one_document(spark):
     parsed = pa.parse_documents(lines_df(spark, CORPUS + [CORPUS[0], '<doc id="AU1" url="u">zebra car</doc>']))
     vocab = vo.corpus_vocabulary(parsed, 20_000)

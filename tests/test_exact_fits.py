@@ -180,6 +180,26 @@ def test_sums_of_several_blocks(spark, monkeypatch):
     assert packed.selectExpr("sum(length(positions))").first()[0] == len(pairs)
 
 
+def test_sums_added_up_before_the_driver(spark, monkeypatch):
+    pairs = [(f"d{d}", d % 2, p) for d in range(20) for p in range(5) if (d + p) % 3]
+    packed = ex.pack_examples(spark.createDataFrame(pairs, "doc_id string, label int, pos int"))
+    direct = ex.data_terms(packed, [np.zeros(5), np.ones(5)])
+    monkeypatch.setattr(ex, "DIRECT_NUMBERS", 1)
+    monkeypatch.setattr(ex, "ROW_NUMBERS", 4)
+    for a, b in zip(direct, ex.data_terms(packed, [np.zeros(5), np.ones(5)])):
+        assert (a.documents, a.positives) == (b.documents, b.positives) and a.loss == pytest.approx(b.loss)
+        assert np.allclose(a.gradient, b.gradient) and np.allclose(a.curvature, b.curvature)
+
+
+def test_passes_use_every_core(spark, monkeypatch):
+    monkeypatch.setattr(ex, "BLOCK_POSITIONS", 2)
+    pairs = [(f"d{d}", 0, p) for d in range(200) for p in range(2)]
+    packed = ex.pack_examples(spark.createDataFrame(pairs, "doc_id string, label int, pos int"))
+    with ex.held_arrays(packed) as arrays:
+        sizes = arrays.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()
+    assert len(sizes) == spark.sparkContext.defaultParallelism and max(sizes) <= 2 * min(sizes)
+
+
 def test_wide_dictionaries(spark):
     pairs = [("a", 1, 0), ("a", 1, 300), ("b", 0, 70_000), ("b", 0, 300)]
     packed = ex.pack_examples(spark.createDataFrame(pairs, "doc_id string, label int, pos int"))

@@ -9,12 +9,14 @@ import compare
 import numpy as np
 import pytest
 
+from caselens.operators import examples
 from caselens.operators.training import TrainSettings
 from caselens.plans import jobs
 from caselens.plans.reference_sql import LABELED_FEATURES, VOCABULARY
 from caselens.session import run_folder
 from caselens.sources import sinks as sk
 from caselens.sources.corpus import table_path
+from caselens.sources.storage import is_complete
 
 SETTINGS = TrainSettings(learning_rate=1e-3, max_iter=6)
 
@@ -121,3 +123,12 @@ def test_training_runs_again_safely(spark, sf0001):
     assert {tuple(r) for r in jobs.train_classifier(spark, corpus, out, SETTINGS).collect()} == first
     with pytest.raises(ValueError, match="settings"):
         jobs.train_classifier(spark, corpus, out, TrainSettings(learning_rate=1e-2, max_iter=6))
+
+
+def test_restarted_run_reads_stored_examples(spark, sf0001, monkeypatch):
+    out, packed = run_folder(spark, "job-restart"), []
+    write = examples.written_once
+    monkeypatch.setattr(examples, "written_once", lambda df, path: packed.append(is_complete(spark, path)) or write(df, path))
+    history = jobs.resume_training(spark, table_path(sf0001, "train_lines"), out, 2, TrainSettings(learning_rate=1e-3, max_iter=4))
+    assert sorted(r.iteration for r in history.collect()) == [1, 2, 3, 4]
+    assert packed == [False, True]
