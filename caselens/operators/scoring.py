@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from caselens.functions import logistic as lg
 from caselens.functions import text as tx
-from caselens.operators.parsing import token_postings
 from caselens.operators.vocabulary import BROADCAST_ROW_LIMIT, bounded_broadcast
 
 DEFAULT_THRESHOLD = 0.3
@@ -33,9 +32,10 @@ def document_words(parsed: DataFrame, weights: DataFrame | None = None,
                    weight_rows: int | None = None) -> DataFrame:
     """Distinct (doc_id, word) pairs; lines sharing an id merge into one document.
 
-    With ``weights``, words that no model has are dropped before pairs are shuffled.
+    A line's repeated words are dropped before they are looked up. With ``weights``, words that
+    no model has are dropped before pairs are shuffled.
     """
-    tokens = token_postings(parsed)
+    tokens = parsed.select("doc_id", F.explode(F.array_distinct(tx.tokens("text"))).alias("word"))
     if weights is not None:
         known = weights.select("word").distinct()
         known = known if weight_rows is None else bounded_broadcast(known, weight_rows, BROADCAST_ROW_LIMIT)
