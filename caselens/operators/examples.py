@@ -10,6 +10,7 @@ there are.
 from __future__ import annotations
 
 import zlib
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -98,13 +99,40 @@ def block_arrays(blocks: DataFrame) -> RDD:
     return blocks.select("keys", "labels", "sizes", "positions").repartition(cores).rdd.map(lambda row: tuple(map(bytes, row)))
 
 
+def sorted_by_fit(rows: Iterator[tuple[bytes, ...]], chosen: Sequence[Chosen]) -> Iterator[tuple[bytes, ...]]:
+    """Repack blocks so that each fit in ``chosen`` takes all documents of a block or none, and passes skip what no fit takes."""
+    held: dict[bytes, list[tuple[np.ndarray, ...]]] = defaultdict(list)
+    sizes: Counter[bytes] = Counter()
+
+    def block(fits: bytes) -> tuple[bytes, ...]:
+        del sizes[fits]
+        return tuple(np.concatenate(column).tobytes() for column in zip(*held.pop(fits)))
+
+    for row in rows:
+        whole = Block.read(*row)
+        takers = np.stack([pick(whole.keys) for pick in chosen], axis=1)
+        for fits in np.unique(takers, axis=0):
+            mine = (takers == fits).all(axis=1)
+            positions = narrowed(whole.positions[np.repeat(mine, whole.sizes)])
+            held[fits.tobytes()].append((whole.keys[mine], whole.labels[mine].astype(np.uint8), whole.sizes[mine], positions))
+            sizes[fits.tobytes()] += len(positions)
+            if sizes[fits.tobytes()] >= BLOCK_POSITIONS:
+                yield block(fits.tobytes())
+    for fits in list(held):
+        yield block(fits)
+
+
 @contextmanager
-def held_arrays(blocks: DataFrame) -> Iterator[RDD]:
+def held_arrays(blocks: DataFrame, chosen: Sequence[Chosen] = ()) -> Iterator[RDD]:
     """Keep the blocks' arrays with the executors while a solver passes over them many times.
 
     They are kept as Python reads them, so that a pass neither plans a query nor converts rows.
+    With ``chosen``, what the solver's fits use, documents are sorted by the fits that take them.
     """
-    arrays = block_arrays(blocks).persist(StorageLevel.MEMORY_AND_DISK)
+    arrays = block_arrays(blocks)
+    if chosen:
+        arrays = arrays.mapPartitions(lambda rows: sorted_by_fit(rows, chosen))
+    arrays.persist(StorageLevel.MEMORY_AND_DISK_DESER)
     try:
         yield arrays
     finally:
@@ -171,6 +199,8 @@ def data_terms(blocks: DataFrame | RDD, weights: Sequence[np.ndarray], chosen: S
             block = Block.read(*row)
             for w, pick, out in zip(shared.value, chosen, total):
                 used = pick(block.keys)
+                if not used.any():
+                    continue
                 z = block.margins(w)
                 chance = sigmoid(z)
                 loss = np.maximum(z, 0) + np.log1p(np.exp(-np.abs(z))) - block.labels * z

@@ -21,7 +21,7 @@ from caselens.operators.examples import Chosen, Terms, data_terms, everyone, hel
 
 #: A fit ends when its gradient is at most this times l2. Every weight is then within half of that of the minimum's.
 TOLERANCE = 1e-5
-MEMORY, MOST_PASSES = 30, 2000
+MEMORY, MOST_PASSES = 60, 2000
 #: Curvature only scales the steps and changes slowly, so that one pass in so many sums it up.
 CURVED_EVERY = 5
 
@@ -95,7 +95,8 @@ def minimise(examples: DataFrame, k: int, fits: Sequence[Fit]) -> list[Minimum]:
     wanted = {i: next(s) for i, s in searches.items()}
     found: dict[int, Minimum] = {}
     passes = 0
-    with held_arrays(examples) as arrays:
+    several = [fit.chosen for fit in fits] if any(fit.chosen is not everyone for fit in fits) else []
+    with held_arrays(examples, several) as arrays:
         while wanted:
             running = list(wanted)
             sums = data_terms(arrays, [wanted[i] for i in running], [fits[i].chosen for i in running],

@@ -26,7 +26,7 @@ from caselens.operators import vocabulary as vo
 from caselens.plans import jobs
 from caselens.sources import corpus as co
 from caselens.sources import sinks as sk
-from caselens.sources.storage import written_once
+from caselens.sources.storage import stored, written_once
 
 L2, FOLDS = 10.0, 5
 L2_GRID = (1.0, 10.0, 100.0)
@@ -116,7 +116,7 @@ def cross_validate(spark: SparkSession, corpus_path: str, output: str, grid: Seq
 
 def test_quality(parsed: DataFrame, models: DataFrame, rows: int) -> DataFrame:
     """(model, test_documents, test_loss, f1) of each model on the documents that have a dictionary word."""
-    scored = sc.score_corpus(parsed, models, rows)
+    scored = stored(sc.score_corpus(parsed, models, rows), "scored")
     loss = scored.groupBy("model").agg(F.count("*").alias("test_documents"),
                                        F.avg(lg.log_loss_term(F.col("margin"), F.col("label"))).alias("test_loss"))
     return (me.with_quality(me.confusion_by_model(scored, models)).select("model", "f1").join(loss, "model", "left")

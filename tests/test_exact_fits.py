@@ -200,6 +200,20 @@ def test_passes_use_every_core(spark, monkeypatch):
     assert len(sizes) == spark.sparkContext.defaultParallelism and max(sizes) <= 2 * min(sizes)
 
 
+def test_fits_pass_only_over_their_documents(spark, monkeypatch):
+    monkeypatch.setattr(ex, "BLOCK_POSITIONS", 20)
+    pairs = [(f"d{d}", d % 2, p) for d in range(200) for p in (d % 3, 300)]
+    packed = ex.pack_examples(spark.createDataFrame(pairs, "doc_id string, label int, pos int"))
+    chosen, weights = [fitting.first_percent(p) for p in (10, 50)], [np.zeros(301), np.ones(301)]
+    with ex.held_arrays(packed, chosen) as arrays:
+        for pick in chosen:
+            assert {len(set(pick(ex.Block.read(*row).keys))) for row in arrays.collect()} == {1}
+        for a, b in zip(ex.data_terms(arrays, weights, chosen), ex.data_terms(packed, weights, chosen)):
+            assert (a.documents, a.positives) == (b.documents, b.positives) and a.loss == pytest.approx(b.loss)
+            assert np.allclose(a.gradient, b.gradient) and np.allclose(a.curvature, b.curvature)
+        assert sum(len(ex.Block.read(*row).keys) for row in arrays.collect()) == 200
+
+
 def test_wide_dictionaries(spark):
     pairs = [("a", 1, 0), ("a", 1, 300), ("b", 0, 70_000), ("b", 0, 300)]
     packed = ex.pack_examples(spark.createDataFrame(pairs, "doc_id string, label int, pos int"))
