@@ -151,12 +151,10 @@ class StateStore:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
-        self._written: list[str] = []
-
-    def _fs(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        self._written: list = []
+        # Looked up once, because every call to the JVM takes its time and each iteration saves.
+        self._path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        self._fs = self._path(self.folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def save(self, state: TrainState) -> None:
         history = np.array([[h["iteration"], h["cost"], h["learning_rate"], h["step_norm"],
@@ -164,38 +162,35 @@ class StateStore:
         meta = np.array([state.iteration, state.next_rate, state.last_cost, float(state.finished)])
         buf = io.BytesIO()
         np.savez(buf, weights=state.weights, history=history.reshape(-1, 5), meta=meta)
-        final = f"{self.folder}/iteration-{state.iteration:06d}.npz"
-        tmp_path, fs = self._fs(f"{self.folder}/_writing-{uuid.uuid4().hex}")
-        stream = fs.create(tmp_path, False)
+        final = self._path(f"{self.folder}/iteration-{state.iteration:06d}.npz")
+        temporary = self._path(f"{self.folder}/_writing-{uuid.uuid4().hex}")
+        stream = self._fs.create(temporary, False)
         try:
             stream.write(bytearray(buf.getvalue()))
         finally:
             stream.close()
-        final_path, _ = self._fs(final)
-        if fs.exists(final_path):
-            fs.delete(final_path, False)
-        if not fs.rename(tmp_path, final_path):
-            raise OSError(f"could not save training state to {final}")
+        if self._fs.exists(final):
+            self._fs.delete(final, False)
+        if not self._fs.rename(temporary, final):
+            raise OSError(f"could not save training state to {final.toString()}")
         for old in self._written:
-            old_path, _ = self._fs(old)
-            fs.delete(old_path, False)
+            self._fs.delete(old, False)
         self._written = [final]
 
     def load(self, k: int, settings: TrainSettings) -> TrainState | None:
         """The state after the last completed iteration, or None for a fresh run."""
-        folder, fs = self._fs(self.folder)
-        if not fs.exists(folder):
+        folder = self._path(self.folder)
+        if not self._fs.exists(folder):
             return None
         saved = []
-        for status in fs.listStatus(folder):
+        for status in self._fs.listStatus(folder):
             m = self.PATTERN.match(status.getPath().getName())
             if m:
                 saved.append((int(m.group(1)), status.getPath().toString()))
         if not saved:
             return None
         _, path = max(saved)
-        p, _ = self._fs(path)
-        stream = fs.open(p)
+        stream = self._fs.open(self._path(path))
         try:
             data = bytes(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toByteArray(stream))
         finally:
